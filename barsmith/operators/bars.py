@@ -137,8 +137,23 @@ def bar_spine(sparse: DataFrame, minutes: int = BAR_MINUTES) -> DataFrame:
 
 
 def densify(sparse: DataFrame, minutes: int = BAR_MINUTES) -> DataFrame:
-    """Left-join sparse bars onto the spine; empty bars have nulls in the bar columns."""
-    return bar_spine(sparse, minutes).join(sparse, [*KEYS, "timestamp"], "left")
+    """Insert the empty bars between consecutive trading bars of each series.
+
+    Each sparse bar generates itself and the empty bar starts up to the next
+    trading bar of its series (found with ``lead``), so the dense table comes
+    from one pass over the sparse bars, with no spine branch and no join.
+    Empty bars have nulls in every bar column.
+    """
+    step = F.expr(f"INTERVAL {int(minutes)} MINUTES")
+    nxt = F.lead("timestamp").over(series_window())
+    data = [c for c in sparse.columns if c not in (*KEYS, "timestamp")]
+    gen = (
+        sparse.withColumn("_own", F.col("timestamp"))
+        .withColumn("_next", nxt)
+        .withColumn("timestamp", F.explode(F.sequence(F.col("_own"), F.coalesce(F.col("_next") - step, F.col("_own")), step)))
+    )
+    own = F.col("timestamp") == F.col("_own")
+    return gen.select(*KEYS, "timestamp", *[F.when(own, F.col(c)).alias(c) for c in data])
 
 
 def series_window() -> Window:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from barsmith.functions.time import BAR_MINUTES, periods_for, session_day, time_of_day
 from barsmith.operators import bars as B
+from barsmith.session import ensure_checkpoint_dir
 
 KEYS = B.KEYS
 
@@ -83,6 +84,7 @@ def build_bar_features(
     lag_minutes: int = 60,
     momentum_minutes: int = 60,
     slice_seconds: int = 60,
+    checkpoint: bool = True,
 ) -> DataFrame:
     """Unique trades to the gap-free bar table: keys ``exchange, timestamp`` and 29 features.
 
@@ -95,6 +97,12 @@ def build_bar_features(
     sparse = B.sparse_bars(trades, B.activity_aggs() + B.flow_aggs() + B.ohlc_aggs(), minutes)
     rv = B.realized_variance(trades, minutes, slice_seconds)
     sparse = sparse.join(rv, [*KEYS, "timestamp"], "left")
+    if checkpoint:
+        # Sparse bars are bounded by time and series count, not by trades; the
+        # gap-filled table and its daily branch both read this copy instead of
+        # aggregating the ticks twice.
+        ensure_checkpoint_dir(sparse.sparkSession)
+        sparse = sparse.checkpoint(eager=True)
     dense = B.densify(sparse, minutes)
     dense = B.zero_fill(dense, B.ZERO_FILL_COLUMNS + ["realized_var"])
     dense = B.fill_prices(dense)

@@ -406,3 +406,35 @@ SELECT exchange, count(*) AS rows, CAST(31 AS BIGINT) AS columns, min("timestamp
 def bar_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full 29-feature dense bar table for every exchange."""
     return FT.build_bar_features(trades(spark, data_dir))
+
+
+BAR_FEATURES_SQL = "WITH" + BARS_CTE + """,
+rv AS (SELECT exchange, time_bucket(INTERVAL 15 MINUTE, ts) AS "timestamp",
+         coalesce(sum(r * r), 0) AS rv FROM (
+         SELECT exchange, ts, ln(trade_price) - lag(ln(trade_price)) OVER (PARTITION BY exchange ORDER BY ts, trade_id) AS r
+         FROM trades) GROUP BY ALL),
+daily AS (SELECT exchange, CAST("timestamp" AS DATE) AS day, sum(volume) AS day_volume FROM dense GROUP BY ALL),
+dh AS (SELECT exchange, day, coalesce(lag(day_volume) OVER wd, 0) AS prev_day_volume,
+         coalesce(avg(day_volume) OVER w7, 0) AS rolling_volume_mean,
+         coalesce(stddev_samp(day_volume) OVER w7, 0) AS rolling_volume_std
+       FROM daily WINDOW wd AS (PARTITION BY exchange ORDER BY day),
+         w7 AS (PARTITION BY exchange ORDER BY day ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING))
+SELECT d.exchange, d."timestamp", volume, num_trades, avg_trade_size, median_trade_size, trade_notional,
+  buy_volume, sell_volume, buy_notional, sell_notional, open_price, high_price, low_price, close_price,
+  coalesce(lag(volume, 1) OVER w, 0) AS lag_volume_1, coalesce(lag(volume, 2) OVER w, 0) AS lag_volume_2,
+  coalesce(lag(volume, 3) OVER w, 0) AS lag_volume_3, coalesce(lag(volume, 4) OVER w, 0) AS lag_volume_4,
+  dh.prev_day_volume, dh.rolling_volume_mean, dh.rolling_volume_std,
+  sum(volume) OVER (PARTITION BY d.exchange, CAST(d."timestamp" AS DATE) ORDER BY d."timestamp"
+    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cumulative_volume,
+  CAST(hour(d."timestamp") * 60 + minute(d."timestamp") AS BIGINT) AS time_of_day,
+  num_trades / 900.0 AS trade_rate_sec,
+  CASE WHEN buy_volume + sell_volume > 0 THEN (buy_volume - sell_volume) / (buy_volume + sell_volume) ELSE 0 END
+    AS trade_imbalance,
+  coalesce(close_price / nullif(lag(close_price) OVER w, 0) - 1, 0) AS "return",
+  abs(coalesce(close_price / nullif(lag(close_price) OVER w, 0) - 1, 0)) AS abs_return,
+  sqrt(coalesce(rv.rv, 0)) AS realized_volatility,
+  coalesce(high_price - low_price, 0) AS price_range,
+  coalesce(close_price / nullif(lag(close_price, 4) OVER w, 0) - 1, 0) AS momentum
+FROM dense d LEFT JOIN rv USING (exchange, "timestamp")
+LEFT JOIN dh ON dh.exchange = d.exchange AND dh.day = CAST(d."timestamp" AS DATE)
+WINDOW w AS (PARTITION BY d.exchange ORDER BY d."timestamp")"""
