@@ -1,0 +1,224 @@
+"""Grid-searched tree experiments on the two-bars-ahead frame, run as Spark jobs.
+
+Shape of the work:
+
+1. Train rows are exploded to the folds they take part in (fitting the folds
+   after their own, scoring their own), and ``groupBy(exchange, fold)``
+   sends each fold's rows to one task, where every grid point is fitted and
+   scored. Depth-limited trees are cuts of one deep tree, and AdaBoost runs
+   with fewer rounds are prefixes of the longest run, so one fit serves
+   several grid points.
+2. Mean fold MAE per grid point and the winner per exchange (lowest, first in
+   grid order on ties) are Spark aggregates.
+3. ``groupBy(exchange)`` refits the winner on all train rows and scores the
+   test rows; predictions and importances come back as one long table that
+   is checkpointed so both views read it once.
+
+Each task holds one series' bars, which grow with time, not with trades.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+from itertools import product
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from barsmith.functions import metrics as M
+from barsmith.ml import tree as TR
+from barsmith.operators.frames import fold_of
+from barsmith.session import ensure_checkpoint_dir
+
+SEED = 42
+
+SCORE_SCHEMA = T.StructType(
+    [
+        T.StructField("exchange", T.StringType()),
+        T.StructField("fold", T.LongType()),
+        T.StructField("grid_idx", T.LongType()),
+        T.StructField("mae", T.DoubleType()),
+    ]
+)
+RESULT_SCHEMA = T.StructType(
+    [
+        T.StructField("exchange", T.StringType()),
+        T.StructField("kind", T.StringType()),
+        T.StructField("timestamp", T.TimestampNTZType()),
+        T.StructField("actual", T.DoubleType()),
+        T.StructField("pred", T.DoubleType()),
+        T.StructField("feature_idx", T.LongType()),
+        T.StructField("importance", T.DoubleType()),
+    ]
+)
+
+
+@dataclass(frozen=True)
+class Grid:
+    """A model family: its grid points (in search order) and how to fit, predict and explain them."""
+
+    name: str
+    points: list[dict]
+
+    def fit_many(self, x: np.ndarray, y: np.ndarray) -> dict:
+        """Fitted models keyed so that several grid points can share one fit."""
+        if self.name == "decision_tree":
+            edges = TR.bin_edges(x)
+            return {leaf: TR.fit(x, y, min_leaf=leaf, edges=edges) for leaf in {p["min_samples_leaf"] for p in self.points}}
+        if self.name == "adaboost":
+            top = max(p["n_estimators"] for p in self.points)
+            return {lr: TR.adaboost_r2(x, y, top, lr) for lr in {p["learning_rate"] for p in self.points}}
+        raise ValueError(self.name)
+
+    def predict(self, models: dict, point: dict, x: np.ndarray) -> np.ndarray:
+        if self.name == "decision_tree":
+            depth = point["max_depth"] if point["max_depth"] is not None else TR.MAX_DEPTH
+            return models[point["min_samples_leaf"]].predict(x, depth)
+        trees, alphas = models[point["learning_rate"]]
+        return TR.adaboost_predict(trees, alphas, x, point["n_estimators"])
+
+    def importances(self, models: dict, point: dict, d: int) -> np.ndarray:
+        if self.name == "decision_tree":
+            depth = point["max_depth"] if point["max_depth"] is not None else TR.MAX_DEPTH
+            return models[point["min_samples_leaf"]].importances(d, depth)
+        trees, alphas = models[point["learning_rate"]]
+        m = min(point["n_estimators"], len(trees))
+        imps = np.stack([t.importances(d) for t in trees[:m]])
+        return (alphas[:m, None] * imps).sum(0) / alphas[:m].sum()
+
+
+def _grid(keys: list[str], values: list[list]) -> list[dict]:
+    """All combinations with keys in name order, the last key varying fastest."""
+    order = sorted(range(len(keys)), key=lambda i: keys[i])
+    ks = [keys[i] for i in order]
+    return [dict(zip(ks, combo)) for combo in product(*[values[i] for i in order])]
+
+
+DECISION_TREE = Grid("decision_tree", _grid(["max_depth", "min_samples_leaf"], [[3, 5, 8, None], [1, 5, 10]]))
+ADABOOST = Grid("adaboost", _grid(["n_estimators", "learning_rate"], [[50, 100, 200], [0.05, 0.1, 0.3]]))
+
+
+def _matrix(pdf: pd.DataFrame) -> np.ndarray:
+    return np.stack(pdf["features"].to_numpy()).astype(float) if len(pdf) else np.zeros((0, 0))
+
+
+def _fit_rows(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    return np.isfinite(x).all(1) & np.isfinite(y)
+
+
+def _scorer(grid: Grid):
+    def score(pdf: pd.DataFrame) -> pd.DataFrame:
+        ex, fold = pdf["exchange"].iloc[0], int(pdf["fold"].iloc[0])
+        fit_part, val = pdf[pdf["is_fit"]], pdf[~pdf["is_fit"]]
+        x, y = _matrix(fit_part), fit_part["target"].to_numpy(float)
+        keep = _fit_rows(x, y)
+        if keep.sum() == 0 or len(val) == 0:
+            return pd.DataFrame([], columns=[f.name for f in SCORE_SCHEMA.fields])
+        models = grid.fit_many(x[keep], y[keep])
+        xv, yv = _matrix(val), val["target"].to_numpy(float)
+        rows = [(ex, fold, i, float(np.mean(np.abs(yv - grid.predict(models, p, xv))))) for i, p in enumerate(grid.points)]
+        return pd.DataFrame(rows, columns=[f.name for f in SCORE_SCHEMA.fields])
+
+    return score
+
+
+def _refitter(grid: Grid):
+    def refit(pdf: pd.DataFrame) -> pd.DataFrame:
+        ex = pdf["exchange"].iloc[0]
+        point = grid.points[int(pdf["grid_idx"].iloc[0])]
+        train, test = pdf[pdf["split"] == "train"], pdf[pdf["split"] == "test"]
+        x, y = _matrix(train), train["target"].to_numpy(float)
+        keep = _fit_rows(x, y)
+        cols = [f.name for f in RESULT_SCHEMA.fields]
+        if keep.sum() == 0:
+            return pd.DataFrame([], columns=cols)
+        models = grid.fit_many(x[keep], y[keep])
+        out = []
+        if len(test):
+            p = grid.predict(models, point, _matrix(test))
+            for ts, a, v in zip(test["timestamp"], test["target"], p):
+                out.append((ex, "pred", ts, float(a), float(v), None, None))
+        imp = grid.importances(models, point, x.shape[1])
+        for j, v in enumerate(imp):
+            out.append((ex, "importance", None, None, None, j, float(v)))
+        return pd.DataFrame(out, columns=cols)
+
+    return refit
+
+
+def with_train_folds(frame: DataFrame, k: int = 5) -> DataFrame:
+    """Expanding fold (0..k) of each train row among the series' train rows."""
+    m = F.count(F.when(F.col("split") == "train", 1)).over(Window.partitionBy("exchange"))
+    return frame.withColumn("m", m).withColumn(
+        "fold", F.when(F.col("split") == "train", fold_of(F.col("row_idx"), F.col("m"), k))
+    )
+
+
+@dataclass
+class Experiment:
+    grid_scores: DataFrame  # exchange, grid_idx, params, mean_mae, folds
+    best: DataFrame  # exchange, grid_idx, params, mean_mae
+    predictions: DataFrame  # exchange, timestamp, actual, pred
+    importances: DataFrame  # exchange, feature_idx, importance (all features)
+    test_metrics: DataFrame  # exchange, model and baseline MAE, RMSE, R2 side by side
+
+
+def run(frame: DataFrame, grid: Grid, k: int = 5) -> Experiment:
+    """Grid search, refit and test scoring for every exchange of ``frame``.
+
+    ``frame`` holds ``exchange, timestamp, features (array<double>, NaN for
+    missing), target, baseline, row_idx, split``.
+    """
+    spark = frame.sparkSession
+    frame = with_train_folds(frame, k)
+    train = frame.where((F.col("split") == "train") & (F.col("m") > k))
+    roles = train.withColumn("fold_run", F.explode(F.sequence(F.greatest(F.col("fold"), F.lit(1)), F.lit(k)))).select(
+        "exchange", F.col("fold_run").cast("bigint").alias("fold"), (F.col("fold") < F.col("fold_run")).alias("is_fit"),
+        "features", "target",
+    )
+    scores = roles.groupBy("exchange", "fold").applyInPandas(_scorer(grid), SCORE_SCHEMA)
+    params = spark.createDataFrame(
+        [(i, {k2: (None if v is None else float(v)) for k2, v in p.items()}) for i, p in enumerate(grid.points)],
+        "grid_idx bigint, params map<string,double>",
+    )
+    grid_scores = (
+        scores.groupBy("exchange", "grid_idx")
+        .agg(F.avg("mae").alias("mean_mae"), F.count(F.lit(1)).alias("folds"))
+        .join(F.broadcast(params), "grid_idx")
+        .select("exchange", "grid_idx", "params", "mean_mae", "folds")
+    )
+    best = grid_scores.groupBy("exchange").agg(
+        F.min_by(F.struct("grid_idx", "params", "mean_mae"), F.struct("mean_mae", "grid_idx")).alias("b")
+    ).select("exchange", "b.grid_idx", "b.params", "b.mean_mae")
+    work = frame.join(best.select("exchange", "grid_idx"), "exchange").select(
+        "exchange", "timestamp", "features", "target", "split", "grid_idx"
+    )
+    ensure_checkpoint_dir(spark)
+    results = work.groupBy("exchange").applyInPandas(_refitter(grid), RESULT_SCHEMA).checkpoint(eager=True)
+    predictions = results.where(F.col("kind") == "pred").select("exchange", "timestamp", "actual", "pred")
+    importances = results.where(F.col("kind") == "importance").select("exchange", "feature_idx", "importance")
+    test = predictions.join(frame.where(F.col("split") == "test").select("exchange", "timestamp", "baseline"), ["exchange", "timestamp"])
+    test_metrics = test.groupBy("exchange").agg(
+        F.count(F.lit(1)).alias("n"),
+        M.mae("actual", "pred").alias("mae"),
+        M.rmse("actual", "pred").alias("rmse"),
+        M.r2("actual", "pred").alias("r2"),
+        M.mae("actual", "baseline").alias("baseline_mae"),
+        M.rmse("actual", "baseline").alias("baseline_rmse"),
+        M.r2("actual", "baseline").alias("baseline_r2"),
+    )
+    return Experiment(grid_scores, best, predictions, importances, test_metrics)
+
+
+def top_importances(importances: DataFrame, names: list[str], k: int = 15) -> DataFrame:
+    """The ``k`` largest importances per exchange, ties to the lower feature index."""
+    name_arr = F.array(*[F.lit(n) for n in names])
+    rank = F.row_number().over(Window.partitionBy("exchange").orderBy(F.desc("importance"), "feature_idx"))
+    return (
+        importances.withColumn("r", rank)
+        .where(F.col("r") <= k)
+        .select("exchange", "feature_idx", F.element_at(name_arr, F.col("feature_idx").cast("int") + 1).alias("feature"), "importance")
+    )

@@ -1,0 +1,194 @@
+"""A histogram regression tree for the small per-series fits run inside Spark tasks.
+
+Splits are chosen on binned feature values (up to ``n_bins`` quantile cut
+points per feature, as distributed tree learners do) by the largest
+reduction of weighted squared error, growing level by level. Nodes record
+their depth, so a tree grown to depth D also answers every shallower depth:
+a depth-d tree of the same data is this tree cut at depth d.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+import numpy as np
+
+MAX_DEPTH = 30
+
+
+@dataclass
+class Tree:
+    feature: np.ndarray  # split feature per node, -1 for a leaf
+    threshold: np.ndarray  # rows with x <= threshold go left
+    left: np.ndarray
+    right: np.ndarray
+    value: np.ndarray  # weighted mean target of the node's rows
+    depth: np.ndarray
+    gain: np.ndarray  # weighted squared-error decrease of the node's split
+
+    def predict(self, x: np.ndarray, max_depth: int = MAX_DEPTH) -> np.ndarray:
+        node = np.zeros(len(x), dtype=np.int64)
+        for _ in range(MAX_DEPTH + 1):
+            f = self.feature[node]
+            go = (f >= 0) & (self.depth[node] < max_depth)
+            if not go.any():
+                break
+            idx = np.nonzero(go)[0]
+            xv = x[idx, f[idx]]
+            left = ~(xv > self.threshold[node[idx]])
+            node[idx] = np.where(left, self.left[node[idx]], self.right[node[idx]])
+        return self.value[node]
+
+    def importances(self, n_features: int, max_depth: int = MAX_DEPTH) -> np.ndarray:
+        """Split gains per feature, normalised to sum 1 (all zero when the tree never splits)."""
+        used = (self.feature >= 0) & (self.depth < max_depth)
+        imp = np.bincount(self.feature[used], weights=self.gain[used], minlength=n_features).astype(float)
+        total = imp.sum()
+        return imp / total if total > 0 else imp
+
+
+def bin_edges(x: np.ndarray, n_bins: int = 32) -> list[np.ndarray]:
+    """Candidate thresholds per feature: distinct quantiles of its finite values."""
+    edges = []
+    qs = np.linspace(0, 1, n_bins + 1)[1:-1]
+    for j in range(x.shape[1]):
+        col = x[:, j]
+        col = col[np.isfinite(col)]
+        edges.append(np.unique(np.quantile(col, qs)) if len(col) else np.array([]))
+    return edges
+
+
+def fit(
+    x: np.ndarray,
+    y: np.ndarray,
+    weight: np.ndarray | None = None,
+    max_depth: int = MAX_DEPTH,
+    min_leaf: int = 1,
+    n_bins: int = 32,
+    max_features: int | None = None,
+    rng: np.random.Generator | None = None,
+    edges: list[np.ndarray] | None = None,
+) -> Tree:
+    """Grow a tree level by level; ``max_features`` draws a feature subset per node."""
+    n, d = x.shape
+    w = np.ones(n) if weight is None else np.asarray(weight, dtype=float)
+    edges = edges if edges is not None else bin_edges(x, n_bins)
+    nb = max(len(e) for e in edges) + 1 if edges else 1
+    codes = np.zeros((n, d), dtype=np.int64)
+    for j, e in enumerate(edges):
+        codes[:, j] = np.searchsorted(e, x[:, j], side="left") if len(e) else 0
+    thresholds = np.full((d, nb), np.inf)
+    for j, e in enumerate(edges):
+        thresholds[j, : len(e)] = e
+
+    feature, threshold, left, right, value, depth, gain = [], [], [], [], [], [], []
+
+    def new_node(rows: np.ndarray, dep: int) -> int:
+        ww = w[rows]
+        value.append(float(np.dot(ww, y[rows]) / ww.sum()) if ww.sum() > 0 else 0.0)
+        for lst, v in ((feature, -1), (threshold, np.inf), (left, -1), (right, -1), (gain, 0.0)):
+            lst.append(v)
+        depth.append(dep)
+        return len(value) - 1
+
+    assign = np.zeros(n, dtype=np.int64)
+    frontier = {new_node(np.arange(n), 0): np.arange(n)}
+    for dep in range(max_depth):
+        if not frontier:
+            break
+        ids = np.array(sorted(frontier))
+        rows = np.concatenate([frontier[i] for i in ids])
+        local = np.searchsorted(ids, assign[rows])
+        k = len(ids)
+        wr, yr = w[rows], y[rows]
+        cr = codes[rows]
+        flat = (local[:, None] * d + np.arange(d)[None, :]) * nb + cr
+        size = k * d * nb
+        sw = np.bincount(flat.ravel(), weights=np.repeat(wr, d), minlength=size).reshape(k, d, nb)
+        swy = np.bincount(flat.ravel(), weights=np.repeat(wr * yr, d), minlength=size).reshape(k, d, nb)
+        cnt = np.bincount(flat.ravel(), minlength=size).reshape(k, d, nb)
+        lw, lwy, lc = sw.cumsum(2), swy.cumsum(2), cnt.cumsum(2)
+        tw, twy, tc = lw[:, :, -1:], lwy[:, :, -1:], lc[:, :, -1:]
+        rw, rwy, rc = tw - lw, twy - lwy, tc - lc
+        with np.errstate(divide="ignore", invalid="ignore"):
+            g = lwy**2 / lw + rwy**2 / rw - twy**2 / tw
+        ok = (lc >= min_leaf) & (rc >= min_leaf) & (lw > 0) & (rw > 0) & np.isfinite(thresholds)[None, :, :]
+        g = np.where(ok, g, -np.inf)
+        if max_features is not None and max_features < d:
+            gen = rng or np.random.default_rng(0)
+            mask = np.zeros((k, d), dtype=bool)
+            for i in range(k):
+                mask[i, gen.choice(d, max_features, replace=False)] = True
+            g = np.where(mask[:, :, None], g, -np.inf)
+        flat_best = g.reshape(k, -1).argmax(1)
+        best = g.reshape(k, -1)[np.arange(k), flat_best]
+        nxt = {}
+        for i, node in enumerate(ids):
+            scale = max(1.0, abs(float(twy[i, 0, 0])) ** 2 / max(float(tw[i, 0, 0]), 1e-300))
+            if not np.isfinite(best[i]) or best[i] <= 1e-12 * scale:
+                continue
+            j, b = divmod(int(flat_best[i]), nb)
+            members = frontier[node]
+            go_left = codes[members, j] <= b
+            lrows, rrows = members[go_left], members[~go_left]
+            feature[node], threshold[node], gain[node] = j, float(thresholds[j, b]), float(best[i])
+            left[node], right[node] = new_node(lrows, dep + 1), new_node(rrows, dep + 1)
+            assign[lrows], assign[rrows] = left[node], right[node]
+            nxt[left[node]], nxt[right[node]] = lrows, rrows
+        frontier = nxt
+    return Tree(*(np.asarray(a) for a in (feature, threshold, left, right, value, depth, gain)))
+
+
+def weighted_median(preds: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Per row, the smallest prediction whose cumulative weight reaches half the total (AdaBoost.R2)."""
+    order = np.argsort(preds, axis=1, kind="stable")
+    sp = np.take_along_axis(preds, order, axis=1)
+    cw = np.cumsum(weights[order], axis=1)
+    idx = (cw >= 0.5 * cw[:, -1:]).argmax(1)
+    return sp[np.arange(len(sp)), idx]
+
+
+def adaboost_r2(x: np.ndarray, y: np.ndarray, n_estimators: int, learning_rate: float, max_depth: int = 3):
+    """AdaBoost.R2 with linear loss (Drucker, 1997) over weighted depth-limited trees.
+
+    Returns the trees and their weights; training stops early on a perfect
+    fit or when the weighted error reaches 0.5 (that tree is dropped unless
+    it is the only one).
+    """
+    n = len(y)
+    w = np.full(n, 1.0 / n)
+    edges = bin_edges(x)
+    trees, alphas = [], []
+    for it in range(n_estimators):
+        t = fit(x, y, w, max_depth=max_depth, edges=edges)
+        err = np.abs(y - t.predict(x))
+        emax = err.max()
+        if emax <= 0:
+            trees.append(t)
+            alphas.append(1.0)
+            break
+        e = err / emax
+        big_e = float(np.dot(w, e))
+        if big_e <= 0:
+            trees.append(t)
+            alphas.append(1.0)
+            break
+        if big_e >= 0.5:
+            if not trees:
+                trees.append(t)
+                alphas.append(1.0)
+            break
+        beta = big_e / (1.0 - big_e)
+        trees.append(t)
+        alphas.append(learning_rate * np.log(1.0 / beta))
+        if it < n_estimators - 1:
+            w = w * beta ** ((1.0 - e) * learning_rate)
+            w = w / w.sum()
+    return trees, np.asarray(alphas)
+
+
+def adaboost_predict(trees, alphas: np.ndarray, x: np.ndarray, first: int | None = None) -> np.ndarray:
+    """Weighted median over the first ``first`` trees (all by default)."""
+    m = len(trees) if first is None else min(first, len(trees))
+    preds = np.stack([t.predict(x) for t in trees[:m]], axis=1)
+    return weighted_median(preds, alphas[:m])
