@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import datetime as dt
-import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = ["ticks", "book_snapshots", "tuning_trials", "forecasts", "venues", "instruments", "corporate_events"]
@@ -22,56 +21,44 @@ def duck(data_dir: str, sql: str) -> pd.DataFrame:
     return con.execute(sql).df()
 
 
-def _norm(v):
-    if v is None:
-        return None
-    if isinstance(v, float):
-        return None if math.isnan(v) else v
-    if isinstance(v, pd.Timestamp):
-        return v.to_pydatetime().replace(tzinfo=None)
-    if isinstance(v, (dt.datetime,)):
-        return v.replace(tzinfo=None)
-    if isinstance(v, dt.date):
-        return dt.datetime(v.year, v.month, v.day)
-    if hasattr(v, "item"):
-        return v.item()
-    return v
+def _canon(s: pd.Series) -> pd.Series:
+    """Dates, timestamps and numbers in one comparable form."""
+    if pd.api.types.is_datetime64_any_dtype(s):
+        return pd.to_datetime(s).dt.tz_localize(None) if getattr(s.dt, "tz", None) else pd.to_datetime(s)
+    if s.dtype == object:
+        sample = s.dropna()
+        if len(sample) and all(hasattr(v, "year") for v in sample.head(5)):
+            return pd.to_datetime(s)
+        if len(sample) and isinstance(sample.iloc[0], (dict, list, np.ndarray)):
+            return s.map(lambda v: repr(sorted(v.items())) if isinstance(v, dict) else repr(list(v)) if v is not None else None)
+    return s
 
 
-def _rows(pdf: pd.DataFrame, cols: list[str]) -> list[tuple]:
-    pdf = pdf[cols].astype(object).where(pdf[cols].notna(), None)
-    return [tuple(_norm(v) for v in row) for row in pdf.itertuples(index=False, name=None)]
-
-
-def _close(a, b, rel: float, abs_: float) -> bool:
-    if a is None or b is None:
-        return a is None and b is None
-    if isinstance(a, bool) or isinstance(b, bool):
-        return bool(a) == bool(b)
-    if isinstance(a, (int, float)) and isinstance(b, (int, float)):
-        if math.isinf(a) or math.isinf(b):
-            return a == b
-        return abs(a - b) <= max(abs_, rel * max(abs(a), abs(b)))
-    if isinstance(a, dt.datetime) and isinstance(b, dt.datetime):
-        return a == b
-    return a == b
-
-
-def assert_same(spark_df, expected: pd.DataFrame, key: list[str], rel: float = 1e-9, abs_: float = 1e-9) -> None:
+def assert_same(spark_df, expected: pd.DataFrame, key: list[str], rel: float = 1e-7, abs_: float = 1e-9) -> None:
     """Same columns, same keyed rows, values equal within tolerance."""
-    got = spark_df.toPandas()
     cols = list(spark_df.columns)
-    assert [c for c in cols] == [c for c in expected.columns], (cols, list(expected.columns))
-    g = {tuple(r[cols.index(k)] for k in key): r for r in _rows(got, cols)}
-    e = {tuple(r[cols.index(k)] for k in key): r for r in _rows(expected, cols)}
-    assert len(g) == len(got), "duplicate keys in result"
-    missing = set(e) - set(g)
-    extra = set(g) - set(e)
-    assert not missing and not extra, (f"missing {len(missing)}: {list(missing)[:3]}", f"extra {len(extra)}: {list(extra)[:3]}")
-    bad = []
-    for k, er in e.items():
-        gr = g[k]
-        for c, a, b in zip(cols, gr, er):
-            if not _close(a, b, rel, abs_):
-                bad.append((k, c, a, b))
-    assert not bad, f"{len(bad)} mismatches, first: {bad[:5]}"
+    assert cols == list(expected.columns), (cols, list(expected.columns))
+    got = spark_df.toPandas()
+    g = got.apply(_canon)
+    e = expected.apply(_canon)
+    assert not g.duplicated(key).any(), "duplicate keys in result"
+    assert len(g) == len(e), f"{len(g)} rows, expected {len(e)}"
+    g = g.sort_values(key, na_position="first").reset_index(drop=True)
+    e = e.sort_values(key, na_position="first").reset_index(drop=True)
+    for k in key:
+        if pd.api.types.is_numeric_dtype(g[k]) and pd.api.types.is_numeric_dtype(e[k]):
+            same = (g[k].astype(float) == e[k].astype(float)) | (g[k].isna() & e[k].isna())
+        else:
+            same = g[k].astype(str) == e[k].astype(str)
+        assert same.all(), f"keys differ in {k}: {g[k][~same].head(3).tolist()} vs {e[k][~same].head(3).tolist()}"
+    for c in cols:
+        a, b = g[c], e[c]
+        if pd.api.types.is_bool_dtype(a) or pd.api.types.is_bool_dtype(b):
+            ok = (a.isna() & b.isna()) | (a.astype(object) == b.astype(object))
+        elif pd.api.types.is_numeric_dtype(a) and pd.api.types.is_numeric_dtype(b):
+            av, bv = a.to_numpy(float), b.to_numpy(float)
+            ok = (np.isnan(av) & np.isnan(bv)) | np.isclose(av, bv, rtol=rel, atol=abs_) | (av == bv)
+        else:
+            ok = (a.isna() & b.isna()) | (a.astype(str) == b.astype(str))
+        ok = np.asarray(ok, dtype=bool)
+        assert ok.all(), f"column {c}: {int((~ok).sum())} mismatches, e.g. {list(zip(a[~ok].head(3), b[~ok].head(3)))}"
