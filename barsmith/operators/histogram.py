@@ -14,25 +14,26 @@ def equal_width_histogram(df: DataFrame, keys: list[str], value: str, bins: int
     Bounds are one small aggregate joined back by key; the bin list comes from a
     generator on that aggregate, and counts are a map-side-combined ``groupBy``.
     """
-    vals = df.select(*keys, F.col(value).alias("x")).where(F.col("x").isNotNull())
-    bounds = vals.groupBy(*keys).agg(F.min("x").alias("lo"), F.max("x").alias("hi"))
-    bounds = bounds.withColumn("w", (F.col("hi") - F.col("lo")) / F.lit(float(bins)))
-    guess = F.floor((F.col("x") - F.col("lo")) / F.col("w")).cast("bigint") + 1
-    edge_lo = F.col("lo") + (F.col("g") - 1) * F.col("w")
-    edge_hi = F.col("lo") + F.col("g") * F.col("w")
+    x, lo, w, b = F.col("_hx"), F.col("_hlo"), F.col("_hw"), F.col("_hbin")
+    vals = df.select(*keys, F.col(value).alias("_hx")).where(x.isNotNull())
+    bounds = vals.groupBy(*keys).agg(F.min("_hx").alias("_hlo"), F.max("_hx").alias("_hhi"))
+    bounds = bounds.withColumn("_hw", (F.col("_hhi") - lo) / F.lit(float(bins)))
+    guess = F.floor((x - lo) / w).cast("bigint") + 1
+    edge_lo = lo + (b - 1) * w
+    edge_hi = lo + b * w
     counted = (
         vals.join(bounds, keys)
-        .withColumn("g", F.when(F.col("w") > 0, F.least(F.greatest(guess, F.lit(1)), F.lit(bins))).otherwise(F.lit(1)))
-        .withColumn("g", F.when((F.col("g") > 1) & (F.col("x") < edge_lo), F.col("g") - 1).otherwise(F.col("g")))
-        .withColumn("g", F.when((F.col("g") < bins) & (F.col("x") >= edge_hi), F.col("g") + 1).otherwise(F.col("g")))
-        .groupBy(*keys, F.col("g").alias("bin"))
+        .withColumn("_hbin", F.when(w > 0, F.least(F.greatest(guess, F.lit(1)), F.lit(bins))).otherwise(F.lit(1)))
+        .withColumn("_hbin", F.when((w > 0) & (b > 1) & (x < edge_lo), b - 1).otherwise(b))
+        .withColumn("_hbin", F.when((w > 0) & (b < bins) & (x >= edge_hi), b + 1).otherwise(b))
+        .groupBy(*keys, b.cast("bigint").alias("bin"))
         .agg(F.count(F.lit(1)).alias("count"))
     )
-    spine = bounds.select(*keys, "lo", "w", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin")).select(
+    spine = bounds.select(*keys, "_hlo", "_hw", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("_hbin")).select(
         *keys,
-        F.col("bin").cast("bigint").alias("bin"),
-        (F.col("lo") + (F.col("bin") - 1) * F.col("w")).alias("bin_lo"),
-        (F.col("lo") + F.col("bin") * F.col("w")).alias("bin_hi"),
+        b.cast("bigint").alias("bin"),
+        (lo + (b - 1) * w).alias("bin_lo"),
+        (lo + b * w).alias("bin_hi"),
     )
     return spine.join(counted, [*keys, "bin"], "left").select(
         *keys, "bin", "bin_lo", "bin_hi", F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count")
