@@ -25,6 +25,11 @@ class Tree:
     value: np.ndarray  # weighted mean target of the node's rows
     depth: np.ndarray
     gain: np.ndarray  # weighted squared-error decrease of the node's split
+    leaf_of_rows: np.ndarray | None = None  # final node of each training row
+
+    def fitted(self) -> np.ndarray:
+        """Predictions for the training rows, read from their final nodes."""
+        return self.value[self.leaf_of_rows]
 
     def predict(self, x: np.ndarray, max_depth: int = MAX_DEPTH) -> np.ndarray:
         node = np.zeros(len(x), dtype=np.int64)
@@ -58,6 +63,33 @@ def bin_edges(x: np.ndarray, n_bins: int = 32) -> list[np.ndarray]:
     return edges
 
 
+@dataclass
+class Binned:
+    """Feature codes (bin index per value) and the threshold of each bin, computed once per data set."""
+
+    codes: np.ndarray
+    thresholds: np.ndarray
+    n_bins: int
+    offsets: np.ndarray | None = None  # codes shifted to a distinct range per feature
+
+    def __post_init__(self):
+        if self.offsets is None:
+            d = self.codes.shape[1]
+            self.offsets = self.codes + (np.arange(d) * self.n_bins)[None, :]
+
+
+def binned(x: np.ndarray, edges: list[np.ndarray]) -> Binned:
+    n, d = x.shape
+    nb = max((len(e) for e in edges), default=0) + 1
+    codes = np.zeros((n, d), dtype=np.int64)
+    thresholds = np.full((d, nb), np.inf)
+    for j, e in enumerate(edges):
+        if len(e):
+            codes[:, j] = np.searchsorted(e, x[:, j], side="left")
+            thresholds[j, : len(e)] = e
+    return Binned(codes, thresholds, nb)
+
+
 def fit(
     x: np.ndarray,
     y: np.ndarray,
@@ -68,18 +100,15 @@ def fit(
     max_features: int | None = None,
     rng: np.random.Generator | None = None,
     edges: list[np.ndarray] | None = None,
+    bins: Binned | None = None,
 ) -> Tree:
     """Grow a tree level by level; ``max_features`` draws a feature subset per node."""
     n, d = x.shape
     w = np.ones(n) if weight is None else np.asarray(weight, dtype=float)
-    edges = edges if edges is not None else bin_edges(x, n_bins)
-    nb = max(len(e) for e in edges) + 1 if edges else 1
-    codes = np.zeros((n, d), dtype=np.int64)
-    for j, e in enumerate(edges):
-        codes[:, j] = np.searchsorted(e, x[:, j], side="left") if len(e) else 0
-    thresholds = np.full((d, nb), np.inf)
-    for j, e in enumerate(edges):
-        thresholds[j, : len(e)] = e
+    if bins is None:
+        bins = binned(x, edges if edges is not None else bin_edges(x, n_bins))
+    codes, thresholds, nb = bins.codes, bins.thresholds, bins.n_bins
+    finite_t = np.isfinite(thresholds)[None, :, :]
 
     feature, threshold, left, right, value, depth, gain = [], [], [], [], [], [], []
 
@@ -101,18 +130,18 @@ def fit(
         local = np.searchsorted(ids, assign[rows])
         k = len(ids)
         wr, yr = w[rows], y[rows]
-        cr = codes[rows]
-        flat = (local[:, None] * d + np.arange(d)[None, :]) * nb + cr
+        flat = (bins.offsets[rows] + (local * (d * nb))[:, None]).ravel()
         size = k * d * nb
-        sw = np.bincount(flat.ravel(), weights=np.repeat(wr, d), minlength=size).reshape(k, d, nb)
-        swy = np.bincount(flat.ravel(), weights=np.repeat(wr * yr, d), minlength=size).reshape(k, d, nb)
-        cnt = np.bincount(flat.ravel(), minlength=size).reshape(k, d, nb)
+        rw_rep = np.repeat(wr, d)
+        sw = np.bincount(flat, weights=rw_rep, minlength=size).reshape(k, d, nb)
+        swy = np.bincount(flat, weights=np.repeat(wr * yr, d), minlength=size).reshape(k, d, nb)
+        cnt = np.bincount(flat, minlength=size).reshape(k, d, nb)
         lw, lwy, lc = sw.cumsum(2), swy.cumsum(2), cnt.cumsum(2)
         tw, twy, tc = lw[:, :, -1:], lwy[:, :, -1:], lc[:, :, -1:]
         rw, rwy, rc = tw - lw, twy - lwy, tc - lc
         with np.errstate(divide="ignore", invalid="ignore"):
             g = lwy**2 / lw + rwy**2 / rw - twy**2 / tw
-        ok = (lc >= min_leaf) & (rc >= min_leaf) & (lw > 0) & (rw > 0) & np.isfinite(thresholds)[None, :, :]
+        ok = (lc >= min_leaf) & (rc >= min_leaf) & (lw > 0) & (rw > 0) & finite_t
         g = np.where(ok, g, -np.inf)
         if max_features is not None and max_features < d:
             gen = rng or np.random.default_rng(0)
@@ -136,7 +165,9 @@ def fit(
             assign[lrows], assign[rrows] = left[node], right[node]
             nxt[left[node]], nxt[right[node]] = lrows, rrows
         frontier = nxt
-    return Tree(*(np.asarray(a) for a in (feature, threshold, left, right, value, depth, gain)))
+    tree = Tree(*(np.asarray(a) for a in (feature, threshold, left, right, value, depth, gain)))
+    tree.leaf_of_rows = assign
+    return tree
 
 
 def weighted_median(preds: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -157,11 +188,11 @@ def adaboost_r2(x: np.ndarray, y: np.ndarray, n_estimators: int, learning_rate:
     """
     n = len(y)
     w = np.full(n, 1.0 / n)
-    edges = bin_edges(x)
+    bins = binned(x, bin_edges(x))
     trees, alphas = [], []
     for it in range(n_estimators):
-        t = fit(x, y, w, max_depth=max_depth, edges=edges)
-        err = np.abs(y - t.predict(x))
+        t = fit(x, y, w, max_depth=max_depth, bins=bins)
+        err = np.abs(y - t.fitted())
         emax = err.max()
         if emax <= 0:
             trees.append(t)
