@@ -179,7 +179,11 @@ def run(frame: DataFrame, grid: Grid, k: int = 5) -> Experiment:
         "exchange", F.col("fold_run").cast("bigint").alias("fold"), (F.col("fold") < F.col("fold_run")).alias("is_fit"),
         "features", "target",
     )
-    scores = roles.groupBy("exchange", "fold").applyInPandas(_scorer(grid), SCORE_SCHEMA)
+    # The fit groups are small in bytes but heavy in CPU: spread them over the
+    # cluster's cores with an explicit partition count, which adaptive
+    # execution keeps, instead of letting small shuffle partitions be merged.
+    slots = 2 * spark.sparkContext.defaultParallelism
+    scores = roles.repartition(slots, "exchange", "fold").groupBy("exchange", "fold").applyInPandas(_scorer(grid), SCORE_SCHEMA)
     params = spark.createDataFrame(
         [(i, {k2: (None if v is None else float(v)) for k2, v in p.items()}) for i, p in enumerate(grid.points)],
         "grid_idx bigint, params map<string,double>",
@@ -197,7 +201,9 @@ def run(frame: DataFrame, grid: Grid, k: int = 5) -> Experiment:
         "exchange", "timestamp", "features", "target", "split", "grid_idx"
     )
     ensure_checkpoint_dir(spark)
-    results = work.groupBy("exchange").applyInPandas(_refitter(grid), RESULT_SCHEMA).checkpoint(eager=True)
+    results = (
+        work.repartition(slots, "exchange").groupBy("exchange").applyInPandas(_refitter(grid), RESULT_SCHEMA).checkpoint(eager=True)
+    )
     predictions = results.where(F.col("kind") == "pred").select("exchange", "timestamp", "actual", "pred")
     importances = results.where(F.col("kind") == "importance").select("exchange", "feature_idx", "importance")
     test = predictions.join(frame.where(F.col("split") == "test").select("exchange", "timestamp", "baseline"), ["exchange", "timestamp"])
