@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from barsmith.functions import metrics as M
+from barsmith.ml import forest as FO
 from barsmith.ml import tree as TR
 from barsmith.operators.frames import fold_of
 from barsmith.session import ensure_checkpoint_dir
@@ -71,12 +72,27 @@ class Grid:
         if self.name == "adaboost":
             top = max(p["n_estimators"] for p in self.points)
             return {lr: TR.adaboost_r2(x, y, top, lr) for lr in {p["learning_rate"] for p in self.points}}
+        if self.name == "random_forest":
+            # One unlimited forest of the largest size per (leaf size, feature rule):
+            # smaller forests are its first trees and depth limits are cuts of them.
+            top = max(p["n_estimators"] for p in self.points)
+            bins = TR.binned(x, TR.bin_edges(x))
+            d = x.shape[1]
+            keys = {(p["min_samples_leaf"], p["max_features"]) for p in self.points}
+            return {
+                (leaf, rule): FO.fit_forest(x, y, top, FO.n_features_for(rule, d), leaf, seed=SEED, bins=bins)
+                for leaf, rule in sorted(keys)
+            }
         raise ValueError(self.name)
 
     def predict(self, models: dict, point: dict, x: np.ndarray) -> np.ndarray:
         if self.name == "decision_tree":
             depth = point["max_depth"] if point["max_depth"] is not None else TR.MAX_DEPTH
             return models[point["min_samples_leaf"]].predict(x, depth)
+        if self.name == "random_forest":
+            depth = point["max_depth"] if point["max_depth"] is not None else TR.MAX_DEPTH
+            trees = models[(point["min_samples_leaf"], point["max_features"])]
+            return FO.forest_predict(trees, x, point["n_estimators"], depth)
         trees, alphas = models[point["learning_rate"]]
         return TR.adaboost_predict(trees, alphas, x, point["n_estimators"])
 
@@ -84,6 +100,10 @@ class Grid:
         if self.name == "decision_tree":
             depth = point["max_depth"] if point["max_depth"] is not None else TR.MAX_DEPTH
             return models[point["min_samples_leaf"]].importances(d, depth)
+        if self.name == "random_forest":
+            depth = point["max_depth"] if point["max_depth"] is not None else TR.MAX_DEPTH
+            trees = models[(point["min_samples_leaf"], point["max_features"])]
+            return FO.forest_importances(trees, d, point["n_estimators"], depth)
         trees, alphas = models[point["learning_rate"]]
         m = min(point["n_estimators"], len(trees))
         imps = np.stack([t.importances(d) for t in trees[:m]])
@@ -98,6 +118,13 @@ def _grid(keys: list[str], values: list[list]) -> list[dict]:
 
 
 DECISION_TREE = Grid("decision_tree", _grid(["max_depth", "min_samples_leaf"], [[3, 5, 8, None], [1, 5, 10]]))
+RANDOM_FOREST = Grid(
+    "random_forest",
+    _grid(
+        ["n_estimators", "max_depth", "min_samples_leaf", "max_features"],
+        [[200, 400], [5, 10, None], [1, 5, 10], ["sqrt", "log2"]],
+    ),
+)
 ADABOOST = Grid("adaboost", _grid(["n_estimators", "learning_rate"], [[50, 100, 200], [0.05, 0.1, 0.3]]))
 
 
@@ -184,9 +211,10 @@ def run(frame: DataFrame, grid: Grid, k: int = 5) -> Experiment:
     # execution keeps, instead of letting small shuffle partitions be merged.
     slots = 2 * spark.sparkContext.defaultParallelism
     scores = roles.repartition(slots, "exchange", "fold").groupBy("exchange", "fold").applyInPandas(_scorer(grid), SCORE_SCHEMA)
+    # The grid itself is a handful of rows (at most a few dozen points), so it is broadcast.
     params = spark.createDataFrame(
-        [(i, {k2: (None if v is None else float(v)) for k2, v in p.items()}) for i, p in enumerate(grid.points)],
-        "grid_idx bigint, params map<string,double>",
+        [(i, {k2: (None if v is None else str(v)) for k2, v in p.items()}) for i, p in enumerate(grid.points)],
+        "grid_idx bigint, params map<string,string>",
     )
     grid_scores = (
         scores.groupBy("exchange", "grid_idx")

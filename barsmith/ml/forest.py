@@ -1,0 +1,189 @@
+"""Random forests of histogram regression trees, grown with no per-node Python loop.
+
+Each tree is fitted on a bootstrap sample (rows drawn with replacement; the
+draw counts act as row weights) and, at every node, chooses its split among
+a fresh random subset of ``max_features`` features. A whole tree level is one
+set of array operations: the binned histogram of every frontier node over
+its own feature subset is a single ``bincount``, and rows move to their
+children with one gather. This keeps the cost of a deep tree close to that
+of its data instead of its node count, which matters for forests of hundreds
+of unlimited-depth trees fitted inside one Spark task.
+
+Trees record node depths, so a forest grown without a depth limit answers
+every shallower limit by cutting its trees, and a forest of the first ``m``
+trees is a prefix of a larger one grown from the same seed.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+
+from barsmith.ml import tree as TR
+
+
+def grow(
+    bins: TR.Binned,
+    y: np.ndarray,
+    weight: np.ndarray,
+    max_features: int,
+    min_leaf: int,
+    rng: np.random.Generator,
+    max_depth: int = TR.MAX_DEPTH,
+) -> TR.Tree:
+    """One tree on the rows with positive weight; ``max_features`` features are drawn per node."""
+    rows = np.nonzero(weight > 0)[0]
+    codes, thresholds, nb = bins.codes, bins.thresholds, bins.n_bins
+    d = codes.shape[1]
+    mf = min(max_features, d)
+    w, wy = weight[rows], weight[rows] * y[rows]
+    c = codes[rows]
+    n = len(rows)
+
+    feature, threshold, left, right, value, depth, gain = ([] for _ in range(7))
+    total_w, total_wy = w.sum(), wy.sum()
+    feature.append(np.array([-1])), threshold.append(np.array([np.inf])), left.append(np.array([-1]))
+    right.append(np.array([-1])), value.append(np.array([total_wy / total_w if total_w > 0 else 0.0]))
+    depth.append(np.array([0])), gain.append(np.array([0.0]))
+    n_nodes = 1
+
+    node_of = np.zeros(n, dtype=np.int64)  # global node id of each sample row
+    active = np.arange(n)  # rows still in a splittable node
+    frontier = np.array([0])  # node ids of the current level
+    for dep in range(max_depth):
+        k = len(frontier)
+        if k == 0 or len(active) == 0:
+            break
+        local_of = np.full(n_nodes, -1, dtype=np.int64)
+        local_of[frontier] = np.arange(k)
+        local = local_of[node_of[active]]
+        # Per node, mf distinct features: the positions of its mf smallest random keys.
+        keys = rng.random((k, d))
+        sel = np.sort(np.argpartition(keys, mf - 1, axis=1)[:, :mf], axis=1) if mf < d else np.tile(np.arange(d), (k, 1))
+        feats = sel[local]  # (rows, mf)
+        rc = np.take_along_axis(c[active], feats, axis=1)
+        flat = ((local[:, None] * mf + np.arange(mf)[None, :]) * nb + rc).ravel()
+        size = k * mf * nb
+        aw, awy = w[active], wy[active]
+        sw = np.bincount(flat, weights=np.repeat(aw, mf), minlength=size).reshape(k, mf, nb)
+        swy = np.bincount(flat, weights=np.repeat(awy, mf), minlength=size).reshape(k, mf, nb)
+        cnt = np.bincount(flat, minlength=size).reshape(k, mf, nb)
+        lw, lwy, lc = sw.cumsum(2), swy.cumsum(2), cnt.cumsum(2)
+        tw, twy, tc = lw[:, :, -1:], lwy[:, :, -1:], lc[:, :, -1:]
+        rw, rwy, rcnt = tw - lw, twy - lwy, tc - lc
+        with np.errstate(divide="ignore", invalid="ignore"):
+            g = lwy**2 / lw + rwy**2 / rw - twy**2 / tw
+        finite_t = np.isfinite(thresholds)[sel]
+        ok = (lc >= min_leaf) & (rcnt >= min_leaf) & (lw > 0) & (rw > 0) & finite_t
+        g = np.where(ok, g, -np.inf).reshape(k, -1)
+        best_flat = g.argmax(1)
+        best = g[np.arange(k), best_flat]
+        scale = np.maximum(1.0, twy[:, 0, 0] ** 2 / np.maximum(tw[:, 0, 0], 1e-300))
+        splits = np.isfinite(best) & (best > 1e-12 * scale)
+        if not splits.any():
+            break
+        s_local = np.nonzero(splits)[0]
+        slot, b = np.divmod(best_flat[s_local], nb)
+        j = sel[s_local, slot]
+        m = len(s_local)
+        parents = frontier[s_local]
+        lids = n_nodes + 2 * np.arange(m)
+        rids = lids + 1
+        # Record the split on the parent nodes (they were appended as leaves).
+        feature.append(np.stack([parents, j], 1)), threshold.append(np.stack([parents.astype(float), thresholds[j, b]], 1))
+        left.append(np.stack([parents, lids], 1)), right.append(np.stack([parents, rids], 1))
+        gain.append(np.stack([parents.astype(float), best[s_local]], 1))
+        lw_s, lwy_s = lw[s_local, slot, b], lwy[s_local, slot, b]
+        tw_s, twy_s = tw[s_local, 0, 0], twy[s_local, 0, 0]
+        child_vals = np.empty(2 * m)
+        child_vals[0::2] = lwy_s / lw_s
+        child_vals[1::2] = (twy_s - lwy_s) / (tw_s - lw_s)
+        value.append(child_vals)
+        depth.append(np.full(2 * m, dep + 1))
+        n_nodes += 2 * m
+        # Move rows of split nodes to their children; rows of other nodes leave the frontier.
+        split_of_local = np.full(k, -1, dtype=np.int64)
+        split_of_local[s_local] = np.arange(m)
+        si = split_of_local[local]
+        moving = si >= 0
+        act = active[moving]
+        si = si[moving]
+        go_left = c[act, j[si]] <= b[si]
+        node_of[act] = np.where(go_left, lids[si], rids[si])
+        # Children with fewer than 2 * min_leaf rows can never split: they stay leaves.
+        lcnt = lc[s_local, slot, b]
+        rcnt_s = tc[s_local, 0, 0] - lcnt
+        grows = np.empty(2 * m, dtype=bool)
+        grows[0::2], grows[1::2] = lcnt >= 2 * min_leaf, rcnt_s >= 2 * min_leaf
+        child_ids = np.empty(2 * m, dtype=np.int64)
+        child_ids[0::2], child_ids[1::2] = lids, rids
+        frontier = child_ids[grows]
+        keep = np.zeros(n_nodes, dtype=bool)
+        keep[frontier] = True
+        active = act[keep[node_of[act]]]
+    return _assemble(n_nodes, feature, threshold, left, right, value, depth, gain)
+
+
+def _assemble(n_nodes, feature, threshold, left, right, value, depth, gain) -> TR.Tree:
+    """Node arrays from the per-level pieces: leaf defaults first, then the recorded splits."""
+    feat = np.full(n_nodes, -1, dtype=np.int64)
+    thr = np.full(n_nodes, np.inf)
+    lft = np.full(n_nodes, -1, dtype=np.int64)
+    rgt = np.full(n_nodes, -1, dtype=np.int64)
+    gn = np.zeros(n_nodes)
+    for arr, pieces, kind in ((feat, feature, int), (thr, threshold, float), (lft, left, int), (rgt, right, int), (gn, gain, float)):
+        for p in pieces[1:]:
+            arr[p[:, 0].astype(np.int64)] = p[:, 1].astype(kind)
+    return TR.Tree(feat, thr, lft, rgt, np.concatenate(value), np.concatenate(depth).astype(np.int64), gn)
+
+
+def n_features_for(rule: str | int | None, d: int) -> int:
+    """Features tried per split: ``sqrt`` and ``log2`` of the feature count (at least 1), a number, or all."""
+    if rule == "sqrt":
+        return max(1, int(np.sqrt(d)))
+    if rule == "log2":
+        return max(1, int(np.log2(d)))
+    if rule is None:
+        return d
+    return int(rule)
+
+
+def fit_forest(
+    x: np.ndarray,
+    y: np.ndarray,
+    n_estimators: int,
+    max_features: int,
+    min_leaf: int,
+    seed: int = 42,
+    max_depth: int = TR.MAX_DEPTH,
+    bins: TR.Binned | None = None,
+) -> list[TR.Tree]:
+    """``n_estimators`` bootstrapped trees; tree ``i`` draws from its own seeded stream."""
+    n = len(y)
+    if bins is None:
+        bins = TR.binned(x, TR.bin_edges(x))
+    trees = []
+    for i in range(n_estimators):
+        rng = np.random.default_rng([seed, i])
+        counts = np.bincount(rng.integers(0, n, n), minlength=n).astype(float)
+        trees.append(grow(bins, y, counts, max_features, min_leaf, rng, max_depth))
+    return trees
+
+
+def forest_predict(trees: list[TR.Tree], x: np.ndarray, n_trees: int | None = None, max_depth: int = TR.MAX_DEPTH) -> np.ndarray:
+    """Mean prediction of the first ``n_trees`` trees, each cut at ``max_depth``."""
+    m = len(trees) if n_trees is None else min(n_trees, len(trees))
+    out = np.zeros(len(x))
+    for t in trees[:m]:
+        out += t.predict(x, max_depth)
+    return out / max(m, 1)
+
+
+def forest_importances(trees: list[TR.Tree], d: int, n_trees: int | None = None, max_depth: int = TR.MAX_DEPTH) -> np.ndarray:
+    """Per-tree normalised impurity decrease averaged over the trees that split, renormalised to sum 1."""
+    m = len(trees) if n_trees is None else min(n_trees, len(trees))
+    imps = [t.importances(d, max_depth) for t in trees[:m]]
+    imps = [v for v in imps if v.sum() > 0]
+    if not imps:
+        return np.zeros(d)
+    mean = np.mean(imps, axis=0)
+    return mean / mean.sum()

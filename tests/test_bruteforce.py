@@ -170,3 +170,82 @@ def test_attach_predictions_by_key(spark, sf_small):
 def test_data_folders_exist(data_root):
     for name in ("sf0.001", "sf0.01", "odd"):
         assert os.path.isdir(os.path.join(data_root, name))
+
+
+def test_forest_prefix_and_depth_cut():
+    from barsmith.ml import forest as FO
+
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(600, 6))
+    y = x[:, 0] * 2 + np.sin(x[:, 1]) + rng.normal(size=600) * 0.1
+    bins = TR.binned(x, TR.bin_edges(x))
+    big = FO.fit_forest(x, y, 8, 2, 1, bins=bins)
+    small = FO.fit_forest(x, y, 4, 2, 1, bins=bins)
+    assert np.allclose(FO.forest_predict(big, x, 4), FO.forest_predict(small, x))
+    shallow = FO.fit_forest(x, y, 4, 2, 1, bins=bins, max_depth=3)
+    assert np.allclose(FO.forest_predict(big, x, 4, max_depth=3), FO.forest_predict(shallow, x))
+    p = FO.forest_predict(big, x)
+    assert p.min() >= y.min() and p.max() <= y.max()
+    imp = FO.forest_importances(big, 6)
+    assert imp.sum() == pytest.approx(1.0) and imp.argmax() == 0 and (imp >= 0).all()
+
+
+def test_forest_leaf_sizes_and_bootstrap_weights():
+    from barsmith.ml import forest as FO
+
+    rng = np.random.default_rng(9)
+    x = rng.normal(size=(400, 3))
+    y = rng.normal(size=400)
+    bins = TR.binned(x, TR.bin_edges(x))
+    w = np.bincount(rng.integers(0, 400, 400), minlength=400).astype(float)
+    t = FO.grow(bins, y, w, 3, 7, rng)
+    # Every leaf holds at least min_leaf distinct sampled rows, and its value is their weighted mean.
+    rows = np.nonzero(w > 0)[0]
+    node = np.zeros(len(rows), dtype=np.int64)
+    for _ in range(TR.MAX_DEPTH + 1):
+        f = t.feature[node]
+        inner = f >= 0
+        if not inner.any():
+            break
+        idx = np.nonzero(inner)[0]
+        left = x[rows[idx], f[idx]] <= t.threshold[node[idx]]
+        node[idx] = np.where(left, t.left[node[idx]], t.right[node[idx]])
+    for leaf in np.unique(node):
+        members = rows[node == leaf]
+        assert len(members) >= 7
+        assert t.value[leaf] == pytest.approx(np.average(y[members], weights=w[members]))
+    # The tree's own prediction agrees with the leaf assignment above.
+    assert np.allclose(t.predict(x[rows]), t.value[node])
+
+
+def test_forest_grid_experiment_on_built_frame(spark):
+    from barsmith.ml import experiments as X
+
+    # Two made-up series of 160 bars with a planted signal in the first feature.
+    rng = np.random.default_rng(3)
+    rows = []
+    for ex in ("alpha", "beta"):
+        for i in range(160):
+            f = rng.normal(size=4)
+            target = 10 + 3 * f[0] + rng.normal() * 0.1
+            split = "train" if i < 128 else "test"
+            rows.append((ex, dt.datetime(2025, 3, 3) + dt.timedelta(minutes=15 * i), [float(v) for v in f], float(target), float(target), i, split))
+    frame = spark.createDataFrame(
+        rows, "exchange string, timestamp timestamp_ntz, features array<double>, target double, baseline double, row_idx bigint, split string"
+    )
+    grid = X.Grid(
+        "random_forest",
+        X._grid(["n_estimators", "max_depth", "min_samples_leaf", "max_features"], [[5, 10], [3, None], [1], ["sqrt"]]),
+    )
+    result = X.run(frame, grid)
+    preds = result.predictions.toPandas()
+    assert len(preds) == 2 * 32 and preds.groupby("exchange").size().tolist() == [32, 32]
+    train = pd.DataFrame(rows, columns=["exchange", "timestamp", "features", "target", "baseline", "row_idx", "split"])
+    train = train[train.split == "train"]
+    for ex, g in preds.groupby("exchange"):
+        t = train[train.exchange == ex]["target"]
+        assert g["pred"].between(t.min(), t.max()).all()
+    scores = result.grid_scores.toPandas()
+    assert len(scores) == 2 * 4 and (scores["folds"] == 5).all()
+    imp = result.importances.toPandas()
+    assert imp.groupby("exchange")["importance"].sum().round(9).tolist() == [1.0, 1.0]
