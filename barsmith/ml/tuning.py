@@ -1,0 +1,262 @@
+"""Tuned forecasts as Spark jobs: seeded search in waves, evaluation folds, refit and explanations.
+
+Shape of the work, for every series at once:
+
+1. Train rows are copied once per validation fold they take part in
+   (fitting the folds after their own, scoring their own) and checkpointed.
+2. The search runs in waves. Per series, ``applyInPandas`` proposes the next
+   wave's parameters from the trials recorded so far; the proposals are
+   exploded over the folds and ``cogroup``-ed with the fold rows on
+   (series, fold), so each task fits every trial of the wave on one fold.
+   Mean fold RMSE on the volume scale is a Spark aggregate; each wave's
+   trials are checkpointed before the next wave reads them.
+3. The best trial (lowest value, first on ties) is refitted on every fold
+   for fold predictions and best rounds, then on all train rows for the
+   mean best round (rounded half to even) and scored on the test rows.
+
+The driver only sequences waves; rows, fits and scores stay on executors.
+A task holds one series' bars, which grow with time, not with trades.
+"""
+
+from __future__ import annotations
+
+import math
+from dataclasses import dataclass
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from barsmith.ml import boosting as B
+from barsmith.ml import search as S
+from barsmith.session import ensure_checkpoint_dir
+
+SEED = 42
+PATIENCE = 50
+
+PARAMS_TYPE = T.MapType(T.StringType(), T.DoubleType())
+PROPOSAL_SCHEMA = T.StructType(
+    [T.StructField("exchange", T.StringType()), T.StructField("trial", T.LongType()), T.StructField("params", PARAMS_TYPE)]
+)
+FOLD_SCORE_SCHEMA = T.StructType(
+    [
+        T.StructField("exchange", T.StringType()),
+        T.StructField("trial", T.LongType()),
+        T.StructField("fold", T.LongType()),
+        T.StructField("rmse", T.DoubleType()),
+        T.StructField("best_iter", T.LongType()),
+    ]
+)
+FOLD_PRED_SCHEMA = T.StructType(
+    [
+        T.StructField("exchange", T.StringType()),
+        T.StructField("fold", T.LongType()),
+        T.StructField("timestamp", T.TimestampNTZType()),
+        T.StructField("actual", T.DoubleType()),
+        T.StructField("pred", T.DoubleType()),
+        T.StructField("current", T.DoubleType()),
+        T.StructField("best_iter", T.LongType()),
+    ]
+)
+REFIT_SCHEMA = T.StructType(
+    [
+        T.StructField("exchange", T.StringType()),
+        T.StructField("kind", T.StringType()),
+        T.StructField("timestamp", T.TimestampNTZType()),
+        T.StructField("split", T.StringType()),
+        T.StructField("actual", T.DoubleType()),
+        T.StructField("pred", T.DoubleType()),
+        T.StructField("current", T.DoubleType()),
+        T.StructField("feature_idx", T.LongType()),
+        T.StructField("importance", T.DoubleType()),
+    ]
+)
+
+
+def _matrix(pdf: pd.DataFrame) -> np.ndarray:
+    return np.stack(pdf["features"].to_numpy()).astype(float) if len(pdf) else np.zeros((0, 0))
+
+
+def _to_volume(score: np.ndarray) -> np.ndarray:
+    """Boosted trees predict the log label; the volume forecast is ``exp(score) - 1``, unclipped."""
+    return np.expm1(score)
+
+
+def _fold_fit(params: dict, fit_part: pd.DataFrame, val: pd.DataFrame):
+    x, y = _matrix(fit_part), fit_part["label"].to_numpy(float)
+    xv, yv = _matrix(val), val["label"].to_numpy(float)
+    booster = B.fit(x, y, params, xv, yv, patience=PATIENCE, seed=SEED)
+    pred = _to_volume(booster.predict(xv, booster.best_iteration))
+    return booster, pred
+
+
+def fold_roles(frame: DataFrame, k: int = 5, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Train rows once per fold they take part in: ``is_fit`` for earlier folds' rows, else validation."""
+    train = frame.where((F.col("split") == "train") & F.col("fold").isNotNull())
+    return train.withColumn("fold_run", F.explode(F.sequence(F.greatest(F.col("fold"), F.lit(1)), F.lit(k)))).select(
+        "exchange", F.col("fold_run").cast("bigint").alias("fold"), (F.col("fold") < F.col("fold_run")).alias("is_fit"),
+        "timestamp", "features", "label", "target", *extra,
+    )
+
+
+def _proposer(space: list[S.Param], wave: int, wave_size: int, n_trials: int, seed: int):
+    def propose(pdf: pd.DataFrame) -> pd.DataFrame:
+        ex = pdf["exchange"].iloc[0]
+        done = pdf[pdf["trial"].notna()].sort_values("trial")
+        history = [(dict(p), None if pd.isna(v) else float(v)) for p, v in zip(done["params"], done["value"])]
+        first = wave * wave_size
+        n_new = min(wave_size, n_trials - first)
+        rng = S.series_rng(seed, ex, wave)
+        new = S.propose(space, history, n_new, rng)
+        return pd.DataFrame({"exchange": ex, "trial": np.arange(first, first + n_new, dtype=np.int64), "params": new})
+
+    return propose
+
+
+def _scorer(model: str):
+    def score(rows: pd.DataFrame, trials: pd.DataFrame) -> pd.DataFrame:
+        cols = [f.name for f in FOLD_SCORE_SCHEMA.fields]
+        if len(rows) == 0 or len(trials) == 0:
+            return pd.DataFrame([], columns=cols)
+        ex, fold = rows["exchange"].iloc[0], int(rows["fold"].iloc[0])
+        fit_part, val = rows[rows["is_fit"]], rows[~rows["is_fit"]]
+        out = []
+        for trial, params in zip(trials["trial"], trials["params"]):
+            try:
+                booster, pred = _fold_fit(dict(params), fit_part, val)
+                rmse = float(np.sqrt(np.mean((val["target"].to_numpy(float) - pred) ** 2)))
+                out.append((ex, int(trial), fold, rmse if np.isfinite(rmse) else None, int(booster.best_iteration)))
+            except (ValueError, FloatingPointError, np.linalg.LinAlgError):
+                out.append((ex, int(trial), fold, None, None))
+        return pd.DataFrame(out, columns=cols)
+
+    return score
+
+
+def search(frame: DataFrame, model: str = "boosted_trees", n_trials: int = 50, wave_size: int = 10, seed: int = SEED, k: int = 5) -> DataFrame:
+    """Trials table ``exchange, trial, params, value, best_iter``: one row per series and trial.
+
+    ``value`` is the mean validation RMSE (volume scale) over the ``k`` folds,
+    null if any fold failed; ``best_iter`` the mean best round over the folds.
+    """
+    if model != "boosted_trees":
+        raise ValueError(f"no tuned fit for model {model!r}")
+    spark = frame.sparkSession
+    ensure_checkpoint_dir(spark)
+    space = S.SPACES[model]
+    slots = 2 * spark.sparkContext.defaultParallelism
+    roles = fold_roles(frame, k).repartition(slots, "exchange", "fold").checkpoint(eager=True)
+    series = roles.select("exchange").distinct()
+    empty = spark.createDataFrame([], "exchange string, trial bigint, params map<string,double>, value double, best_iter double")
+    trials = empty
+    for wave in range(math.ceil(n_trials / wave_size)):
+        hist = series.join(trials, "exchange", "left").select("exchange", "trial", "params", "value")
+        proposals = hist.groupBy("exchange").applyInPandas(_proposer(space, wave, wave_size, n_trials, seed), PROPOSAL_SCHEMA)
+        per_fold = proposals.withColumn("fold", F.explode(F.sequence(F.lit(1), F.lit(k).cast("bigint"))))
+        scores = (
+            roles.groupBy("exchange", "fold")
+            .cogroup(per_fold.repartition(slots, "exchange", "fold").groupBy("exchange", "fold"))
+            .applyInPandas(_scorer(model), FOLD_SCORE_SCHEMA)
+        )
+        agg = scores.groupBy("exchange", "trial").agg(
+            F.when(F.count("rmse") == k, F.avg("rmse")).alias("value"), F.avg("best_iter").alias("best_iter")
+        )
+        wave_trials = proposals.join(agg, ["exchange", "trial"], "left").select("exchange", "trial", "params", "value", "best_iter")
+        trials = trials.unionByName(wave_trials).checkpoint(eager=True)
+    return trials
+
+
+def with_best_so_far(trials: DataFrame) -> DataFrame:
+    """Running minimum of ``value`` in trial order (nulls skipped; null until a trial succeeds)."""
+    w = Window.partitionBy("exchange").orderBy("trial").rowsBetween(Window.unboundedPreceding, 0)
+    return trials.withColumn("best_so_far", F.min("value").over(w))
+
+
+def best_trials(trials: DataFrame) -> DataFrame:
+    """Per series the trial with the lowest value, the earliest on ties."""
+    return (
+        trials.where(F.col("value").isNotNull())
+        .groupBy("exchange")
+        .agg(F.min_by(F.struct("trial", "params", "value"), F.struct("value", "trial")).alias("b"))
+        .select("exchange", "b.trial", "b.params", "b.value")
+    )
+
+
+def _fold_predictor(pdf_rows: pd.DataFrame, trials: pd.DataFrame) -> pd.DataFrame:
+    cols = [f.name for f in FOLD_PRED_SCHEMA.fields]
+    if len(pdf_rows) == 0 or len(trials) == 0:
+        return pd.DataFrame([], columns=cols)
+    ex, fold = pdf_rows["exchange"].iloc[0], int(pdf_rows["fold"].iloc[0])
+    fit_part, val = pdf_rows[pdf_rows["is_fit"]], pdf_rows[~pdf_rows["is_fit"]].sort_values("timestamp")
+    booster, pred = _fold_fit(dict(trials["params"].iloc[0]), fit_part, val)
+    return pd.DataFrame(
+        {
+            "exchange": ex, "fold": fold, "timestamp": val["timestamp"].to_numpy(), "actual": val["target"].to_numpy(float),
+            "pred": pred, "current": val["current"].to_numpy(float), "best_iter": int(booster.best_iteration),
+        }
+    )[cols]
+
+
+def _refitter(names: list[str]):
+    def refit(pdf: pd.DataFrame) -> pd.DataFrame:
+        cols = [f.name for f in REFIT_SCHEMA.fields]
+        ex = pdf["exchange"].iloc[0]
+        params = dict(pdf["params"].iloc[0])
+        rounds = int(pdf["rounds"].iloc[0])
+        train, test = pdf[pdf["split"] == "train"], pdf[pdf["split"] == "test"]
+        x, y = _matrix(train), train["label"].to_numpy(float)
+        if len(train) == 0:
+            return pd.DataFrame([], columns=cols)
+        booster = B.fit(x, y, params, rounds=rounds, seed=SEED)
+        out = []
+        for part, split in ((train, "train"), (test, "test")):
+            if len(part):
+                p = _to_volume(booster.predict(_matrix(part)))
+                for ts, a, v, cur in zip(part["timestamp"], part["target"], p, part["current"]):
+                    out.append((ex, "pred", ts, split, float(a), float(v), float(cur), None, None))
+        for j, c in enumerate(booster.split_counts(len(names))):
+            out.append((ex, "importance", None, None, None, None, None, j, float(c)))
+        return pd.DataFrame(out, columns=cols)
+
+    return refit
+
+
+@dataclass
+class Forecast:
+    trials: DataFrame  # exchange, trial, params, value, best_iter, best_so_far
+    fold_predictions: DataFrame  # exchange, fold, timestamp, actual, pred, current, best_iter
+    predictions: DataFrame  # exchange, timestamp, split (train/test), actual, pred, current
+    importances: DataFrame  # exchange, feature_idx, importance (all features)
+
+
+def tuned_forecast(frame: DataFrame, names: list[str], model: str = "boosted_trees", n_trials: int = 50, k: int = 5) -> Forecast:
+    """Search, evaluation folds, refit and test scoring for every series of ``frame``.
+
+    ``frame`` holds ``exchange, timestamp, features, target, label, current,
+    split, fold`` (``current`` is the bar's own volume, for direction scores).
+    """
+    spark = frame.sparkSession
+    trials = with_best_so_far(search(frame, model, n_trials, k=k))
+    best = best_trials(trials)
+    slots = 2 * spark.sparkContext.defaultParallelism
+    roles = fold_roles(frame, k, ("current",))
+    best_folds = best.withColumn("fold", F.explode(F.sequence(F.lit(1), F.lit(k).cast("bigint"))))
+    fold_preds = (
+        roles.repartition(slots, "exchange", "fold").groupBy("exchange", "fold")
+        .cogroup(best_folds.groupBy("exchange", "fold"))
+        .applyInPandas(_fold_predictor, FOLD_PRED_SCHEMA)
+        .checkpoint(eager=True)
+    )
+    rounds = fold_preds.groupBy("exchange").agg(
+        F.bround(F.avg(F.col("best_iter").cast("double"))).cast("bigint").alias("rounds")
+    )
+    # Per-series refit input: one parameter set and round count, attached by a join on the series key.
+    work = frame.join(best.select("exchange", "params"), "exchange").join(rounds, "exchange").select(
+        "exchange", "timestamp", "features", "target", "label", "current", "split", "params", "rounds"
+    )
+    results = work.repartition(slots, "exchange").groupBy("exchange").applyInPandas(_refitter(names), REFIT_SCHEMA).checkpoint(eager=True)
+    predictions = results.where(F.col("kind") == "pred").select("exchange", "timestamp", "split", "actual", "pred", "current")
+    importances = results.where(F.col("kind") == "importance").select("exchange", "feature_idx", "importance")
+    return Forecast(trials, fold_preds, predictions, importances)

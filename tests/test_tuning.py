@@ -1,0 +1,112 @@
+"""Tuned boosted trees: the learner against direct checks, the proposals, and the Spark jobs on built rows."""
+
+from __future__ import annotations
+
+import datetime as dt
+
+import numpy as np
+import pandas as pd
+import pytest
+
+from barsmith.ml import boosting as B
+from barsmith.ml import search as S
+from barsmith.ml import tuning as TU
+
+
+def test_booster_fits_signal_and_stops_early():
+    rng = np.random.default_rng(1)
+    x = rng.normal(size=(1500, 5))
+    y = 2 * x[:, 0] + np.sin(x[:, 1]) + rng.normal(size=1500) * 0.1
+    xv = rng.normal(size=(300, 5))
+    yv = 2 * xv[:, 0] + np.sin(xv[:, 1])
+    b = B.fit(x, y, {"n_estimators": 2000, "learning_rate": 0.3, "num_leaves": 15, "max_depth": 4, "min_child_samples": 20}, xv, yv, patience=20)
+    assert 0 < b.best_iteration <= len(b.trees) <= b.best_iteration + 20
+    assert len(b.trees) < 2000
+    p = b.predict(xv, b.best_iteration)
+    assert 1 - np.mean((p - yv) ** 2) / np.var(yv) > 0.9
+    assert np.argmin(b.val_curve) + 1 == b.best_iteration
+
+
+def test_booster_structure_limits_and_split_counts():
+    rng = np.random.default_rng(2)
+    x = rng.normal(size=(800, 4))
+    y = x[:, 0] + rng.normal(size=800) * 0.1
+    params = {"n_estimators": 30, "learning_rate": 0.1, "num_leaves": 6, "max_depth": 3, "min_child_samples": 25, "colsample_bytree": 0.5}
+    b = B.fit(x, y, params)
+    inner = 0
+    for t in b.trees:
+        leaves = (t.feature < 0).sum()
+        assert leaves <= 6 and t.depth.max() <= 3
+        assert len(np.unique(t.feature[t.feature >= 0])) <= 2
+        inner += (t.feature >= 0).sum()
+    counts = b.split_counts(4)
+    assert counts.sum() == inner and (counts == np.round(counts)).all()
+    # With one round and no regularisation the tree is a one-step least-squares fit.
+    one = B.fit(x, y, {"n_estimators": 1, "learning_rate": 1.0, "num_leaves": 2, "max_depth": 1, "min_child_samples": 1})
+    t = one.trees[0]
+    left = x[:, t.feature[0]] <= t.threshold[0]
+    assert one.predict(x[left][:1])[0] == pytest.approx(y[left].mean())
+    assert one.predict(x[~left][:1])[0] == pytest.approx(y[~left].mean())
+
+
+def test_proposals_stay_in_range_and_repeat():
+    hist = []
+    for step in range(3):
+        rng = S.series_rng(42, "venue", step)
+        new = S.propose(S.BOOSTED_TREES_SPACE, hist, 8, rng, n_startup=10)
+        for p in new:
+            for s in S.BOOSTED_TREES_SPACE:
+                assert s.low <= p[s.name] <= s.high
+                if s.kind == "int":
+                    assert p[s.name] == round(p[s.name])
+            hist.append((p, (p["learning_rate"] - 0.05) ** 2))
+    again = S.propose(S.BOOSTED_TREES_SPACE, hist[:16], 8, S.series_rng(42, "venue", 2), n_startup=10)
+    assert again == [p for p, _ in hist[16:]]
+    for p in S.propose(S.MLP_SPACE, [], 20, np.random.default_rng(0)):
+        assert p["hidden_size"] in (64, 128, 256, 512) and p["batch_size"] in (64, 128, 256)
+
+
+def _built_frame(spark, n=180):
+    # Two made-up series whose next-bar volume follows the first feature.
+    rng = np.random.default_rng(4)
+    rows = []
+    for ex in ("alpha", "beta"):
+        m = int(0.9 * n)
+        s = m // 6
+        for i in range(n):
+            f = rng.normal(size=3)
+            target = float(np.exp(2 + f[0]) - 1)
+            split = "train" if i < m else "test"
+            fold = None if split == "test" else (0 if i < m - 5 * s else (i - (m - 5 * s)) // s + 1)
+            rows.append((ex, dt.datetime(2025, 3, 3) + dt.timedelta(minutes=15 * i), [float(v) for v in f], target, float(np.log1p(target)), 1.0, split, fold))
+    return spark.createDataFrame(
+        rows,
+        "exchange string, timestamp timestamp_ntz, features array<double>, target double, label double, current double, split string, fold bigint",
+    )
+
+
+def test_search_and_tuned_forecast_on_built_rows(spark):
+    frame = _built_frame(spark)
+    run = TU.tuned_forecast(frame, ["a", "b", "c"], "boosted_trees", n_trials=4)
+    trials = run.trials.toPandas().sort_values(["exchange", "trial"])
+    assert trials.groupby("exchange")["trial"].apply(list).tolist() == [[0, 1, 2, 3], [0, 1, 2, 3]]
+    assert trials["value"].notna().all()
+    for _, g in trials.groupby("exchange"):
+        assert np.allclose(g["best_so_far"], np.minimum.accumulate(g["value"]))
+    preds = run.predictions.toPandas()
+    test = preds[preds.split == "test"]
+    assert test.groupby("exchange").size().tolist() == [18, 18]
+    folds = run.fold_predictions.toPandas()
+    assert sorted(folds["fold"].unique()) == [1, 2, 3, 4, 5]
+    imp = run.importances.toPandas()
+    assert (imp["importance"] >= 0).all() and (imp["importance"] == np.round(imp["importance"])).all()
+    # The refit reproduces a direct fit with the winning parameters and the mean best round.
+    best = trials.loc[trials[trials.exchange == "alpha"]["value"].idxmin()]
+    pdf = frame.toPandas()
+    a = pdf[pdf.exchange == "alpha"].sort_values("timestamp")
+    rounds = int(np.round(folds[folds.exchange == "alpha"].groupby("fold")["best_iter"].first().mean()))
+    tr, te = a[a.split == "train"], a[a.split == "test"]
+    b = B.fit(np.stack(tr.features.to_numpy()), tr.label.to_numpy(), dict(best["params"]), rounds=rounds, seed=42)
+    want = np.expm1(b.predict(np.stack(te.features.to_numpy())))
+    got = test[test.exchange == "alpha"].sort_values("timestamp")["pred"].to_numpy()
+    assert np.allclose(got, want)
