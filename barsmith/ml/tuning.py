@@ -30,11 +30,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from barsmith.ml import boosting as B
+from barsmith.ml import network as N
 from barsmith.ml import search as S
 from barsmith.session import ensure_checkpoint_dir
 
 SEED = 42
-PATIENCE = 50
+PATIENCE = 50  # boosting rounds without a better validation RMSE
+# Network epochs and patience: shorter during the search than in the evaluation folds.
+SEARCH_EPOCHS, SEARCH_PATIENCE = 80, 12
+EVAL_EPOCHS, EVAL_PATIENCE = 200, 25
+PERMUTATION_REPEATS = 5
 
 PARAMS_TYPE = T.MapType(T.StringType(), T.DoubleType())
 PROPOSAL_SCHEMA = T.StructType(
@@ -71,6 +76,9 @@ REFIT_SCHEMA = T.StructType(
         T.StructField("current", T.DoubleType()),
         T.StructField("feature_idx", T.LongType()),
         T.StructField("importance", T.DoubleType()),
+        T.StructField("epoch", T.LongType()),
+        T.StructField("train_mse", T.DoubleType()),
+        T.StructField("val_mse", T.DoubleType()),
     ]
 )
 
@@ -84,12 +92,16 @@ def _to_volume(score: np.ndarray) -> np.ndarray:
     return np.expm1(score)
 
 
-def _fold_fit(params: dict, fit_part: pd.DataFrame, val: pd.DataFrame):
+def _fold_fit(model: str, params: dict, fit_part: pd.DataFrame, val: pd.DataFrame, evaluation: bool = False):
+    """Fit on one fold's past and forecast its validation rows: (volume forecast, best round or epoch count)."""
     x, y = _matrix(fit_part), fit_part["label"].to_numpy(float)
     xv, yv = _matrix(val), val["label"].to_numpy(float)
-    booster = B.fit(x, y, params, xv, yv, patience=PATIENCE, seed=SEED)
-    pred = _to_volume(booster.predict(xv, booster.best_iteration))
-    return booster, pred
+    if model == "boosted_trees":
+        booster = B.fit(x, y, params, xv, yv, patience=PATIENCE, seed=SEED)
+        return _to_volume(booster.predict(xv, booster.best_iteration)), int(booster.best_iteration)
+    epochs, patience = (EVAL_EPOCHS, EVAL_PATIENCE) if evaluation else (SEARCH_EPOCHS, SEARCH_PATIENCE)
+    net = N.fit(x, y, params, xv, yv, max_epochs=epochs, patience=patience, seed=SEED)
+    return N.to_volume(net.predict(xv)), int(net.best_epoch) + 1
 
 
 def fold_roles(frame: DataFrame, k: int = 5, extra: tuple[str, ...] = ()) -> DataFrame:
@@ -125,9 +137,9 @@ def _scorer(model: str):
         out = []
         for trial, params in zip(trials["trial"], trials["params"]):
             try:
-                booster, pred = _fold_fit(dict(params), fit_part, val)
+                pred, best_iter = _fold_fit(model, dict(params), fit_part, val)
                 rmse = float(np.sqrt(np.mean((val["target"].to_numpy(float) - pred) ** 2)))
-                out.append((ex, int(trial), fold, rmse if np.isfinite(rmse) else None, int(booster.best_iteration)))
+                out.append((ex, int(trial), fold, rmse if np.isfinite(rmse) else None, best_iter))
             except (ValueError, FloatingPointError, np.linalg.LinAlgError):
                 out.append((ex, int(trial), fold, None, None))
         return pd.DataFrame(out, columns=cols)
@@ -141,7 +153,7 @@ def search(frame: DataFrame, model: str = "boosted_trees", n_trials: int = 50, w
     ``value`` is the mean validation RMSE (volume scale) over the ``k`` folds,
     null if any fold failed; ``best_iter`` the mean best round over the folds.
     """
-    if model != "boosted_trees":
+    if model not in S.SPACES:
         raise ValueError(f"no tuned fit for model {model!r}")
     spark = frame.sparkSession
     ensure_checkpoint_dir(spark)
@@ -184,40 +196,77 @@ def best_trials(trials: DataFrame) -> DataFrame:
     )
 
 
-def _fold_predictor(pdf_rows: pd.DataFrame, trials: pd.DataFrame) -> pd.DataFrame:
-    cols = [f.name for f in FOLD_PRED_SCHEMA.fields]
-    if len(pdf_rows) == 0 or len(trials) == 0:
-        return pd.DataFrame([], columns=cols)
-    ex, fold = pdf_rows["exchange"].iloc[0], int(pdf_rows["fold"].iloc[0])
-    fit_part, val = pdf_rows[pdf_rows["is_fit"]], pdf_rows[~pdf_rows["is_fit"]].sort_values("timestamp")
-    booster, pred = _fold_fit(dict(trials["params"].iloc[0]), fit_part, val)
-    return pd.DataFrame(
-        {
-            "exchange": ex, "fold": fold, "timestamp": val["timestamp"].to_numpy(), "actual": val["target"].to_numpy(float),
-            "pred": pred, "current": val["current"].to_numpy(float), "best_iter": int(booster.best_iteration),
-        }
-    )[cols]
-
-
-def _refitter(names: list[str]):
+def _fold_predictor(model: str):
+    def predict(pdf_rows: pd.DataFrame, trials: pd.DataFrame) -> pd.DataFrame:
+        cols = [f.name for f in FOLD_PRED_SCHEMA.fields]
+        if len(pdf_rows) == 0 or len(trials) == 0:
+            return pd.DataFrame([], columns=cols)
+        ex, fold = pdf_rows["exchange"].iloc[0], int(pdf_rows["fold"].iloc[0])
+        fit_part, val = pdf_rows[pdf_rows["is_fit"]], pdf_rows[~pdf_rows["is_fit"]].sort_values("timestamp")
+        pred, best_iter = _fold_fit(model, dict(trials["params"].iloc[0]), fit_part, val, evaluation=True)
+        return pd.DataFrame(
+            {
+                "exchange": ex, "fold": fold, "timestamp": val["timestamp"].to_numpy(), "actual": val["target"].to_numpy(float),
+                "pred": pred, "current": val["current"].to_numpy(float), "best_iter": best_iter,
+            }
+        )[cols]
+
+    return predict
+
+
+def permutation_importances(predict, x: np.ndarray, actual: np.ndarray, repeats: int = PERMUTATION_REPEATS, seed: int = SEED) -> np.ndarray:
+    """Mean RMSE with one column permuted among the rows, minus the unpermuted RMSE, per column."""
+    base = float(np.sqrt(np.mean((actual - predict(x)) ** 2)))
+    out = np.zeros(x.shape[1])
+    for j in range(x.shape[1]):
+        scores = []
+        for r in range(repeats):
+            xp = x.copy()
+            xp[:, j] = xp[np.random.default_rng([seed, j, r]).permutation(len(x)), j]
+            scores.append(float(np.sqrt(np.mean((actual - predict(xp)) ** 2))))
+        out[j] = float(np.mean(scores)) - base
+    return out
+
+
+def _refitter(model: str, names: list[str]):
     def refit(pdf: pd.DataFrame) -> pd.DataFrame:
         cols = [f.name for f in REFIT_SCHEMA.fields]
         ex = pdf["exchange"].iloc[0]
         params = dict(pdf["params"].iloc[0])
         rounds = int(pdf["rounds"].iloc[0])
+        pdf = pdf.sort_values("timestamp")
         train, test = pdf[pdf["split"] == "train"], pdf[pdf["split"] == "test"]
         x, y = _matrix(train), train["label"].to_numpy(float)
         if len(train) == 0:
             return pd.DataFrame([], columns=cols)
-        booster = B.fit(x, y, params, rounds=rounds, seed=SEED)
         out = []
+        if model == "boosted_trees":
+            booster = B.fit(x, y, params, rounds=rounds, seed=SEED)
+
+            def forecast(xx):
+                return _to_volume(booster.predict(xx))
+
+            for j, c in enumerate(booster.split_counts(len(names))):
+                out.append((ex, "importance", None, None, None, None, None, j, float(c), None, None, None))
+        else:
+            # The first 90% of train rows fit the final network; the rest decide when it stops.
+            cut = int(0.9 * len(train))
+            net = N.fit(x[:cut], y[:cut], params, x[cut:], y[cut:], max_epochs=rounds + EVAL_PATIENCE, patience=EVAL_PATIENCE, seed=SEED)
+
+            def forecast(xx):
+                return N.to_volume(net.predict(xx))
+
+            for epoch, tr, va in net.history:
+                out.append((ex, "curve", None, None, None, None, None, None, None, int(epoch), float(tr), float(va)))
+            if len(test):
+                imp = permutation_importances(forecast, _matrix(test), test["target"].to_numpy(float))
+                for j, v in enumerate(imp):
+                    out.append((ex, "importance", None, None, None, None, None, j, float(v), None, None, None))
         for part, split in ((train, "train"), (test, "test")):
             if len(part):
-                p = _to_volume(booster.predict(_matrix(part)))
+                p = forecast(_matrix(part))
                 for ts, a, v, cur in zip(part["timestamp"], part["target"], p, part["current"]):
-                    out.append((ex, "pred", ts, split, float(a), float(v), float(cur), None, None))
-        for j, c in enumerate(booster.split_counts(len(names))):
-            out.append((ex, "importance", None, None, None, None, None, j, float(c)))
+                    out.append((ex, "pred", ts, split, float(a), float(v), float(cur), None, None, None, None, None))
         return pd.DataFrame(out, columns=cols)
 
     return refit
@@ -229,6 +278,7 @@ class Forecast:
     fold_predictions: DataFrame  # exchange, fold, timestamp, actual, pred, current, best_iter
     predictions: DataFrame  # exchange, timestamp, split (train/test), actual, pred, current
     importances: DataFrame  # exchange, feature_idx, importance (all features)
+    curve: DataFrame  # exchange, epoch, train_mse, val_mse, is_best (network only)
 
 
 def tuned_forecast(frame: DataFrame, names: list[str], model: str = "boosted_trees", n_trials: int = 50, k: int = 5) -> Forecast:
@@ -246,7 +296,7 @@ def tuned_forecast(frame: DataFrame, names: list[str], model: str = "boosted_tre
     fold_preds = (
         roles.repartition(slots, "exchange", "fold").groupBy("exchange", "fold")
         .cogroup(best_folds.groupBy("exchange", "fold"))
-        .applyInPandas(_fold_predictor, FOLD_PRED_SCHEMA)
+        .applyInPandas(_fold_predictor(model), FOLD_PRED_SCHEMA)
         .checkpoint(eager=True)
     )
     rounds = fold_preds.groupBy("exchange").agg(
@@ -256,7 +306,10 @@ def tuned_forecast(frame: DataFrame, names: list[str], model: str = "boosted_tre
     work = frame.join(best.select("exchange", "params"), "exchange").join(rounds, "exchange").select(
         "exchange", "timestamp", "features", "target", "label", "current", "split", "params", "rounds"
     )
-    results = work.repartition(slots, "exchange").groupBy("exchange").applyInPandas(_refitter(names), REFIT_SCHEMA).checkpoint(eager=True)
+    results = work.repartition(slots, "exchange").groupBy("exchange").applyInPandas(_refitter(model, names), REFIT_SCHEMA).checkpoint(eager=True)
     predictions = results.where(F.col("kind") == "pred").select("exchange", "timestamp", "split", "actual", "pred", "current")
     importances = results.where(F.col("kind") == "importance").select("exchange", "feature_idx", "importance")
-    return Forecast(trials, fold_preds, predictions, importances)
+    curve = results.where(F.col("kind") == "curve").select("exchange", "epoch", "train_mse", "val_mse")
+    first_best = F.row_number().over(Window.partitionBy("exchange").orderBy("val_mse", "epoch")) == 1
+    curve = curve.withColumn("is_best", first_best)
+    return Forecast(trials, fold_preds, predictions, importances, curve)

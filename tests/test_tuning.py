@@ -110,3 +110,68 @@ def test_search_and_tuned_forecast_on_built_rows(spark):
     want = np.expm1(b.predict(np.stack(te.features.to_numpy())))
     got = test[test.exchange == "alpha"].sort_values("timestamp")["pred"].to_numpy()
     assert np.allclose(got, want)
+
+
+def test_network_gradients_match_finite_differences():
+    from barsmith.ml import network as N
+
+    rng = np.random.default_rng(0)
+    params, running = N._init(4, 6, 2, rng)
+    xb, yb = rng.normal(size=(16, 4)), rng.normal(size=16)
+    _, grads = N._step(params, dict(running), xb, yb, 2, 0.0, rng)
+    for k in params:
+        flat = params[k].ravel()
+        for j in range(min(4, flat.size)):
+            old = flat[j]
+            flat[j] = old + 1e-6
+            up, _ = N._step(params, dict(running), xb, yb, 2, 0.0, rng)
+            flat[j] = old - 1e-6
+            down, _ = N._step(params, dict(running), xb, yb, 2, 0.0, rng)
+            flat[j] = old
+            num = (up - down) / 2e-6
+            assert abs(num - grads[k].ravel()[j]) <= 1e-3 * (abs(num) + 1e-4)
+
+
+def test_network_learns_and_stops_with_patience():
+    from barsmith.ml import network as N
+
+    rng = np.random.default_rng(1)
+    x = rng.normal(size=(900, 4))
+    y = x[:, 0] + 0.5 * np.sin(x[:, 1])
+    hp = {"n_layers": 2, "hidden_size": 32, "dropout": 0.05, "lr": 3e-3, "batch_size": 64, "weight_decay": 1e-4}
+    net = N.fit(x[:700], y[:700], hp, x[700:], y[700:], max_epochs=60, patience=5)
+    epochs = [e for e, _, _ in net.history]
+    assert epochs == list(range(len(epochs)))
+    vals = [v for _, _, v in net.history]
+    assert net.best_epoch == int(np.argmin(vals)) and len(epochs) - 1 - net.best_epoch <= 5
+    p = net.predict(x[700:])
+    assert 1 - np.mean((p - y[700:]) ** 2) / np.var(y[700:]) > 0.8
+    assert (N.to_volume(np.array([-3.0, 0.0, 1.0])) >= 0).all()
+
+
+def test_permutation_importance_finds_the_used_column():
+    rng = np.random.default_rng(2)
+    x = rng.normal(size=(400, 3))
+    actual = 3 * x[:, 1]
+    imp = TU.permutation_importances(lambda xx: 3 * xx[:, 1], x, actual)
+    assert imp[1] > 1.0 and imp[0] == 0.0 and imp[2] == 0.0
+
+
+def test_network_forecast_on_built_rows(spark):
+    frame = _built_frame(spark, n=150)
+    run = TU.tuned_forecast(frame, ["a", "b", "c"], "mlp", n_trials=2)
+    trials = run.trials.toPandas()
+    assert len(trials) == 4
+    preds = run.predictions.toPandas()
+    assert (preds["pred"] >= 0).all()
+    assert preds[preds.split == "test"].groupby("exchange").size().tolist() == [15, 15]
+    curve = run.curve.toPandas()
+    for _, g in curve.groupby("exchange"):
+        g = g.sort_values("epoch")
+        assert g["epoch"].tolist() == list(range(len(g)))
+        assert g["is_best"].sum() == 1
+        best = int(g.loc[g["is_best"], "epoch"].iloc[0])
+        assert best == int(g["epoch"].iloc[int(np.argmin(g["val_mse"].to_numpy()))])
+        assert len(g) - 1 - best <= 25
+    imp = run.importances.toPandas()
+    assert imp.groupby("exchange").size().tolist() == [3, 3]
