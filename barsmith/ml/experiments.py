@@ -64,21 +64,35 @@ class Grid:
     name: str
     points: list[dict]
 
-    def fit_many(self, x: np.ndarray, y: np.ndarray) -> dict:
-        """Fitted models keyed so that several grid points can share one fit."""
+    def fit_groups(self) -> list[list[int]]:
+        """Grid point indices that share one fit, in grid order.
+
+        Forests are fitted and scored one (leaf size, feature rule) at a time so a
+        task holds a single forest; the other families share one fit set.
+        """
+        if self.name != "random_forest":
+            return [list(range(len(self.points)))]
+        groups: dict = {}
+        for i, p in enumerate(self.points):
+            groups.setdefault((p["min_samples_leaf"], p["max_features"]), []).append(i)
+        return list(groups.values())
+
+    def fit_many(self, x: np.ndarray, y: np.ndarray, points: list[dict] | None = None) -> dict:
+        """Fitted models keyed so that several grid points (all by default) can share one fit."""
+        points = self.points if points is None else points
         if self.name == "decision_tree":
             edges = TR.bin_edges(x)
-            return {leaf: TR.fit(x, y, min_leaf=leaf, edges=edges) for leaf in {p["min_samples_leaf"] for p in self.points}}
+            return {leaf: TR.fit(x, y, min_leaf=leaf, edges=edges) for leaf in {p["min_samples_leaf"] for p in points}}
         if self.name == "adaboost":
-            top = max(p["n_estimators"] for p in self.points)
-            return {lr: TR.adaboost_r2(x, y, top, lr) for lr in {p["learning_rate"] for p in self.points}}
+            top = max(p["n_estimators"] for p in points)
+            return {lr: TR.adaboost_r2(x, y, top, lr) for lr in {p["learning_rate"] for p in points}}
         if self.name == "random_forest":
             # One unlimited forest of the largest size per (leaf size, feature rule):
             # smaller forests are its first trees and depth limits are cuts of them.
-            top = max(p["n_estimators"] for p in self.points)
+            top = max(p["n_estimators"] for p in points)
             bins = TR.binned(x, TR.bin_edges(x))
             d = x.shape[1]
-            keys = {(p["min_samples_leaf"], p["max_features"]) for p in self.points}
+            keys = {(p["min_samples_leaf"], p["max_features"]) for p in points}
             return {
                 (leaf, rule): FO.fit_forest(x, y, top, FO.n_features_for(rule, d), leaf, seed=SEED, bins=bins)
                 for leaf, rule in sorted(keys)
@@ -144,9 +158,14 @@ def _scorer(grid: Grid):
         keep = _fit_rows(x, y)
         if keep.sum() == 0 or len(val) == 0:
             return pd.DataFrame([], columns=[f.name for f in SCORE_SCHEMA.fields])
-        models = grid.fit_many(x[keep], y[keep])
         xv, yv = _matrix(val), val["target"].to_numpy(float)
-        rows = [(ex, fold, i, float(np.mean(np.abs(yv - grid.predict(models, p, xv))))) for i, p in enumerate(grid.points)]
+        rows = []
+        for group in grid.fit_groups():
+            models = grid.fit_many(x[keep], y[keep], [grid.points[i] for i in group])
+            for i in group:
+                rows.append((ex, fold, i, float(np.mean(np.abs(yv - grid.predict(models, grid.points[i], xv))))))
+            del models
+        rows.sort(key=lambda r: r[2])
         return pd.DataFrame(rows, columns=[f.name for f in SCORE_SCHEMA.fields])
 
     return score
@@ -162,7 +181,7 @@ def _refitter(grid: Grid):
         cols = [f.name for f in RESULT_SCHEMA.fields]
         if keep.sum() == 0:
             return pd.DataFrame([], columns=cols)
-        models = grid.fit_many(x[keep], y[keep])
+        models = grid.fit_many(x[keep], y[keep], [point])
         out = []
         if len(test):
             p = grid.predict(models, point, _matrix(test))

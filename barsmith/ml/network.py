@@ -20,6 +20,7 @@ from dataclasses import dataclass, field
 import numpy as np
 
 MIN_DELTA = 1e-7
+DTYPE = np.float32  # training precision, as in common deep-learning frameworks
 BN_EPS = 1e-5
 BN_MOMENTUM = 0.1
 
@@ -75,15 +76,15 @@ def _init(d: int, hidden: int, n_layers: int, rng: np.random.Generator) -> tuple
     fan = d
     for i in range(n_layers):
         bound = 1.0 / math.sqrt(fan)
-        params[f"W{i}"] = rng.uniform(-bound, bound, (fan, hidden))
-        params[f"b{i}"] = rng.uniform(-bound, bound, hidden)
-        params[f"g{i}"] = np.ones(hidden)
-        params[f"be{i}"] = np.zeros(hidden)
-        running[f"m{i}"], running[f"v{i}"] = np.zeros(hidden), np.ones(hidden)
+        params[f"W{i}"] = rng.uniform(-bound, bound, (fan, hidden)).astype(DTYPE)
+        params[f"b{i}"] = rng.uniform(-bound, bound, hidden).astype(DTYPE)
+        params[f"g{i}"] = np.ones(hidden, dtype=DTYPE)
+        params[f"be{i}"] = np.zeros(hidden, dtype=DTYPE)
+        running[f"m{i}"], running[f"v{i}"] = np.zeros(hidden, dtype=DTYPE), np.ones(hidden, dtype=DTYPE)
         fan = hidden
     bound = 1.0 / math.sqrt(fan)
-    params["Wo"] = rng.uniform(-bound, bound, (fan, 1))
-    params["bo"] = rng.uniform(-bound, bound, 1)
+    params["Wo"] = rng.uniform(-bound, bound, (fan, 1)).astype(DTYPE)
+    params["bo"] = rng.uniform(-bound, bound, 1).astype(DTYPE)
     return params, running
 
 
@@ -100,14 +101,14 @@ def _step(params, running, xb, yb, n_layers, dropout, rng):
         running[f"m{i}"] = (1 - BN_MOMENTUM) * running[f"m{i}"] + BN_MOMENTUM * mu
         running[f"v{i}"] = (1 - BN_MOMENTUM) * running[f"v{i}"] + BN_MOMENTUM * var * (m / max(m - 1, 1))
         a, da = gelu(zh * params[f"g{i}"] + params[f"be{i}"])
-        mask = (rng.random(a.shape) >= dropout) / (1.0 - dropout) if dropout > 0 else np.ones_like(a)
+        mask = (rng.random(a.shape, dtype=DTYPE) >= dropout) * DTYPE(1.0 / (1.0 - dropout)) if dropout > 0 else np.ones_like(a)
         cache.append((h, zh, inv, da, mask))
         h = a * mask
     out = (h @ params["Wo"] + params["bo"]).ravel()
     err = out - yb
     loss = float(np.mean(err * err))
     grads = {}
-    g = (2.0 / m) * err[:, None]
+    g = DTYPE(2.0 / m) * err[:, None]
     grads["Wo"], grads["bo"] = h.T @ g, g.sum(0)
     g = g @ params["Wo"].T
     for i in reversed(range(n_layers)):
@@ -115,7 +116,7 @@ def _step(params, running, xb, yb, n_layers, dropout, rng):
         g = g * mask * da
         grads[f"g{i}"], grads[f"be{i}"] = (g * zh).sum(0), g.sum(0)
         gz = g * params[f"g{i}"]
-        gz = inv / m * (m * gz - gz.sum(0) - zh * (gz * zh).sum(0))
+        gz = inv / DTYPE(m) * (DTYPE(m) * gz - gz.sum(0) - zh * (gz * zh).sum(0))
         grads[f"W{i}"], grads[f"b{i}"] = h_in.T @ gz, gz.sum(0)
         g = gz @ params[f"W{i}"].T
     return loss, grads
@@ -137,7 +138,8 @@ def fit(
     dropout, lr0, wd = float(hp["dropout"]), float(hp["lr"]), float(hp["weight_decay"])
     batch = int(hp["batch_size"])
     scaler = Scaler.fit(x)
-    xs, xv = scaler(x), scaler(x_val)
+    xs, xv = scaler(x).astype(DTYPE), scaler(x_val).astype(DTYPE)
+    y, y_val = np.asarray(y, dtype=DTYPE), np.asarray(y_val, dtype=DTYPE)
     params, running = _init(x.shape[1], hidden, n_layers, rng)
     net = Network(params, n_layers, dropout, scaler, running)
     m1 = {k: np.zeros_like(v) for k, v in params.items()}
@@ -158,14 +160,15 @@ def fit(
             loss, grads = _step(params, running, xs[idx], y[idx], n_layers, dropout, rng)
             losses.append(loss)
             norm = math.sqrt(sum(float((g * g).sum()) for g in grads.values()))
-            clip = min(1.0, 1.0 / (norm + 1e-6))
+            clip = DTYPE(min(1.0, 1.0 / (norm + 1e-6)))
             t += 1
+            c1, c2 = DTYPE(1 - b1**t), DTYPE(1 - b2**t)
             for k, g in grads.items():
                 g = g * clip
-                params[k] *= 1 - lr * wd
-                m1[k] = b1 * m1[k] + (1 - b1) * g
-                m2[k] = b2 * m2[k] + (1 - b2) * g * g
-                params[k] -= lr * (m1[k] / (1 - b1**t)) / (np.sqrt(m2[k] / (1 - b2**t)) + eps)
+                params[k] *= DTYPE(1 - lr * wd)
+                m1[k] = DTYPE(b1) * m1[k] + DTYPE(1 - b1) * g
+                m2[k] = DTYPE(b2) * m2[k] + DTYPE(1 - b2) * g * g
+                params[k] -= DTYPE(lr) * (m1[k] / c1) / (np.sqrt(m2[k] / c2) + DTYPE(eps))
         val = float(np.mean((net_predict_scaled(net, xv) - y_val) ** 2)) if len(xv) else float("nan")
         net.history.append((epoch, float(np.mean(losses)) if losses else float("nan"), val))
         if val < best_val - MIN_DELTA:

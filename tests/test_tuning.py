@@ -117,6 +117,9 @@ def test_network_gradients_match_finite_differences():
 
     rng = np.random.default_rng(0)
     params, running = N._init(4, 6, 2, rng)
+    # Checked in double precision: the same code trains in single precision.
+    params = {k: v.astype(np.float64) for k, v in params.items()}
+    running = {k: v.astype(np.float64) for k, v in running.items()}
     xb, yb = rng.normal(size=(16, 4)), rng.normal(size=16)
     _, grads = N._step(params, dict(running), xb, yb, 2, 0.0, rng)
     for k in params:
