@@ -281,14 +281,18 @@ class Forecast:
     curve: DataFrame  # exchange, epoch, train_mse, val_mse, is_best (network only)
 
 
-def tuned_forecast(frame: DataFrame, names: list[str], model: str = "boosted_trees", n_trials: int = 50, k: int = 5) -> Forecast:
+def tuned_forecast(
+    frame: DataFrame, names: list[str], model: str = "boosted_trees", n_trials: int = 50, k: int = 5, trials: DataFrame | None = None
+) -> Forecast:
     """Search, evaluation folds, refit and test scoring for every series of ``frame``.
 
     ``frame`` holds ``exchange, timestamp, features, target, label, current,
     split, fold`` (``current`` is the bar's own volume, for direction scores).
+    ``trials`` may pass a search already run on the same frame.
     """
     spark = frame.sparkSession
-    trials = with_best_so_far(search(frame, model, n_trials, k=k))
+    if trials is None:
+        trials = with_best_so_far(search(frame, model, n_trials, k=k))
     best = best_trials(trials)
     slots = 2 * spark.sparkContext.defaultParallelism
     roles = fold_roles(frame, k, ("current",))
