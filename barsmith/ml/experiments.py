@@ -67,14 +67,22 @@ class Grid:
     def fit_groups(self) -> list[list[int]]:
         """Grid point indices that share one fit, in grid order.
 
-        Forests are fitted and scored one (leaf size, feature rule) at a time so a
-        task holds a single forest; the other families share one fit set.
+        A tree is shared by every depth of one leaf size, an AdaBoost run by
+        every size of one learning rate, and a forest by every size and depth
+        of one (leaf size, feature rule). Each group is fitted and scored in
+        its own task, so one busy series spreads over several cores and a
+        task holds a single fit set.
         """
-        if self.name != "random_forest":
-            return [list(range(len(self.points)))]
+        def key(p: dict):
+            if self.name == "decision_tree":
+                return p["min_samples_leaf"]
+            if self.name == "adaboost":
+                return p["learning_rate"]
+            return (p["min_samples_leaf"], p["max_features"])
+
         groups: dict = {}
         for i, p in enumerate(self.points):
-            groups.setdefault((p["min_samples_leaf"], p["max_features"]), []).append(i)
+            groups.setdefault(key(p), []).append(i)
         return list(groups.values())
 
     def fit_many(self, x: np.ndarray, y: np.ndarray, points: list[dict] | None = None) -> dict:
@@ -153,19 +161,15 @@ def _fit_rows(x: np.ndarray, y: np.ndarray) -> np.ndarray:
 def _scorer(grid: Grid):
     def score(pdf: pd.DataFrame) -> pd.DataFrame:
         ex, fold = pdf["exchange"].iloc[0], int(pdf["fold"].iloc[0])
+        group = grid.fit_groups()[int(pdf["fit_group"].iloc[0])]
         fit_part, val = pdf[pdf["is_fit"]], pdf[~pdf["is_fit"]]
         x, y = _matrix(fit_part), fit_part["target"].to_numpy(float)
         keep = _fit_rows(x, y)
         if keep.sum() == 0 or len(val) == 0:
             return pd.DataFrame([], columns=[f.name for f in SCORE_SCHEMA.fields])
         xv, yv = _matrix(val), val["target"].to_numpy(float)
-        rows = []
-        for group in grid.fit_groups():
-            models = grid.fit_many(x[keep], y[keep], [grid.points[i] for i in group])
-            for i in group:
-                rows.append((ex, fold, i, float(np.mean(np.abs(yv - grid.predict(models, grid.points[i], xv))))))
-            del models
-        rows.sort(key=lambda r: r[2])
+        models = grid.fit_many(x[keep], y[keep], [grid.points[i] for i in group])
+        rows = [(ex, fold, i, float(np.mean(np.abs(yv - grid.predict(models, grid.points[i], xv))))) for i in group]
         return pd.DataFrame(rows, columns=[f.name for f in SCORE_SCHEMA.fields])
 
     return score
@@ -224,12 +228,13 @@ def run(frame: DataFrame, grid: Grid, k: int = 5) -> Experiment:
     roles = train.withColumn("fold_run", F.explode(F.sequence(F.greatest(F.col("fold"), F.lit(1)), F.lit(k)))).select(
         "exchange", F.col("fold_run").cast("bigint").alias("fold"), (F.col("fold") < F.col("fold_run")).alias("is_fit"),
         "features", "target",
-    )
+    ).withColumn("fit_group", F.explode(F.sequence(F.lit(0), F.lit(len(grid.fit_groups()) - 1))))
     # The fit groups are small in bytes but heavy in CPU: spread them over the
     # cluster's cores with an explicit partition count, which adaptive
     # execution keeps, instead of letting small shuffle partitions be merged.
     slots = 2 * spark.sparkContext.defaultParallelism
-    scores = roles.repartition(slots, "exchange", "fold").groupBy("exchange", "fold").applyInPandas(_scorer(grid), SCORE_SCHEMA)
+    keys = ["exchange", "fold", "fit_group"]
+    scores = roles.repartition(slots, *keys).groupBy(*keys).applyInPandas(_scorer(grid), SCORE_SCHEMA)
     # The grid itself is a handful of rows (at most a few dozen points), so it is broadcast.
     params = spark.createDataFrame(
         [(i, {k2: (None if v is None else str(v)) for k2, v in p.items()}) for i, p in enumerate(grid.points)],

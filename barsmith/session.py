@@ -39,13 +39,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder, setting a scratch one only when none is configured.
 
     On a cluster ``spark.checkpoint.dir`` names a shared file system path and
-    is used as is; a fresh temporary folder is only taken for local runs.
+    is used as is; a fresh temporary folder is only taken for local runs,
+    because a folder on one machine is lost with that machine's executors.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         if spark.sparkContext.getCheckpointDir() is None:
             spark.sparkContext.setCheckpointDir(configured)
         return spark.sparkContext.getCheckpointDir() or configured
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a shared file system folder; checkpoints must survive lost executors")
     path = tempfile.mkdtemp(prefix="barsmith-ckpt-")
     spark.sparkContext.setCheckpointDir(path)
     return spark.sparkContext.getCheckpointDir() or path
