@@ -162,6 +162,8 @@ def _scorer(grid: Grid):
     def score(pdf: pd.DataFrame) -> pd.DataFrame:
         ex, fold = pdf["exchange"].iloc[0], int(pdf["fold"].iloc[0])
         group = grid.fit_groups()[int(pdf["fit_group"].iloc[0])]
+        # Rows arrive in shuffle order; time order makes bootstraps repeatable.
+        pdf = pdf.sort_values("timestamp", kind="stable")
         fit_part, val = pdf[pdf["is_fit"]], pdf[~pdf["is_fit"]]
         x, y = _matrix(fit_part), fit_part["target"].to_numpy(float)
         keep = _fit_rows(x, y)
@@ -179,6 +181,7 @@ def _refitter(grid: Grid):
     def refit(pdf: pd.DataFrame) -> pd.DataFrame:
         ex = pdf["exchange"].iloc[0]
         point = grid.points[int(pdf["grid_idx"].iloc[0])]
+        pdf = pdf.sort_values("timestamp", kind="stable")
         train, test = pdf[pdf["split"] == "train"], pdf[pdf["split"] == "test"]
         x, y = _matrix(train), train["target"].to_numpy(float)
         keep = _fit_rows(x, y)
@@ -227,7 +230,7 @@ def run(frame: DataFrame, grid: Grid, k: int = 5) -> Experiment:
     train = frame.where((F.col("split") == "train") & (F.col("m") > k))
     roles = train.withColumn("fold_run", F.explode(F.sequence(F.greatest(F.col("fold"), F.lit(1)), F.lit(k)))).select(
         "exchange", F.col("fold_run").cast("bigint").alias("fold"), (F.col("fold") < F.col("fold_run")).alias("is_fit"),
-        "features", "target",
+        "timestamp", "features", "target",
     ).withColumn("fit_group", F.explode(F.sequence(F.lit(0), F.lit(len(grid.fit_groups()) - 1))))
     # The fit groups are small in bytes but heavy in CPU: spread them over the
     # cluster's cores with an explicit partition count, which adaptive

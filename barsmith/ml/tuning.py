@@ -133,6 +133,8 @@ def _scorer(model: str):
         if len(rows) == 0 or len(trials) == 0:
             return pd.DataFrame([], columns=cols)
         ex, fold = rows["exchange"].iloc[0], int(rows["fold"].iloc[0])
+        # Rows arrive in shuffle order; time order makes every fit repeatable.
+        rows = rows.sort_values("timestamp", kind="stable")
         fit_part, val = rows[rows["is_fit"]], rows[~rows["is_fit"]]
         out = []
         for trial, params in zip(trials["trial"], trials["params"]):
@@ -159,17 +161,28 @@ def search(frame: DataFrame, model: str = "boosted_trees", n_trials: int = 50, w
     ensure_checkpoint_dir(spark)
     space = S.SPACES[model]
     slots = 2 * spark.sparkContext.defaultParallelism
-    roles = fold_roles(frame, k).repartition(slots, "exchange", "fold").checkpoint(eager=True)
+    # Each trial of a wave is fitted in its own task: the fold rows of a series
+    # (bars, bounded by its time span) are stored once per trial slot, so a wave
+    # spreads over series x folds x trials tasks instead of series x folds.
+    keys = ["exchange", "fold", "slot"]
+    roles = (
+        fold_roles(frame, k)
+        .withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(wave_size - 1))))
+        .repartition(slots, *keys)
+        .checkpoint(eager=True)
+    )
     series = roles.select("exchange").distinct()
     empty = spark.createDataFrame([], "exchange string, trial bigint, params map<string,double>, value double, best_iter double")
     trials = empty
     for wave in range(math.ceil(n_trials / wave_size)):
         hist = series.join(trials, "exchange", "left").select("exchange", "trial", "params", "value")
         proposals = hist.groupBy("exchange").applyInPandas(_proposer(space, wave, wave_size, n_trials, seed), PROPOSAL_SCHEMA)
-        per_fold = proposals.withColumn("fold", F.explode(F.sequence(F.lit(1), F.lit(k).cast("bigint"))))
+        per_fold = proposals.withColumn("fold", F.explode(F.sequence(F.lit(1), F.lit(k).cast("bigint")))).withColumn(
+            "slot", (F.col("trial") % wave_size).cast("int")
+        )
         scores = (
-            roles.groupBy("exchange", "fold")
-            .cogroup(per_fold.repartition(slots, "exchange", "fold").groupBy("exchange", "fold"))
+            roles.groupBy(*keys)
+            .cogroup(per_fold.repartition(slots, *keys).groupBy(*keys))
             .applyInPandas(_scorer(model), FOLD_SCORE_SCHEMA)
         )
         agg = scores.groupBy("exchange", "trial").agg(
@@ -202,7 +215,8 @@ def _fold_predictor(model: str):
         if len(pdf_rows) == 0 or len(trials) == 0:
             return pd.DataFrame([], columns=cols)
         ex, fold = pdf_rows["exchange"].iloc[0], int(pdf_rows["fold"].iloc[0])
-        fit_part, val = pdf_rows[pdf_rows["is_fit"]], pdf_rows[~pdf_rows["is_fit"]].sort_values("timestamp")
+        pdf_rows = pdf_rows.sort_values("timestamp", kind="stable")
+        fit_part, val = pdf_rows[pdf_rows["is_fit"]], pdf_rows[~pdf_rows["is_fit"]]
         pred, best_iter = _fold_fit(model, dict(trials["params"].iloc[0]), fit_part, val, evaluation=True)
         return pd.DataFrame(
             {

@@ -110,6 +110,17 @@ def test_search_and_tuned_forecast_on_built_rows(spark):
     want = np.expm1(b.predict(np.stack(te.features.to_numpy())))
     got = test[test.exchange == "alpha"].sort_values("timestamp")["pred"].to_numpy()
     assert np.allclose(got, want)
+    # Each trial's value is the mean validation RMSE of direct fits on its five folds.
+    for trial in range(4):
+        t = trials[(trials.exchange == "alpha") & (trials.trial == trial)].iloc[0]
+        rmses = []
+        for f in range(1, 6):
+            fit, val = tr[tr.fold < f], tr[tr.fold == f]
+            xv = np.stack(val.features.to_numpy())
+            bf = B.fit(np.stack(fit.features.to_numpy()), fit.label.to_numpy(), dict(t["params"]), xv, val.label.to_numpy(), patience=TU.PATIENCE, seed=42)
+            p = np.expm1(bf.predict(xv, bf.best_iteration))
+            rmses.append(np.sqrt(np.mean((val.target.to_numpy() - p) ** 2)))
+        assert t["value"] == pytest.approx(np.mean(rmses), rel=1e-9)
 
 
 def test_network_gradients_match_finite_differences():
