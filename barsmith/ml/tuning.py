@@ -167,7 +167,7 @@ def search(frame: DataFrame, model: str = "boosted_trees", n_trials: int = 50, w
     keys = ["exchange", "fold", "slot"]
     roles = (
         fold_roles(frame, k)
-        .withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(wave_size - 1))))
+        .withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(min(wave_size, n_trials) - 1))))
         .repartition(slots, *keys)
         .checkpoint(eager=True)
     )
