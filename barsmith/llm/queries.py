@@ -7,11 +7,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsmith.llm import languages, mixing, shards, tokens, urls
+from barsmith.llm import decontaminate, languages, mixing, quality, shards, tokens, toxicity, urls
 from barsmith.llm.scale import in_training_part, read_table
 
 SHARDS = 8
 TOKEN_LIMIT = 1024
+TOXIC_FROM = 0.7
+GOOD_FROM = 0.5
 # Source weights 1, 2 and 3 in turn; heavier sources come later in training.
 SOURCE_CYCLE = (mixing.Schedule(1.0, -0.5), mixing.Schedule(2.0, 0.0), mixing.Schedule(3.0, 0.5))
 SITE_RULES = [
@@ -27,6 +29,12 @@ def held_out() -> Column:
     return (~in_training_part()).alias("held_out")
 
 
+def labelled(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
+    """Documents to learn from, with their label; the highest of several counts."""
+    known = labels.where(F.col(label).isNotNull()).groupBy("doc_id").agg(F.max(label).alias(label))
+    return docs.where(in_training_part()).select("doc_id", "text").join(known, "doc_id")
+
+
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens of every document, and whether they exceed a context of 1024."""
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -66,3 +74,25 @@ def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     profiles = languages.learn_profiles(docs.where(in_training_part()))
     return languages.predict_languages(docs, profiles).select("doc_id", held_out(), "lang_pred", "score")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned from the labels outside the held-out third."""
+    docs = read_table(spark, folder, "documents")
+    model = toxicity.fit_toxicity(labelled(docs, read_table(spark, folder, "labels"), "toxic"))
+    scored = toxicity.score_toxicity(docs, model)
+    return scored.select("doc_id", held_out(), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, learned from the labels outside the held-out third."""
+    docs = read_table(spark, folder, "documents")
+    model = quality.fit_quality(labelled(docs, read_table(spark, folder, "labels"), "quality"))
+    scored = quality.score_quality(docs, model)
+    predicted = (F.col("score") >= GOOD_FROM).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out(), "score", predicted, "passage", "attention")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document that contains a benchmark item, with the item."""
+    return decontaminate.find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
