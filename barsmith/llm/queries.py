@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsmith.llm import decontaminate, languages, mixing, quality, shards, tokens, toxicity, urls
+from barsmith.llm import decontaminate, languages, mixing, near_duplicates, quality, shards, tokens, toxicity, urls
 from barsmith.llm.scale import in_training_part, read_table
 
 SHARDS = 8
@@ -96,3 +96,8 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Every document that contains a benchmark item, with the item."""
     return decontaminate.find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate group of every document, by four-word shingles and a likeness of 0.8."""
+    return near_duplicates.near_duplicates(read_table(spark, folder, "documents"), shingle_words=4)
