@@ -7,7 +7,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsmith.llm import decontaminate, languages, mixing, near_duplicates, quality, shards, tokens, toxicity, urls
+from barsmith.llm import (
+    decontaminate,
+    fingerprints,
+    languages,
+    mixing,
+    near_duplicates,
+    quality,
+    shards,
+    tokens,
+    toxicity,
+    urls,
+)
 from barsmith.llm.scale import in_training_part, read_table
 
 SHARDS = 8
@@ -101,3 +112,8 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of every document, by four-word shingles and a likeness of 0.8."""
     return near_duplicates.near_duplicates(read_table(spark, folder, "documents"), shingle_words=4)
+
+
+def version_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Paragraph sketches of every document and its edited version, and how alike they are."""
+    return fingerprints.compare_versions(read_table(spark, folder, "documents"))
