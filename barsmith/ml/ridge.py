@@ -15,6 +15,8 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+
+from barsmith.session import ensure_checkpoint_dir
 from pyspark.sql import types as T
 
 from barsmith.operators.frames import fold_of
@@ -112,7 +114,10 @@ def fit_walk_forward(frame: DataFrame, alpha: float = 10.0, k: int = 5) -> DataF
     and ``target``. Each series is shifted by its first row before the sums
     are formed, which keeps the cross-products well conditioned.
     """
-    rows = number_rows(frame, k)
+    return _fit_numbered(number_rows(frame, k), alpha, k)
+
+
+def _fit_numbered(rows: DataFrame, alpha: float, k: int) -> DataFrame:
     ref = rows.groupBy("exchange").agg(
         F.min_by("features", "row_idx").alias("ref_x"), F.min_by("target", "row_idx").alias("ref_y")
     )
@@ -137,7 +142,9 @@ def apply_linear(rows: DataFrame, coefs: DataFrame, on: list[str]) -> DataFrame:
 
 def walk_forward_predictions(frame: DataFrame, alpha: float = 10.0, k: int = 5) -> DataFrame:
     """Out-of-fold predictions: every row of fold f scored by the model fitted on the rows before it."""
-    coefs = fit_walk_forward(frame, alpha, k)
-    rows = number_rows(frame, k).where(F.col("block") >= 1).withColumnRenamed("block", "fold")
+    ensure_checkpoint_dir(frame.sparkSession)
+    numbered = number_rows(frame, k).checkpoint(eager=True)  # read for references, sums and scoring
+    coefs = _fit_numbered(numbered, alpha, k)
+    rows = numbered.where(F.col("block") >= 1).withColumnRenamed("block", "fold")
     scored = apply_linear(rows, coefs, ["exchange", "fold"])
     return scored.select("exchange", "timestamp", "fold", F.col("target").alias("actual"), "pred")

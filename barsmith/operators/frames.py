@@ -123,7 +123,10 @@ def standardize_stats(frame: DataFrame, cols: list[str], k: int = 5) -> DataFram
         F.posexplode(F.array(*[F.col(c).cast("double") for c in cols])).alias("feature_idx", "x"),
     )
     names = F.array(*[F.lit(c) for c in cols])
-    stats = long.groupBy(*KEYS, "train_fold", "feature_idx").agg(F.avg("x").alias("mean"), F.stddev_pop("x").alias("sd"))
+    stats = long.groupBy(*KEYS, "train_fold", "feature_idx").agg(
+        F.avg("x").alias("mean"),
+        F.when(F.min("x") == F.max("x"), F.lit(0.0)).otherwise(F.stddev_pop("x")).alias("sd"),
+    )
     return stats.select(
         *KEYS,
         F.col("train_fold").cast("bigint").alias("fold"),

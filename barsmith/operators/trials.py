@@ -34,7 +34,8 @@ def param_importance(trials: DataFrame, bins: int = 4) -> DataFrame:
     """
     v = valued(trials)
     stats = v.groupBy("study").agg(
-        F.count(F.lit(1)).alias("n"), F.avg("value").alias("mu"), F.var_pop("value").alias("var")
+        F.count(F.lit(1)).alias("n"), F.avg("value").alias("mu"),
+        F.when(F.min("value") == F.max("value"), F.lit(0.0)).otherwise(F.var_pop("value")).alias("var"),
     ).where(F.col("n") >= 2)
     long = v.select("study", "trial_no", "value", F.explode("params").alias("param", "pv")).join(stats, "study")
     rank = F.row_number().over(Window.partitionBy("study", "param").orderBy("pv", "trial_no"))

@@ -66,7 +66,7 @@ def unique_trades(ticks: DataFrame) -> DataFrame:
     null; of the rows sharing a ``trade_id`` the earliest-received copy is kept,
     with ``received_at`` the earliest. ``exchange`` and ``side`` are kept exactly
     as delivered. One shuffle on ``trade_id`` (uniform, so a busy venue does not
-    skew it), with map-side pre-aggregation collapsing local copies.
+    skew it) comes before the only sort.
     """
     valid = (
         enforce_tick_schema(ticks)
@@ -78,4 +78,4 @@ def unique_trades(ticks: DataFrame) -> DataFrame:
         F.struct(*[F.col(c) for c in body]),
         F.struct("received_at", "side", "qty", "trade_price"),
     )
-    return valid.groupBy("trade_id").agg(first.alias("t")).select("trade_id", *[F.col(f"t.{c}").alias(c) for c in body])
+    return valid.repartition("trade_id").groupBy("trade_id").agg(first.alias("t")).select("trade_id", *[F.col(f"t.{c}").alias(c) for c in body])

@@ -12,7 +12,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from barsmith.ml import ridge as R
-from barsmith.ml import tree as TR
 from barsmith.operators.bursts import trade_bursts
 from barsmith.operators.histogram import equal_width_histogram
 from barsmith.plans import bars, forecasts, models, ticks
@@ -116,41 +115,6 @@ def test_ridge_matches_normal_equations(spark, sf_small):
     assert checked > 0
 
 
-def test_tree_recovers_planted_signal():
-    rng = np.random.default_rng(7)
-    n = 3000
-    signal, noise = rng.uniform(size=n), rng.uniform(size=n)
-    tod = rng.integers(0, 96, n) * 15.0
-    y = np.expm1(3 + 2 * signal + 0.5 * np.sin(2 * np.pi * tod / 1440) + 0.05 * rng.normal(size=n))
-    x = np.column_stack([signal, noise, tod])
-    train, test = slice(0, 2400), slice(2400, n)
-    t = TR.fit(x[train], y[train], max_depth=8, min_leaf=5)
-    baseline = np.mean(np.abs(y[test] - y[train].mean()))
-    assert np.mean(np.abs(t.predict(x[test]) - y[test])) < 0.5 * baseline
-    imp = t.importances(3)
-    assert imp[0] > imp[1] and imp.sum() == pytest.approx(1.0)
-    trees, alphas = TR.adaboost_r2(x[train], y[train], 50, 0.1)
-    p = TR.adaboost_predict(trees, alphas, x[test])
-    assert np.mean(np.abs(p - y[test])) < baseline
-    assert p.min() >= y[train].min() and p.max() <= y[train].max()
-
-
-def test_tree_depth_cut_equals_shallow_fit():
-    rng = np.random.default_rng(11)
-    x = rng.normal(size=(800, 4))
-    y = x[:, 0] * 3 + np.sin(x[:, 1]) + rng.normal(size=800) * 0.1
-    edges = TR.bin_edges(x)
-    deep = TR.fit(x, y, max_depth=30, min_leaf=5, edges=edges)
-    shallow = TR.fit(x, y, max_depth=3, min_leaf=5, edges=edges)
-    assert np.allclose(deep.predict(x, 3), shallow.predict(x))
-
-
-def test_weighted_median():
-    preds = np.array([[1.0, 5.0, 3.0], [2.0, 2.0, 9.0]])
-    w = np.array([0.2, 0.5, 0.3])
-    assert TR.weighted_median(preds, w).tolist() == [3.0, 2.0]
-
-
 def test_price_outliers_only_priced_trades(spark, odd_dir):
     out = ticks.price_outliers(spark, odd_dir).toPandas()
     assert out["trade_price"].notna().all() and (out["deviation"].abs() > 0.05).all()
@@ -172,80 +136,39 @@ def test_data_folders_exist(data_root):
         assert os.path.isdir(os.path.join(data_root, name))
 
 
-def test_forest_prefix_and_depth_cut():
-    from barsmith.ml import forest as FO
-
-    rng = np.random.default_rng(5)
-    x = rng.normal(size=(600, 6))
-    y = x[:, 0] * 2 + np.sin(x[:, 1]) + rng.normal(size=600) * 0.1
-    bins = TR.binned(x, TR.bin_edges(x))
-    big = FO.fit_forest(x, y, 8, 2, 1, bins=bins)
-    small = FO.fit_forest(x, y, 4, 2, 1, bins=bins)
-    assert np.allclose(FO.forest_predict(big, x, 4), FO.forest_predict(small, x))
-    shallow = FO.fit_forest(x, y, 4, 2, 1, bins=bins, max_depth=3)
-    assert np.allclose(FO.forest_predict(big, x, 4, max_depth=3), FO.forest_predict(shallow, x))
-    p = FO.forest_predict(big, x)
-    assert p.min() >= y.min() and p.max() <= y.max()
-    imp = FO.forest_importances(big, 6)
-    assert imp.sum() == pytest.approx(1.0) and imp.argmax() == 0 and (imp >= 0).all()
-
-
-def test_forest_leaf_sizes_and_bootstrap_weights():
-    from barsmith.ml import forest as FO
-
-    rng = np.random.default_rng(9)
-    x = rng.normal(size=(400, 3))
-    y = rng.normal(size=400)
-    bins = TR.binned(x, TR.bin_edges(x))
-    w = np.bincount(rng.integers(0, 400, 400), minlength=400).astype(float)
-    t = FO.grow(bins, y, w, 3, 7, rng)
-    # Every leaf holds at least min_leaf distinct sampled rows, and its value is their weighted mean.
-    rows = np.nonzero(w > 0)[0]
-    node = np.zeros(len(rows), dtype=np.int64)
-    for _ in range(TR.MAX_DEPTH + 1):
-        f = t.feature[node]
-        inner = f >= 0
-        if not inner.any():
-            break
-        idx = np.nonzero(inner)[0]
-        left = x[rows[idx], f[idx]] <= t.threshold[node[idx]]
-        node[idx] = np.where(left, t.left[node[idx]], t.right[node[idx]])
-    for leaf in np.unique(node):
-        members = rows[node == leaf]
-        assert len(members) >= 7
-        assert t.value[leaf] == pytest.approx(np.average(y[members], weights=w[members]))
-    # The tree's own prediction agrees with the leaf assignment above.
-    assert np.allclose(t.predict(x[rows]), t.value[node])
-
-
-def test_forest_grid_experiment_on_built_frame(spark):
-    from barsmith.ml import experiments as X
-
-    # Two made-up series of 160 bars with a planted signal in the first feature.
-    rng = np.random.default_rng(3)
+def test_pooled_forecast_learns_a_planted_signal_from_earlier_rows_only(spark):
+    from pyspark.ml.regression import DecisionTreeRegressor
+
+    from barsmith.ml.pooled import pooled_walk_forward
+
+    start, rng = dt.datetime(2025, 3, 3), np.random.default_rng(5)
     rows = []
-    for ex in ("alpha", "beta"):
-        for i in range(160):
-            f = rng.normal(size=4)
-            target = 10 + 3 * f[0] + rng.normal() * 0.1
-            split = "train" if i < 128 else "test"
-            rows.append((ex, dt.datetime(2025, 3, 3) + dt.timedelta(minutes=15 * i), [float(v) for v in f], float(target), float(target), i, split))
-    frame = spark.createDataFrame(
-        rows, "exchange string, timestamp timestamp_ntz, features array<double>, target double, baseline double, row_idx bigint, split string"
-    )
-    grid = X.Grid(
-        "random_forest",
-        X._grid(["n_estimators", "max_depth", "min_samples_leaf", "max_features"], [[5, 10], [3, None], [1], ["sqrt"]]),
+    for i in range(1200):
+        signal, late = float(rng.uniform()), i >= 1000
+        # The signal turns round in the last block, which no model may know beforehand.
+        target = float(np.expm1(5 * (1 - signal if late else signal)))
+        for exchange in ("a", "b"):
+            rows.append((exchange, start + dt.timedelta(minutes=15 * i), [signal, float(rng.uniform())], target, float(np.log1p(target))))
+    frame = spark.createDataFrame(rows, "exchange string, timestamp timestamp_ntz, features array<double>, target double, label double")
+    learner = DecisionTreeRegressor(featuresCol="vector", labelCol="label", maxDepth=5, seed=1)
+    out = pooled_walk_forward(frame, learner).toPandas()
+    assert len(out) == 2 * 1000 and sorted(out["fold"].unique()) == [1, 2, 3, 4, 5]
+    error = (np.log1p(out["pred"]) - np.log1p(out["actual"])).abs().groupby(out["fold"]).mean()
+    assert error[:4].max() < 0.3 and error[5] > 1.0
+
+
+def test_constant_values_over_two_partitions(spark):
+    from barsmith.functions import metrics as M
+    from barsmith.operators.frames import standardize_stats
+    from barsmith.operators.trials import param_importance
+
+    same = spark.range(0, 22, 1, 2).select(F.lit(0.1).alias("actual"), F.lit(0.2).alias("pred"), "id")
+    assert same.agg(M.r2("actual", "pred")).first()[0] == 0.0
+    assert same.agg(M.r2("actual", "actual")).first()[0] == 1.0
+    trials = same.select(
+        F.lit("s").alias("study"), F.col("id").alias("trial_id"), F.col("id").alias("trial_no"), F.col("actual").alias("value"),
+        F.lit("COMPLETE").alias("state"), F.create_map(F.lit("depth"), F.col("id").cast("double")).alias("params"),
     )
-    result = X.run(frame, grid)
-    preds = result.predictions.toPandas()
-    assert len(preds) == 2 * 32 and preds.groupby("exchange").size().tolist() == [32, 32]
-    train = pd.DataFrame(rows, columns=["exchange", "timestamp", "features", "target", "baseline", "row_idx", "split"])
-    train = train[train.split == "train"]
-    for ex, g in preds.groupby("exchange"):
-        t = train[train.exchange == ex]["target"]
-        assert g["pred"].between(t.min(), t.max()).all()
-    scores = result.grid_scores.toPandas()
-    assert len(scores) == 2 * 4 and (scores["folds"] == 5).all()
-    imp = result.importances.toPandas()
-    assert imp.groupby("exchange")["importance"].sum().round(9).tolist() == [1.0, 1.0]
+    assert [r["importance"] for r in param_importance(trials).collect()] == [0.0]
+    frame = same.select(F.lit("x").alias("exchange"), F.lit("train").alias("split"), F.lit(0).alias("fold"), F.col("actual").alias("f"))
+    assert {r["scale"] for r in standardize_stats(frame, ["f"]).collect()} == {1.0}
