@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from barsmith.llm.scale import settled
 
 PART_CELLS = 16
-PARTS = 3
+SHIFTS = (20, 32, 44)  # a digest's place in each part comes from other bits
 ROUNDS = 10  # of peeling; a table of this size is empty or stuck before
-GROUP_DIGESTS = 10  # digests for which a table is meant when a larger sketch is made of several
+GROUP_DIGESTS = 16  # digests for which a table is meant when a larger sketch is made of several
 LARGEST_SKETCH = 1 << 14  # digests; beyond, digest sets are compared directly
 ROWS_PER_RANGE = 2000
 MOST_RANGES = 10_000
@@ -41,58 +41,66 @@ def _cell(n: Column, key: Column, check: Column) -> Column:
     return F.struct(n.cast("int").alias("n"), key.alias("key"), check.alias("check"))
 
 
-def _in_cell(digest: Column, cell: Column) -> Column:
-    """Whether a digest belongs to the cell of this index."""
-    part = F.floor(cell / PART_CELLS).cast("int")
-    shift = F.when(part == 0, F.shiftrightunsigned(digest, 20)).when(part == 1, F.shiftrightunsigned(digest, 32))
-    spot = shift.otherwise(F.shiftrightunsigned(digest, 44)).bitwiseAND(F.lit(PART_CELLS - 1))
-    return spot == cell % PART_CELLS
-
-
 def sketch(digests: Column) -> Column:
     """The table of cells of an array of digests."""
+    empty = _cell(F.lit(0), F.lit(0).cast("long"), F.lit(0))
+    last = F.lit(PART_CELLS - 1).cast("long")
+
+    def fill(kept: Column, shift: int) -> Callable[[Column], Column]:
+        def cell(spot: Column) -> Column:
+            mine = F.filter(kept, lambda d: F.shiftrightunsigned(d, shift).bitwiseAND(last) == spot)
+            return F.aggregate(mine, empty, lambda c, d: _cell(c["n"] + 1, c["key"].bitwiseXOR(d), c["check"].bitwiseXOR(F.hash(d))))
 
-    def fill(cell: Column) -> Column:
-        empty = _cell(F.lit(0), F.lit(0).cast("long"), F.lit(0))
-        mine = F.filter(digests, lambda d: _in_cell(d, cell))
-        return F.aggregate(mine, empty, lambda c, d: _cell(c["n"] + 1, c["key"].bitwiseXOR(d), c["check"].bitwiseXOR(F.hash(d))))
+        return cell
 
-    return F.transform(F.sequence(F.lit(0), F.lit(PARTS * PART_CELLS - 1)), fill)
+    spots = F.sequence(F.lit(0).cast("long"), last)
+    return let(digests, lambda kept: F.concat(*[F.transform(spots, fill(kept, shift)) for shift in SHIFTS]))
 
 
 def subtract(left: Column, right: Column) -> Column:
-    """The sketch of what differs between two sketches."""
-    return F.zip_with(
+    """What differs between two sketches: the cells that are not empty, with their index ``at``."""
+    cells = F.zip_with(
         left, right, lambda a, b: _cell(a["n"] - b["n"], a["key"].bitwiseXOR(b["key"]), a["check"].bitwiseXOR(b["check"]))
     )
+    return _used(F.transform(cells, lambda c, i: F.struct(i.alias("at"), c["n"].alias("n"), c["key"].alias("key"), c["check"].alias("check"))))
+
+
+def places(digest: Column) -> Column:
+    """Index of a digest's cell in each part."""
+    last = F.lit(PART_CELLS - 1).cast("long")
+    spots = [F.shiftrightunsigned(digest, s).bitwiseAND(last).cast("int") + i * PART_CELLS for i, s in enumerate(SHIFTS)]
+    return F.array(*spots).alias("at")
+
+
+def _used(cells: Column) -> Column:
+    return F.filter(cells, lambda c: (c["n"] != 0) | (c["key"] != 0))
 
 
 def peel(difference: Column) -> Column:
     """The digests in a subtracted sketch, each with ``n`` 1 (only left) or -1 (only right); null if stuck."""
 
     def take_out(state: Column, pure: Column) -> Column:
-        def clear(cell: Column, index: Column) -> Column:
-            mine = F.filter(pure, lambda p: _in_cell(p["key"], index))
-            return F.aggregate(
-                mine,
-                cell,
-                lambda c, p: _cell(c["n"] - p["n"], c["key"].bitwiseXOR(p["key"]), c["check"].bitwiseXOR(F.hash(p["key"]))),
+        def clear(cell: Column, digest: Column) -> Column:
+            key = digest["key"]
+            rest = F.struct(
+                cell["at"].alias("at"),
+                (cell["n"] - digest["n"]).alias("n"),
+                cell["key"].bitwiseXOR(key).alias("key"),
+                cell["check"].bitwiseXOR(F.hash(key)).alias("check"),
             )
+            return F.when(cell["at"] == digest["at"][F.floor(cell["at"] / PART_CELLS).cast("int")], rest).otherwise(cell)
 
-        cells = F.when(F.size(pure) == 0, state["cells"]).otherwise(F.transform(state["cells"], clear))
+        cells = _used(F.transform(state["cells"], lambda c: F.aggregate(pure, c, clear)))
         return F.struct(cells.alias("cells"), F.concat(state["found"], pure).alias("found"))
 
     def one_round(state: Column, _: Column) -> Column:
         single = F.filter(state["cells"], lambda c: (F.abs(c["n"]) == 1) & (F.hash(c["key"]) == c["check"]))
-        pure = F.array_distinct(F.transform(single, lambda c: F.struct(c["n"].alias("n"), c["key"].alias("key"))))
-        return let(pure, lambda p: take_out(state, p))
-
-    start = F.struct(difference.alias("cells"), F.array().cast("array<struct<n:int,key:bigint>>").alias("found"))
+        pure = F.array_distinct(F.transform(single, lambda c: F.struct(c["n"].alias("n"), c["key"].alias("key"), places(c["key"]))))
+        return F.when(F.size(state["cells"]) == 0, state).otherwise(let(pure, lambda p: take_out(state, p)))
 
-    def finish(state: Column) -> Column:
-        return F.when(F.forall(state["cells"], lambda c: (c["n"] == 0) & (c["key"] == 0)), state["found"])
-
-    return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, one_round, finish)
+    start = F.struct(difference.alias("cells"), F.array().cast("array<struct<n:int,key:bigint,at:array<int>>>").alias("found"))
+    rounds = F.sequence(F.lit(1), F.lit(ROUNDS))
+    return F.aggregate(rounds, start, one_round, lambda s: F.when(F.size(s["cells"]) == 0, s["found"]))
 
 
 def differing(left: Column, right: Column, left_sketch: Column, right_sketch: Column) -> Column:
@@ -110,8 +118,7 @@ def differing(left: Column, right: Column, left_sketch: Column, right_sketch: Co
 
             return F.size(F.flatten(F.transform(F.sequence(F.lit(0).cast("long"), groups - 1), one_group)))
 
-        found = let(F.struct(fresh[0].alias("a"), fresh[1].alias("b")), compare)
-        return F.when((total <= LARGEST_SKETCH) & (found >= 0), found)
+        return F.when(total <= LARGEST_SKETCH, let(F.struct(fresh[0].alias("a"), fresh[1].alias("b")), compare))
 
     exact = F.size(F.array_except(left, right)) + F.size(F.array_except(right, left))
     return F.coalesce(F.size(peel(subtract(left_sketch, right_sketch))), larger(0), larger(2), exact)
@@ -119,8 +126,8 @@ def differing(left: Column, right: Column, left_sketch: Column, right_sketch: Co
 
 def likeness(left: Column, right: Column, differing: Column) -> Column:
     """Shared share of two digest sets of which ``differing`` are in one only; 1 if both are empty."""
-    shared = (F.size(left) + F.size(right) - differing) / 2
-    return F.when(shared + differing == 0, F.lit(1.0)).otherwise(shared / (shared + differing))
+    total = F.size(left) + F.size(right)
+    return F.when(total == 0, F.lit(1.0)).otherwise(let(differing, lambda d: (total - d) / (total + d)))
 
 
 def as_text(table: Column) -> Column:
