@@ -21,8 +21,9 @@ from barsmith.llm.words import LOWER, SpanHasher, blocks, mix, shingles, split_w
 TREES = 24
 DEPTH = 8  # hash values in a tree's row
 LEAST_DEPTH = 4  # of them that neighbours have in common
-NEIGHBOURS = 8  # next texts of the order that each one is compared with
-SKETCH_MARGIN = 0.15  # pairs whose signatures agree this much less than needed are not confirmed
+REACH = 64  # next texts of an order whose sketches each one is compared with
+NEIGHBOURS = 8  # of them, the nearest alike ones are confirmed
+SKETCH_MARGIN = 0.11  # share of a sketch's bits by which alike texts may fall short, five deviations
 FILTER_BITS = 24
 
 
@@ -40,9 +41,9 @@ def distinct_shingles(column: pa.Array, hasher: SpanHasher, width: int) -> Itera
 
 
 def signatures(texts: DataFrame, width: int) -> DataFrame:
-    """``_id``, ``n_shingles``, ``digest`` of the shingle set, and ``trees``: all rows of the signature.
+    """``_id``, ``n_shingles``, ``digest`` of the shingle set, ``trees``: all rows of the signature, ``sketch``: one bit of each value.
 
-    ``digest`` is null and ``trees`` empty for texts without shingles.
+    ``digest`` is null for texts without shingles.
     """
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -64,67 +65,66 @@ def signatures(texts: DataFrame, width: int) -> DataFrame:
                     digest[full] = np.add.reduceat(mix(sets), starts)
                 size = 2 * TREES * DEPTH
                 trees = pa.FixedSizeBinaryArray.from_buffers(pa.binary(size), len(counts), [None, pa.py_buffer(values.byteswap().tobytes())])
+                packed = pa.py_buffer(np.packbits((values & 1).astype(bool), axis=1).tobytes())
+                bits = pa.FixedSizeBinaryArray.from_buffers(pa.binary(TREES * DEPTH // 8), len(counts), [None, packed])
                 columns = [
                     batch.column(0)[row : row + len(counts)],
                     pa.array(counts, pa.int64()),
                     pa.array(digest.view(np.int64), mask=counts == 0),
                     trees.cast(pa.binary()),
+                    bits.cast(pa.binary()),
                 ]
-                yield pa.RecordBatch.from_arrays(columns, names=["_id", "n_shingles", "digest", "trees"])
+                yield pa.RecordBatch.from_arrays(columns, names=["_id", "n_shingles", "digest", "trees", "sketch"])
                 row += len(counts)
 
     kind = texts.schema["_id"].dataType.simpleString()
-    return texts.select("_id", "_text").mapInArrow(sign, f"_id {kind}, n_shingles long, digest long, trees binary")
+    return texts.select("_id", "_text").mapInArrow(sign, f"_id {kind}, n_shingles long, digest long, trees binary, sketch binary")
 
 
-def neighbour_pairs(signed: DataFrame) -> DataFrame:
-    """Distinct pairs (a, b), a < b, of texts that are neighbours in some tree's order."""
+def neighbour_pairs(signed: DataFrame, least: float) -> DataFrame:
+    """Distinct pairs (a, b), a < b, of texts that are near in some tree's order and may be ``least`` alike.
+
+    Sizes and sketches travel with the orders, so unlike texts in between neither crowd out a
+    relative nor cost a pair.
+    """
     row = F.expr(f"substring(trees, {2 * DEPTH} * _tree + 1, {2 * DEPTH})")
-    rows = signed.select("_id", "trees", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("_tree"))
-    rows = rows.select("_tree", row.alias("_row"), "_id")
+    rows = signed.select("_id", "trees", "sketch", "n_shingles", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("_tree"))
+    rows = rows.select("_tree", row.alias("_row"), "_id", "n_shingles", "sketch")
     ordered = rows.repartitionByRange("_tree", "_row", "_id").sortWithinPartitions("_tree", "_row", "_id")
+    most_unlike = (1 - (1 + least) / 2 + SKETCH_MARGIN) * TREES * DEPTH
+
+    def whole(column: pa.Array) -> np.ndarray:
+        return np.frombuffer(b"".join(column.to_pylist()), np.uint64).reshape(len(column), -1)
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept_keys, kept_ids = np.zeros((0, LEAST_DEPTH // 4 + 1), np.uint64), np.zeros(0, np.int64)
+        kept = None  # the last rows of the batches before: keys, ids, sizes, sketches, relatives met
         for batch in batches:
             if not batch.num_rows:
                 continue
-            whole = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.uint64).reshape(batch.num_rows, -1)
             tree = batch.column(0).to_numpy().astype(np.uint64)
-            keys = np.concatenate((kept_keys, np.column_stack((tree, whole[:, : LEAST_DEPTH // 4]))))
-            ids = np.concatenate((kept_ids, batch.column(2).to_numpy()))
-            fresh = len(kept_ids)
-            low, high = [], []
-            for ahead in range(1, min(NEIGHBOURS, len(ids) - 1) + 1):
-                near = (keys[ahead:] == keys[:-ahead]).all(1)
-                near[: max(0, fresh - ahead)] = False  # met in the batch before
-                low.append(np.minimum(ids[:-ahead][near], ids[ahead:][near]))
-                high.append(np.maximum(ids[:-ahead][near], ids[ahead:][near]))
-            kept_keys, kept_ids = keys[-NEIGHBOURS:], ids[-NEIGHBOURS:]
-            if low:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(low)), pa.array(np.concatenate(high))], names=["a", "b"])
+            keys = np.column_stack((tree, whole(batch.column(1))[:, : LEAST_DEPTH // 4]))
+            rows = [keys, batch.column(2).to_numpy(), batch.column(3).to_numpy(), whole(batch.column(4)), np.zeros(len(keys), np.int64)]
+            fresh = len(kept[0]) if kept else 0
+            keys, ids, sizes, sketches, met = [np.concatenate(x) for x in zip(kept, rows, strict=True)] if kept else rows
+            pairs = [np.zeros((2, 0), np.int64)]
+            for ahead in range(1, min(REACH, len(ids) - 1) + 1):
+                close = (keys[ahead:] == keys[:-ahead]).all(1)
+                if not close.any():
+                    break  # rows are in order, so none further ahead can be close
+                close[: max(0, fresh - ahead)] = False  # met in the batch before
+                at = np.flatnonzero(close & (met[:-ahead] < NEIGHBOURS))
+                x, y = sizes[at], sizes[at + ahead]
+                at = at[np.minimum(x, y) >= least * np.maximum(x, y)]
+                at = at[np.bitwise_count(sketches[at] ^ sketches[at + ahead]).sum(1) <= most_unlike]
+                met[at] += 1
+                pairs.append(np.sort((ids[at], ids[at + ahead]), axis=0))
+            kept = [x[-REACH:] for x in (keys, ids, sizes, sketches, met)]
+            low, high = np.concatenate(pairs, axis=1)
+            yield pa.RecordBatch.from_arrays([pa.array(low), pa.array(high)], names=["a", "b"])
 
     return ordered.mapInArrow(meet, "a long, b long").distinct()
 
 
-def alike_sketches(pairs: DataFrame, signed: DataFrame, least: float) -> DataFrame:
-    """Pairs whose sizes and signatures allow a likeness of ``least``."""
-    left = signed.select(F.col("_id").alias("a"), F.col("trees").alias("_left"), F.col("n_shingles").alias("_n"))
-    right = signed.select(F.col("_id").alias("b"), F.col("trees").alias("_right"), F.col("n_shingles").alias("_m"))
-    both = pairs.join(left, "a").join(right, "b")
-    sized = both.where(F.least("_n", "_m") >= least * F.greatest("_n", "_m")).select("a", "b", "_left", "_right")
-
-    def agree(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            left, right = (
-                np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint16).reshape(batch.num_rows, -1) for c in (2, 3)
-            )
-            kept = pa.array((left == right).mean(1) >= least - SKETCH_MARGIN) if batch.num_rows else pa.array([], pa.bool_())
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], names=["a", "b"]).filter(kept)
-
-    return sized.mapInArrow(agree, "a long, b long")
-
-
 def confirmed_links(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """Pairs with 100 * shared shingles >= ``percent`` * all their shingles, by their full sets."""
     ends = pairs.select(F.explode(F.array("a", "b")).alias("_id")).distinct()
@@ -195,15 +195,15 @@ def near_duplicates(
     null component; repeated rows stay and share a component. The key must be an integer. Other
     columns are left out.
 
-    Equal sets are merged before the search, so copies cost no pairs. Every text meets a fixed number
-    of neighbours in each of the trees' orders; no text is left out of the search.
+    Equal sets are merged before the search, so copies cost no pairs. Every text looks for its nearest
+    relatives in each of the trees' orders; no text is left out of the search.
     """
     texts = docs.select(F.col(key).cast("long").alias("_id"), F.col(text).alias("_text"))
     signed = settled(signatures(texts, shingle_words))
     copies = settled(signed.where("digest is not null and _id is not null").groupBy("digest", "n_shingles").agg(F.min("_id").alias("_first")))
     first = signed.join(copies.select(F.col("_first").alias("_id")), "_id", "left_semi").dropDuplicates(["_id"])
     first = settled(first.where("digest is not null"))
-    pairs = settled(alike_sketches(neighbour_pairs(first), first, percent / 100))
+    pairs = settled(neighbour_pairs(first, percent / 100))
     roots = components(confirmed_links(pairs, texts, shingle_words, percent))
     classes = settled(
         copies.join(roots.withColumnRenamed("_id", "_first"), "_first", "left").select(
