@@ -85,11 +85,11 @@ def neighbour_pairs(signed: DataFrame, least: float) -> DataFrame:
     """Distinct pairs (a, b), a < b, of texts that are near in some tree's order and may be ``least`` alike.
 
     Sizes and sketches travel with the orders, so unlike texts in between neither crowd out a
-    relative nor cost a pair.
+    relative nor cost a pair. Texts with the same ``_group`` are known to belong together and are passed over.
     """
     row = F.expr(f"substring(trees, {2 * DEPTH} * _tree + 1, {2 * DEPTH})")
-    rows = signed.select("_id", "trees", "sketch", "n_shingles", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("_tree"))
-    rows = rows.select("_tree", row.alias("_row"), "_id", "n_shingles", "sketch")
+    rows = signed.select("_id", "_group", "trees", "sketch", "n_shingles", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("_tree"))
+    rows = rows.select("_tree", row.alias("_row"), "_id", "_group", "n_shingles", "sketch")
     ordered = rows.repartitionByRange("_tree", "_row", "_id").sortWithinPartitions("_tree", "_row", "_id")
     most_unlike = (1 - (1 + least) / 2 + SKETCH_MARGIN) * TREES * DEPTH
 
@@ -97,37 +97,37 @@ def neighbour_pairs(signed: DataFrame, least: float) -> DataFrame:
         return np.frombuffer(b"".join(column.to_pylist()), np.uint64).reshape(len(column), -1)
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept = None  # the last rows of the batches before: keys, ids, sizes, sketches, relatives met
+        kept = None  # the last rows of the batches before: keys, ids, groups, sizes, sketches, relatives met
         for batch in batches:
             if not batch.num_rows:
                 continue
             tree = batch.column(0).to_numpy().astype(np.uint64)
             keys = np.column_stack((tree, whole(batch.column(1))[:, : LEAST_DEPTH // 4]))
-            rows = [keys, batch.column(2).to_numpy(), batch.column(3).to_numpy(), whole(batch.column(4)), np.zeros(len(keys), np.int64)]
+            numbers = [batch.column(c).to_numpy() for c in (2, 3, 4)]
+            rows = [keys, *numbers, whole(batch.column(5)), np.zeros(len(keys), np.int64)]
             fresh = len(kept[0]) if kept else 0
-            keys, ids, sizes, sketches, met = [np.concatenate(x) for x in zip(kept, rows, strict=True)] if kept else rows
+            keys, ids, groups, sizes, sketches, met = [np.concatenate(x) for x in zip(kept, rows, strict=True)] if kept else rows
             pairs = [np.zeros((2, 0), np.int64)]
             for ahead in range(1, min(REACH, len(ids) - 1) + 1):
                 close = (keys[ahead:] == keys[:-ahead]).all(1)
                 if not close.any():
                     break  # rows are in order, so none further ahead can be close
                 close[: max(0, fresh - ahead)] = False  # met in the batch before
-                at = np.flatnonzero(close & (met[:-ahead] < NEIGHBOURS))
+                at = np.flatnonzero(close & (met[:-ahead] < NEIGHBOURS) & (groups[ahead:] != groups[:-ahead]))
                 x, y = sizes[at], sizes[at + ahead]
                 at = at[np.minimum(x, y) >= least * np.maximum(x, y)]
                 at = at[np.bitwise_count(sketches[at] ^ sketches[at + ahead]).sum(1) <= most_unlike]
                 met[at] += 1
                 pairs.append(np.sort((ids[at], ids[at + ahead]), axis=0))
-            kept = [x[-REACH:] for x in (keys, ids, sizes, sketches, met)]
+            kept = [x[-REACH:] for x in (keys, ids, groups, sizes, sketches, met)]
             low, high = np.concatenate(pairs, axis=1)
             yield pa.RecordBatch.from_arrays([pa.array(low), pa.array(high)], names=["a", "b"])
 
     return ordered.mapInArrow(meet, "a long, b long").distinct()
 
 
-def confirmed_links(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """Pairs with 100 * shared shingles >= ``percent`` * all their shingles, by their full sets."""
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("_id")).distinct()
+def shingle_sets(ends: DataFrame, texts: DataFrame, width: int) -> DataFrame:
+    """``_id`` and ``_set``, the packed full shingle set, of the texts named in ``ends``."""
     wanted = KeyFilter(ends.select(F.xxhash64("_id").alias("hash")), "hash", FILTER_BITS)
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,7 +142,11 @@ def confirmed_links(pairs: DataFrame, texts: DataFrame, width: int, percent: int
                 row += len(packed)
 
     sets = texts.select("_id", "_text", F.xxhash64("_id").alias("_hash")).mapInArrow(pick, "_id long, _set binary")
-    sets = settled(sets.join(ends, "_id", "left_semi"))
+    return sets.join(ends, "_id", "left_semi")
+
+
+def confirmed_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs with 100 * shared shingles >= ``percent`` * all their shingles, by their full sets."""
     left, right = sets.toDF("a", "_left"), sets.toDF("b", "_right")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -183,6 +187,27 @@ def components(links: DataFrame) -> DataFrame:
         edges = settled(pulled.union(least.select("u", F.col("m").alias("v"))).distinct())
 
 
+def linked_groups(first: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """``_id`` and ``root`` of every text of ``first`` that is linked with a smaller one.
+
+    In a crowded region a text's nearest relatives may hide one that links two groups. The search
+    is therefore repeated among texts of different groups until it confirms no further link.
+    """
+    pairs = settled(neighbour_pairs(first.withColumn("_group", F.col("_id")), percent / 100))
+    ends = settled(pairs.select(F.explode(F.array("a", "b")).alias("_id")).distinct())
+    sets = settled(shingle_sets(ends, texts, width))
+    near = settled(first.join(ends, "_id", "left_semi"))
+    links = settled(confirmed_links(pairs, sets, percent))
+    while True:
+        roots = components(links)
+        grouped = near.join(roots, "_id", "left").withColumn("_group", F.coalesce("root", "_id"))
+        others = settled(neighbour_pairs(grouped, percent / 100).join(pairs, ["a", "b"], "left_anti"))
+        fresh = settled(confirmed_links(others, sets, percent))
+        if fresh.isEmpty():
+            return roots
+        pairs, links = pairs.union(others), links.union(fresh)
+
+
 def near_duplicates(
     docs: DataFrame, shingle_words: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
@@ -203,8 +228,7 @@ def near_duplicates(
     copies = settled(signed.where("digest is not null and _id is not null").groupBy("digest", "n_shingles").agg(F.min("_id").alias("_first")))
     first = signed.join(copies.select(F.col("_first").alias("_id")), "_id", "left_semi").dropDuplicates(["_id"])
     first = settled(first.where("digest is not null"))
-    pairs = settled(neighbour_pairs(first, percent / 100))
-    roots = components(confirmed_links(pairs, texts, shingle_words, percent))
+    roots = linked_groups(first, texts, shingle_words, percent)
     classes = settled(
         copies.join(roots.withColumnRenamed("_id", "_first"), "_first", "left").select(
             "digest", F.col("n_shingles").alias("_n"), F.coalesce("root", "_first").alias("_root")
