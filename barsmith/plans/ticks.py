@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -10,7 +13,8 @@ from barsmith.functions.time import bar_start, session_day
 from barsmith.operators.bursts import trade_bursts as find_bursts
 from barsmith.plans import table
 from barsmith.plans.sql import TRADES_CTE
-from barsmith.sources.ticks import TICK_COLUMNS, enforce_tick_schema, unique_trades
+from barsmith.session import scratch_path
+from barsmith.sources.ticks import TICK_COLUMNS, TICK_SCHEMA, enforce_tick_schema, quarantined_ticks, unique_trades
 
 
 def _seconds_between(later: str, earlier: str) -> F.Column:
@@ -18,9 +22,18 @@ def _seconds_between(later: str, earlier: str) -> F.Column:
     return micros / F.lit(1_000_000.0)
 
 
-def ingest_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean ticks: one row per trade, earliest-received copy, non-positive prices nulled."""
-    return unique_trades(table(spark, data_dir, "ticks")).select(*TICK_COLUMNS)
+def ingest_ticks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the clean ticks and the unusable rows in a new folder; return the stored clean ticks.
+
+    ``<out_dir>/ticks`` has one row per trade: its earliest-received copy, non-positive prices nulled.
+    ``<out_dir>/quarantine`` has the raw rows without a time or an exchange, with the reason. Neither
+    may exist before.
+    """
+    out_dir = out_dir or scratch_path(spark, f"ticks-{uuid.uuid4().hex}")
+    raw = enforce_tick_schema(table(spark, data_dir, "ticks"))
+    quarantined_ticks(raw).write.parquet(os.path.join(out_dir, "quarantine"))
+    unique_trades(raw).select(*TICK_COLUMNS).write.parquet(os.path.join(out_dir, "ticks"))
+    return spark.read.schema(TICK_SCHEMA).parquet(os.path.join(out_dir, "ticks"))
 
 
 INGEST_TICKS_SQL = "WITH" + TRADES_CTE + """

@@ -1,18 +1,16 @@
 """Incremental bars from a tick stream through a trade ledger.
 
-Each micro-batch is merged into a ledger of unique trades, partitioned by
-trade day and holding each trade's earliest ``received_at``; the bars of the
-(exchange, bar) keys touched by the batch are then recomputed from the ledger
-and upserted into the bar table. Only the day partitions a batch touches are
-read and rewritten, so the work per batch follows the batch, not the
-history. Every step rewrites whole partitions from the ledger, so replaying a
-batch after a failure writes the same rows again, and the stream's own
-checkpoint lets a restarted query resume after the last committed batch.
+Each micro-batch adds its trades to a ledger partitioned by trade day, then recomputes the bars of the
+days it touched from the ledger. Nothing stored is ever replaced or removed: every attempt at a batch
+writes files of its own, and a last small write to ``versions`` says which attempt holds each day's
+current bars. A batch that stops half-way therefore changes no result, its replay adds copies of
+trades that the ledger counts once, and readers never see a day half written.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,87 +18,69 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from barsmith.functions.time import bar_start
-from barsmith.sources.ticks import TICK_SCHEMA, enforce_tick_schema
+from barsmith.sources.ticks import TICK_SCHEMA, unique_trades
 
-LEDGER_SCHEMA = T.StructType(
-    [f for f in TICK_SCHEMA.fields] + [T.StructField("day", T.DateType())]
-)
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
-def _overwrite_partitions(df: DataFrame, path: str, partition: str) -> None:
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path)
+VERSION = [T.StructField("version", T.StringType()), T.StructField("day", T.DateType())]
+LEDGER_SCHEMA = T.StructType([*TICK_SCHEMA.fields, *VERSION])
+FILES_PER_BATCH = 64
 
 
 def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    if _exists(spark, path):
+    """The table at ``path``; an empty one before the first write."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path):
         return spark.read.schema(schema).parquet(path)
     return spark.createDataFrame([], schema)
 
 
-def merge_into_ledger(batch: DataFrame, ledger_dir: str, stage_dir: str) -> DataFrame:
-    """Merge a batch of raw ticks into the ledger; return the merged rows of the touched days.
+def _add(df: DataFrame, out_dir: str, name: str, version: str) -> None:
+    """Write rows with a ``day`` as files of ``version``; a busy day is split over several tasks."""
+    df.hint("rebalance", "day").write.partitionBy("day").parquet(os.path.join(out_dir, name, f"version={version}"))
 
-    Rows with a null ``ts`` or ``exchange`` are ignored; of all copies of a
-    trade seen so far, the earliest-received one is kept. Prices at or below
-    0 are stored as null.
-    """
-    spark = batch.sparkSession
-    clean = (
-        enforce_tick_schema(batch)
-        .where(F.col("ts").isNotNull() & F.col("exchange").isNotNull())
-        .withColumn("trade_price", F.when(F.col("trade_price") > 0, F.col("trade_price")))
-        .withColumn("day", F.to_date("ts"))
-    )
-    days = clean.select("day").distinct()
-    old = _read(spark, ledger_dir, LEDGER_SCHEMA).join(days, "day", "left_semi")
-    body = [f.name for f in LEDGER_SCHEMA.fields if f.name != "trade_id"]
-    merged = (
-        old.unionByName(clean.select(*[f.name for f in LEDGER_SCHEMA.fields]))
-        .groupBy("trade_id")
-        .agg(F.min_by(F.struct(*body), F.struct("received_at", "side", "qty", "trade_price")).alias("t"))
-        .select("trade_id", *[F.col(f"t.{c}").alias(c) for c in body])
-        .select(*[f.name for f in LEDGER_SCHEMA.fields])
-    )
-    # A job may not overwrite files it reads, so the merged days are staged first.
-    merged.write.mode("overwrite").partitionBy("day").parquet(stage_dir)
-    staged = spark.read.schema(LEDGER_SCHEMA).parquet(stage_dir)
-    _overwrite_partitions(staged, ledger_dir, "day")
-    return spark.read.schema(LEDGER_SCHEMA).parquet(ledger_dir).join(days, "day", "left_semi")
+
+def ledger_trades(spark: SparkSession, out_dir: str, days: list) -> DataFrame:
+    """One row per trade of the given days, by its earliest-received copy; other days are not read."""
+    stored = _read(spark, os.path.join(out_dir, "ledger"), LEDGER_SCHEMA).where(F.col("day").isin(days))
+    return unique_trades(stored).withColumn("day", F.to_date("ts"))
 
 
-def ledger_batch_writer(
-    out_dir: str, bars_of: Callable[[DataFrame], DataFrame], side_tables: Callable[[DataFrame], dict[str, DataFrame]] | None = None
-) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function maintaining ``<out>/ledger``, ``<out>/bars`` and optional side tables.
+def ledger_batch_writer(out_dir: str, tables: dict[str, Callable[[DataFrame], DataFrame]]) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that maintains ``tables`` of ``out_dir`` (read them with :func:`current`).
 
-    ``bars_of`` turns ledger rows of whole days into bar rows that carry a
-    ``day`` column; their day partitions replace the stored ones.
+    Each table's function turns the unique trades of whole days into rows that carry their ``day``.
+    ``out_dir`` belongs to one stream and its checkpoint.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        stage = os.path.join(out_dir, "_stage", f"batch={batch_id}")
-        touched = merge_into_ledger(batch, os.path.join(out_dir, "ledger"), stage)
-        _overwrite_partitions(bars_of(touched), os.path.join(out_dir, "bars"), "day")
-        for name, df in (side_tables(touched) if side_tables else {}).items():
-            _overwrite_partitions(df, os.path.join(out_dir, name), "day")
+        spark = batch.sparkSession
+        version = f"{batch_id:012d}-{uuid.uuid4().hex}"
+        _add(unique_trades(batch).withColumn("day", F.to_date("ts")), out_dir, "ledger", version)
+        added = _read(spark, os.path.join(out_dir, "ledger"), LEDGER_SCHEMA).where(F.col("version") == version)
+        days = [r["day"] for r in added.select("day").distinct().collect()]  # calendar days of one batch
+        trades = ledger_trades(spark, out_dir, days)
+        for name, rows_of in tables.items():
+            _add(rows_of(trades), out_dir, name, version)
+        done = spark.createDataFrame([(version, day) for day in days], T.StructType(VERSION))
+        done.coalesce(1).write.mode("append").parquet(os.path.join(out_dir, "versions"))
 
     return write
 
 
+def current(spark: SparkSession, out_dir: str, name: str, rows_of: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows of a maintained table: for each day, those of the last finished batch that touched it."""
+    columns = rows_of(spark.createDataFrame([], LEDGER_SCHEMA).drop("version")).schema.fields
+    schema = T.StructType([*[f for f in columns if f.name != "day"], *VERSION])
+    done = _read(spark, os.path.join(out_dir, "versions"), T.StructType(VERSION)).groupBy("day").agg(F.max("version").alias("version"))
+    return _read(spark, os.path.join(out_dir, name), schema).join(done, ["day", "version"], "left_semi").drop("version")
+
+
 def run_available(
     spark: SparkSession,
     source: str,
     out_dir: str,
     checkpoint_dir: str,
     writer: Callable[[DataFrame, int], None],
-    files_per_batch: int = 1,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> None:
     """Process every tick file now in ``source`` (a folder or glob of Parquet files) and stop.
 
@@ -152,8 +132,5 @@ def lateness_bars(lateness_minutes: int = 15) -> Callable[[DataFrame], DataFrame
     return bars
 
 
-def late_trades(lateness_minutes: int = 15) -> Callable[[DataFrame], dict[str, DataFrame]]:
-    def side(ledger: DataFrame) -> dict[str, DataFrame]:
-        return {"late_trades": ledger.where(~on_time(lateness_minutes))}
-
-    return side
+def late_trades(lateness_minutes: int = 15) -> Callable[[DataFrame], DataFrame]:
+    return lambda ledger: ledger.where(~on_time(lateness_minutes))

@@ -11,12 +11,14 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from barsmith.plans import book, store, streaming
+from barsmith.plans import book, store, streaming, ticks
 from barsmith.plans.sql import TRADES_CTE
 from barsmith.sources.store import read_bars
 from barsmith.sources.tables import export_csv
 from barsmith.sources.ticks import TICK_SCHEMA
+from barsmith.streaming import ledger
 from tests.compare import assert_same, duck
+from tests.test_plans import plan_text
 
 
 @pytest.fixture()
@@ -121,5 +123,57 @@ def test_stream_resumes_with_identical_result(spark, odd_dir, scratch):
     once = streaming.stream_bar_activity(spark, odd_dir)
     assert_same(resumed, once.toPandas(), ["exchange", "timestamp"])
     late = streaming.stream_bars_with_lateness(spark, odd_dir, out_dir=os.path.join(scratch, "late"), source=landing)
-    side = spark.read.parquet(os.path.join(scratch, "late", "late_trades"))
+    side = streaming.diverted_trades(spark, os.path.join(scratch, "late"))
     assert late.agg(F.sum("late_trades")).first()[0] == side.count()
+
+
+def _trade(trade_id: int, day: int, minutes_late: int):
+    ts = dt.datetime(2025, 3, day, 12, 0)
+    return (trade_id, ts, "Altamar", "B", 1.5, 2.0, ts + dt.timedelta(minutes=minutes_late))
+
+
+def test_a_batch_that_stops_half_way_loses_and_doubles_nothing(spark, scratch):
+    first = spark.createDataFrame([_trade(1, 3, 0), _trade(2, 4, 0)], TICK_SCHEMA)
+    second = spark.createDataFrame([_trade(1, 3, 9), _trade(3, 3, 1)], TICK_SCHEMA)
+
+    def volumes():
+        return {r["day"].day: r["volume"] for r in ledger.current(spark, scratch, "bars", ledger.activity_bars).collect()}
+
+    def stop(trades):
+        raise RuntimeError("stopped for the test")
+
+    assert volumes() == {}
+    write = ledger.ledger_batch_writer(scratch, {"bars": ledger.activity_bars})
+    write(first, 0)
+    with pytest.raises(RuntimeError):
+        ledger.ledger_batch_writer(scratch, {"bars": ledger.activity_bars, "other": stop})(second, 1)
+    assert volumes() == {3: 1.5, 4: 1.5}
+    write(second, 1)
+    assert volumes() == {3: 3.0, 4: 1.5}
+    write(second, 1)
+    assert volumes() == {3: 3.0, 4: 1.5}
+
+
+def test_a_late_trade_that_proves_on_time_leaves_the_side_table(spark, scratch):
+    tables = {"bars": ledger.lateness_bars(15), "late_trades": ledger.late_trades(15)}
+    write = ledger.ledger_batch_writer(scratch, tables)
+    write(spark.createDataFrame([_trade(1, 3, 500), _trade(2, 4, 500)], TICK_SCHEMA), 0)
+    assert {r["trade_id"] for r in streaming.diverted_trades(spark, scratch).collect()} == {1, 2}
+    write(spark.createDataFrame([_trade(1, 3, 5)], TICK_SCHEMA), 1)
+    assert {r["trade_id"] for r in streaming.diverted_trades(spark, scratch).collect()} == {2}
+
+
+def test_a_batch_reads_only_the_days_it_touches(spark, scratch):
+    write = ledger.ledger_batch_writer(scratch, {"bars": ledger.activity_bars})
+    write(spark.createDataFrame([_trade(i, i, 0) for i in range(1, 9)], TICK_SCHEMA), 0)
+    text = plan_text(ledger.ledger_trades(spark, scratch, [dt.date(2025, 3, 3)]))
+    assert any("day" in line and "2025-03-03" in line for line in text.splitlines() if line.startswith("PartitionFilters"))
+
+
+def test_ingested_ticks_and_quarantine_are_stored(spark, odd_dir, scratch):
+    raw = spark.read.parquet(os.path.join(odd_dir, "ticks.parquet"))
+    ticks.ingest_ticks(spark, odd_dir, os.path.join(scratch, "in"))
+    clean, bad = (spark.read.parquet(os.path.join(scratch, "in", n)) for n in ("ticks", "quarantine"))
+    usable = raw.where("ts is not null and exchange is not null")
+    assert clean.count() == usable.select("trade_id").distinct().count()
+    assert bad.count() == raw.count() - usable.count() > 0 and bad.where("reason is null").isEmpty()
