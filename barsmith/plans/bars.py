@@ -33,8 +33,13 @@ def dense_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dense_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense bars with volume and trade count only."""
+    return volume_bars(trades(spark, data_dir))
+
+
+def volume_bars(unique: DataFrame) -> DataFrame:
+    """Dense bars of unique trades, with volume and trade count."""
     sparse = B.sparse_bars(
-        trades(spark, data_dir),
+        unique,
         [F.coalesce(F.sum("qty"), F.lit(0.0)).alias("volume"), F.count(F.lit(1)).alias("num_trades")],
     )
     return B.zero_fill(B.densify(sparse), ["volume", "num_trades"])
