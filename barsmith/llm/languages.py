@@ -24,6 +24,8 @@ SAMPLE_PER_LANGUAGE = 1500
 UNKNOWN = "und"
 LETTERS = 256  # symbols; 0 is anything but a letter
 BLOCK_CHARS = 1 << 19
+LEVELS = 25  # of distinct letter runs, by powers of two
+LEAST_PER_LEVEL = 20  # labelled texts that a level needs for a least score of its own
 
 
 class Profiles(NamedTuple):
@@ -48,26 +50,26 @@ class TextVectors:
                 self.symbols[point] = point - 96 if point < 123 else 27 + point - 0xDF if 0xDF <= point < 0x100 else 64 + point % 192
         self.seen = np.zeros(LETTERS**3, np.int32)
 
-    def __call__(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """A vector for each text, and its number of letters."""
+    def __call__(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """A vector for each text, its number of letters and its number of distinct letter runs."""
         lowered = [t.lower() for t in texts]
         points = np.frombuffer("".join(f"{t}  " for t in lowered).encode("utf-32-le", "replace"), np.uint32)
         symbols = self.symbols[np.minimum(points, (1 << 16) - 1)]
         text = np.repeat(np.arange(len(texts)), [len(t) + 2 for t in lowered])
         letters = np.bincount(text[symbols > 0], minlength=len(texts))
         if len(symbols) < 3:
-            return np.zeros((len(texts), self.places[0].shape[1]), np.float32), letters
+            return np.zeros((len(texts), self.places[0].shape[1]), np.float32), letters, np.zeros(len(texts), np.int64)
         runs = (symbols[:-2] * LETTERS + symbols[1:-1]) * LETTERS + symbols[2:]
         kept = symbols[1:-1] > 0
         runs, text = runs[kept], text[1:-1][kept]
         self.seen[runs] = 1
         known = np.unique(runs) if len(runs) < 4096 else np.flatnonzero(self.seen)
         self.seen[known] = np.arange(len(known))
-        counts = np.bincount(text * len(known) + self.seen[runs], minlength=len(texts) * len(known))
+        counts = np.bincount(text * len(known) + self.seen[runs], minlength=len(texts) * len(known)).reshape(len(texts), -1)
         self.seen[known] = 0
         first, second, third = known // LETTERS**2, known // LETTERS % LETTERS, known % LETTERS
         vectors = self.places[0][first] * self.places[1][second] * self.places[2][third]
-        return counts.reshape(len(texts), -1).astype(np.float32) @ vectors.astype(np.float32), letters
+        return counts.astype(np.float32) @ vectors.astype(np.float32), letters, np.count_nonzero(counts, axis=1)
 
 
 def text_blocks(texts: list[str], limit: int = BLOCK_CHARS) -> Iterator[slice]:
@@ -116,16 +118,50 @@ def learn_profiles(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE, lan
     return Profiles(names, unit(prototypes - common).astype(np.float32), common.astype(np.float32))
 
 
-def classify(profiles: Profiles, encode: TextVectors, texts: list[str]) -> tuple[list[str], np.ndarray]:
-    """Language and cosine (0 to 1) of each text."""
-    vectors, letters = encode(texts)
+def classify(profiles: Profiles, encode: TextVectors, texts: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """Language, cosine (0 to 1) and level of each text; a level doubles the number of distinct letter runs."""
+    vectors, letters, runs = encode(texts)
+    levels = np.frexp(runs)[1]
     if not profiles.names:
-        return [UNKNOWN] * len(texts), np.zeros(len(texts))
+        return [UNKNOWN] * len(texts), np.zeros(len(texts)), levels
     cosines = unit(unit(vectors) - profiles.common) @ profiles.prototypes.T
     best = cosines.argmax(1)
     known = letters > 0
     names = [profiles.names[b] if k else UNKNOWN for b, k in zip(best, known, strict=True)]
-    return names, np.where(known, np.clip(cosines[np.arange(len(best)), best], 0, 1), 0.0)
+    return names, np.where(known, np.clip(cosines[np.arange(len(best)), best], 0, 1), 0.0), levels
+
+
+def learn_least_scores(
+    docs: DataFrame, profiles: Profiles, per_language: int = SAMPLE_PER_LANGUAGE, lang: str = "lang", text: str = "text", key: str = "doc_id"
+) -> np.ndarray:
+    """The least score that a text in a learned language has, for each level of :func:`classify`.
+
+    A score grows with the number of different letter runs, while a foreign text's stays near 0. So
+    each level has its own bound: a third of what 99 of 100 labelled texts reach. Their openings count as
+    texts too, for the low levels. A level with few texts takes the bound of the one below.
+    """
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode, counts = TextVectors(), np.zeros((LEVELS, 101), np.int64)
+        for batch in batches:
+            whole = [t for t in batch.column(0).to_pylist() if t]
+            texts = whole + [t[:n] for n in (20, 80, 320) for t in whole if len(t) > n]
+            for part in text_blocks(texts):
+                names, scores, levels = classify(profiles, encode, texts[part])
+                known = np.array(names) != UNKNOWN
+                np.add.at(counts, (levels[known], (scores[known] * 100).astype(int)), 1)
+        level, percent = counts.nonzero()
+        yield pa.RecordBatch.from_arrays([pa.array(x.astype(np.int64)) for x in (level, percent, counts[level, percent])], names=["level", "percent", "n"])
+
+    sample = labelled_sample(docs, lang, per_language, key).select(text)
+    counts = np.zeros((LEVELS, 101), np.int64)
+    for level, percent, n in sample.mapInArrow(score, "level long, percent long, n long").groupBy("level", "percent").agg(F.sum("n")).collect():
+        counts[level, percent] = n
+    least = np.zeros(LEVELS)
+    for level in range(1, LEVELS):
+        reached, texts = counts[level].cumsum(), counts[level].sum()
+        least[level] = np.argmax(reached > texts / 100) / 300 if texts >= LEAST_PER_LEVEL else least[level - 1]
+    return least
 
 
 def predict_languages(docs: DataFrame, profiles: Profiles, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -140,7 +176,7 @@ def predict_languages(docs: DataFrame, profiles: Profiles, key: str = "doc_id",
         for batch in batches:
             texts = batch.column(1).fill_null("").to_pylist()
             for part in text_blocks(texts):
-                names, scores = classify(profiles, encode, texts[part])
+                names, scores, _ = classify(profiles, encode, texts[part])
                 columns = [batch.column(0)[part], pa.array(names, pa.string()), pa.array(scores, pa.float64())]
                 yield pa.RecordBatch.from_arrays(columns, names=[key, "lang_pred", "score"])
 
@@ -148,10 +184,11 @@ def predict_languages(docs: DataFrame, profiles: Profiles, key: str = "doc_id",
     return docs.select(key, text).mapInArrow(predict, f"`{key}` {kind}, lang_pred string, score double")
 
 
-def keep_known_languages(docs: DataFrame, profiles: Profiles, least_score: float = 0.0, text: str = "text") -> DataFrame:
+def keep_known_languages(docs: DataFrame, profiles: Profiles, least_scores: np.ndarray, text: str = "text") -> DataFrame:
     """The rows of ``docs``, all columns as they are, whose text has a known language.
 
-    Texts that are null, have no letters, or score below ``least_score`` go.
+    Texts that are null, have no letters, or score below their level's bound in ``least_scores``
+    (see :func:`learn_least_scores`) go: those in a language that was not learned, and letter junk.
     """
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,8 +197,8 @@ def keep_known_languages(docs: DataFrame, profiles: Profiles, least_score: float
             texts = batch.column(batch.schema.get_field_index(text)).fill_null("").to_pylist()
             kept = np.zeros(len(texts), bool)
             for part in text_blocks(texts):
-                names, scores = classify(profiles, encode, texts[part])
-                kept[part] = [n != UNKNOWN for n in names] & (scores >= least_score)
+                names, scores, levels = classify(profiles, encode, texts[part])
+                kept[part] = [n != UNKNOWN for n in names] & (scores >= least_scores[levels])
             yield batch.filter(pa.array(kept))
 
     return docs.mapInArrow(keep, docs.schema)

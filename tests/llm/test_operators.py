@@ -147,10 +147,22 @@ def test_languages_on_held_out_texts(spark, docs, empty):
     assert all(r["lang_pred"] == truth[r["doc_id"]] and 0 <= r["score"] <= 1 for r in out.collect())
     odd = spark.createDataFrame([(1, None), (2, ""), (3, "12 !?")], "doc_id long, text string")
     assert {(r["lang_pred"], r["score"]) for r in languages.predict_languages(odd, profiles).collect()} == {("und", 0.0)}
-    assert languages.keep_known_languages(docs, profiles).columns == docs.columns
+    assert languages.keep_known_languages(docs, profiles, languages.learn_least_scores(frame, profiles)).columns == docs.columns
     assert languages.predict_languages(docs, languages.learn_profiles(empty)).count() == docs.count()
 
 
+def test_texts_in_an_unlearned_language_go(spark):
+    rng = random.Random(14)
+    kinds = {"aa": "the ing that er on".split(), "bb": "sch ung ein ü ver".split(), None: "ńsk wcz ało prz jmy".split()}
+    rows = [(i, " ".join("".join(rng.choices(kinds[k], k=3)) for _ in range(40)), k) for i in range(100) for k in kinds]
+    rows += [(200 + i, "".join(rng.choices("bcdfghjklmnpqrstvwxz ", k=400)), None) for i in range(50)]  # made-up letter junk
+    short = [(300 + i, " ".join("".join(rng.choices(kinds[k], k=3)) for _ in range(3)), k) for i in range(50) for k in ("aa", "bb")]
+    frame = spark.createDataFrame(rows + short, "doc_id long, text string, lang string")
+    profiles = languages.learn_profiles(frame)
+    kept = languages.keep_known_languages(frame, profiles, languages.learn_least_scores(frame, profiles))
+    assert {(r["doc_id"], r["lang"]) for r in kept.collect()} == {(i, k) for i, _, k in rows + short if k}
+
+
 def test_toxicity_finds_insults_with_inserted_marks(spark, docs, empty):
     rng = random.Random(6)
     insults = ["grobnix", "zwackel", "fiesling"]  # made up for this test
