@@ -3,7 +3,8 @@
 A text's signature holds, for each of several trees, a short row of MinHash values. Sorting all texts
 by a tree's rows puts those with the longest common prefix side by side, however crowded the region
 is, so every text meets its nearest neighbours at the depth that fits its region. Neighbours are
-confirmed on their full shingle sets, and confirmed links are joined into components.
+confirmed on their full shingle sets, and confirmed links are joined into components. Texts of different
+components that share a region, however crowded, are then all compared with each other.
 """
 
 from __future__ import annotations
@@ -25,6 +26,9 @@ REACH = 64  # next texts of an order whose sketches each one is compared with
 NEIGHBOURS = 8  # of them, the nearest alike ones are confirmed
 SKETCH_MARGIN = 0.11  # share of a sketch's bits by which alike texts may fall short, five deviations
 FILTER_BITS = 24
+BLOCK_WEIGHT = 1 << 19  # shingles of a region's texts that one comparison holds on each side
+TEXT_WEIGHT = 256  # what a text counts besides its shingles
+COLUMNS = 2048  # shingles multiplied at once
 
 
 def distinct_shingles(column: pa.Array, hasher: SpanHasher, width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -84,12 +88,12 @@ def signatures(texts: DataFrame, width: int) -> DataFrame:
 def neighbour_pairs(signed: DataFrame, least: float) -> DataFrame:
     """Distinct pairs (a, b), a < b, of texts that are near in some tree's order and may be ``least`` alike.
 
-    Sizes and sketches travel with the orders, so unlike texts in between neither crowd out a
-    relative nor cost a pair. Texts with the same ``_group`` are known to belong together and are passed over.
+    Sizes and sketches travel with the orders, so most unlike texts in between neither crowd out a
+    relative nor cost a pair.
     """
     row = F.expr(f"substring(trees, {2 * DEPTH} * _tree + 1, {2 * DEPTH})")
-    rows = signed.select("_id", "_group", "trees", "sketch", "n_shingles", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("_tree"))
-    rows = rows.select("_tree", row.alias("_row"), "_id", "_group", "n_shingles", "sketch")
+    rows = signed.select("_id", "trees", "sketch", "n_shingles", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("_tree"))
+    rows = rows.select("_tree", row.alias("_row"), "_id", "n_shingles", "sketch")
     ordered = rows.repartitionByRange("_tree", "_row", "_id").sortWithinPartitions("_tree", "_row", "_id")
     most_unlike = (1 - (1 + least) / 2 + SKETCH_MARGIN) * TREES * DEPTH
 
@@ -97,29 +101,29 @@ def neighbour_pairs(signed: DataFrame, least: float) -> DataFrame:
         return np.frombuffer(b"".join(column.to_pylist()), np.uint64).reshape(len(column), -1)
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept = None  # the last rows of the batches before: keys, ids, groups, sizes, sketches, relatives met
+        kept = None  # the last rows of the batches before: keys, ids, sizes, sketches, relatives met
         for batch in batches:
             if not batch.num_rows:
                 continue
             tree = batch.column(0).to_numpy().astype(np.uint64)
             keys = np.column_stack((tree, whole(batch.column(1))[:, : LEAST_DEPTH // 4]))
-            numbers = [batch.column(c).to_numpy() for c in (2, 3, 4)]
-            rows = [keys, *numbers, whole(batch.column(5)), np.zeros(len(keys), np.int64)]
+            numbers = [batch.column(c).to_numpy() for c in (2, 3)]
+            rows = [keys, *numbers, whole(batch.column(4)), np.zeros(len(keys), np.int64)]
             fresh = len(kept[0]) if kept else 0
-            keys, ids, groups, sizes, sketches, met = [np.concatenate(x) for x in zip(kept, rows, strict=True)] if kept else rows
+            keys, ids, sizes, sketches, met = [np.concatenate(x) for x in zip(kept, rows, strict=True)] if kept else rows
             pairs = [np.zeros((2, 0), np.int64)]
             for ahead in range(1, min(REACH, len(ids) - 1) + 1):
                 close = (keys[ahead:] == keys[:-ahead]).all(1)
                 if not close.any():
                     break  # rows are in order, so none further ahead can be close
                 close[: max(0, fresh - ahead)] = False  # met in the batch before
-                at = np.flatnonzero(close & (met[:-ahead] < NEIGHBOURS) & (groups[ahead:] != groups[:-ahead]))
+                at = np.flatnonzero(close & (met[:-ahead] < NEIGHBOURS))
                 x, y = sizes[at], sizes[at + ahead]
                 at = at[np.minimum(x, y) >= least * np.maximum(x, y)]
                 at = at[np.bitwise_count(sketches[at] ^ sketches[at + ahead]).sum(1) <= most_unlike]
                 met[at] += 1
                 pairs.append(np.sort((ids[at], ids[at + ahead]), axis=0))
-            kept = [x[-REACH:] for x in (keys, ids, groups, sizes, sketches, met)]
+            kept = [x[-REACH:] for x in (keys, ids, sizes, sketches, met)]
             low, high = np.concatenate(pairs, axis=1)
             yield pa.RecordBatch.from_arrays([pa.array(low), pa.array(high)], names=["a", "b"])
 
@@ -187,25 +191,87 @@ def components(links: DataFrame) -> DataFrame:
         edges = settled(pulled.union(least.select("u", F.col("m").alias("v"))).distinct())
 
 
+def shared_shingles(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each set of ``left`` shares with each one of ``right``."""
+    sides = [(np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(x) for x in sets])) for sets in (left, right)]
+    common = np.intersect1d(sides[0][0], sides[1][0])
+    shared = np.zeros((len(left), len(right)), np.float32)
+    if not len(common):
+        return shared
+    places = []
+    for hashes, owner in sides:
+        at = np.minimum(np.searchsorted(common, hashes), len(common) - 1)
+        found = common[at] == hashes
+        order = np.argsort(at[found], kind="stable")
+        places.append((at[found][order], owner[found][order]))
+    for start in range(0, len(common), COLUMNS):
+        tables = []
+        for (at, owner), sets in zip(places, (left, right), strict=True):
+            part = slice(*np.searchsorted(at, (start, start + COLUMNS)))
+            table = np.zeros((len(sets), min(COLUMNS, len(common) - start)), np.float32)
+            table[owner[part], at[part] - start] = 1
+            tables.append(table)
+        shared += tables[0] @ tables[1].T
+    return shared
+
+
+def links_between_groups(first: DataFrame, roots: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Pairs (a, b) of groups of which two texts in a common region are linked.
+
+    A region is made of the texts whose rows of a tree start with the same ``LEAST_DEPTH`` values. All
+    its texts are compared with those outside its largest group, in blocks of bounded size, so
+    neither a crowded region nor a large group falls to one task.
+    """
+    prefix = f"substring(trees, {2 * DEPTH} * t + 1, {2 * LEAST_DEPTH})"
+    regions = F.explode(F.expr(f"transform(sequence(0, {TREES - 1}), t -> xxhash64(t, {prefix}))")).alias("_region")
+    group = F.coalesce("root", "_id").alias("_group")
+    places = first.join(roots, "_id", "left").select("_id", group, (F.col("n_shingles") + TEXT_WEIGHT).alias("_weight"), regions)
+    # In a region of at most NEIGHBOURS + 1 texts, each one has met all others among its nearest.
+    span = [F.count("*").alias("_texts"), F.min("_group").alias("_low"), F.max("_group").alias("_high")]
+    mixed = places.groupBy("_region").agg(*span).where((F.col("_low") != F.col("_high")) & (F.col("_texts") > NEIGHBOURS + 1))
+    members = settled(places.join(mixed.select("_region"), "_region"))
+    shares = members.groupBy("_region", "_group").agg(F.sum("_weight").alias("_share"))
+    plan = shares.groupBy("_region").agg(F.sum("_share").alias("_all"), F.max(F.struct("_share", "_group")).alias("_main"))
+    rows = F.ceil(F.col("_all") / BLOCK_WEIGHT).cast("int")
+    columns = F.ceil((F.col("_all") - F.col("_main._share")) / BLOCK_WEIGHT).cast("int")
+    plan = plan.select("_region", F.col("_main._group").alias("_largest"), rows.alias("_rows"), columns.alias("_columns"))
+    as_row = F.expr("transform(sequence(0, _columns - 1), c -> struct(int(pmod(xxhash64(_id), _rows)) AS r, c AS c, false AS other))")
+    as_column = F.expr("transform(sequence(0, _rows - 1), r -> struct(r AS r, int(pmod(xxhash64(_id, 1), _columns)) AS c, true AS other))")
+    blocks = F.when(F.col("_group") == F.col("_largest"), as_row).otherwise(F.concat(as_row, as_column))
+    dealt = members.join(plan, "_region").select("_region", "_id", "_group", F.explode(blocks).alias("_block"))
+    sets = settled(shingle_sets(members.select("_id").distinct(), texts, width))
+    dealt = dealt.join(sets, "_id").select("_region", "_block.*", "_group", "_set")
+
+    def compare(block: pa.Table) -> pa.Table:
+        other = block["other"].to_numpy()
+        groups = block["_group"].to_numpy()
+        sets = [np.frombuffer(x, np.uint64) for x in block["_set"].to_pylist()]
+        left, right = np.flatnonzero(~other), np.flatnonzero(other)
+        low = high = np.zeros(0, np.int64)
+        if len(left) and len(right):
+            shared = shared_shingles([sets[i] for i in left], [sets[i] for i in right])
+            sizes = np.array([len(x) for x in sets], np.float64)
+            linked = 100 * shared >= percent * (sizes[left][:, None] + sizes[right] - shared)
+            x, y = np.nonzero(linked & (groups[left][:, None] != groups[right]))
+            low, high = np.unique(np.sort((groups[left[x]], groups[right[y]]), axis=0), axis=1)
+        return pa.table({"a": low, "b": high})
+
+    return dealt.groupBy("_region", "r", "c").applyInArrow(compare, "a long, b long").distinct()
+
+
 def linked_groups(first: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """``_id`` and ``root`` of every text of ``first`` that is linked with a smaller one.
 
-    In a crowded region a text's nearest relatives may hide one that links two groups. The search
-    is therefore repeated among texts of different groups until it confirms no further link.
+    Nearest relatives link most texts at little cost. In a crowded region they may hide a link between
+    two groups, so texts of different groups are then compared without such a bound.
     """
-    pairs = settled(neighbour_pairs(first.withColumn("_group", F.col("_id")), percent / 100))
+    pairs = settled(neighbour_pairs(first, percent / 100))
     ends = settled(pairs.select(F.explode(F.array("a", "b")).alias("_id")).distinct())
     sets = settled(shingle_sets(ends, texts, width))
-    near = settled(first.join(ends, "_id", "left_semi"))
     links = settled(confirmed_links(pairs, sets, percent))
-    while True:
-        roots = components(links)
-        grouped = near.join(roots, "_id", "left").withColumn("_group", F.coalesce("root", "_id"))
-        others = settled(neighbour_pairs(grouped, percent / 100).join(pairs, ["a", "b"], "left_anti"))
-        fresh = settled(confirmed_links(others, sets, percent))
-        if fresh.isEmpty():
-            return roots
-        pairs, links = pairs.union(others), links.union(fresh)
+    roots = components(links)
+    fresh = settled(links_between_groups(first, roots, texts, width, percent))
+    return roots if fresh.isEmpty() else components(links.union(fresh))
 
 
 def near_duplicates(
@@ -220,8 +286,8 @@ def near_duplicates(
     null component; repeated rows stay and share a component. The key must be an integer. Other
     columns are left out.
 
-    Equal sets are merged before the search, so copies cost no pairs. Every text looks for its nearest
-    relatives in each of the trees' orders; no text is left out of the search.
+    Equal sets are merged before the search, so copies cost no pairs. Two texts are compared if they
+    share a region in one of the trees; at a likeness of 0.8, about 3 pairs in a million share none.
     """
     texts = docs.select(F.col(key).cast("long").alias("_id"), F.col(text).alias("_text"))
     signed = settled(signatures(texts, shingle_words))

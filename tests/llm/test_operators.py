@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import os
 import random
-from itertools import combinations
+from itertools import combinations, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -124,6 +124,22 @@ def test_near_duplicates_equal_brute_force(docs, empty):
     assert near_duplicates.near_duplicates(empty).count() == 0
 
 
+def test_no_link_is_lost_among_many_texts_of_one_template(spark):
+    template, rows = words(random.Random(21), 8 * 13 * 6 + 4), []
+    for a, b, c in product(range(0, 12, 2), range(13), range(4)):
+        # Curves meet in two places at most: texts that share both changes there are 0.82 alike, others below 0.8.
+        for x, y in ((a, b), (a + 1, b - 1)):
+            text = template.copy()
+            for k in range(8):
+                text[6 * (13 * k + (x * k * k + y * k + c) % 13) + 4] = f"both{len(rows) // 2}" if k < 2 else f"own{len(rows)}"
+            rows.append((len(rows), " ".join(text)))
+    sets = [{tuple(w[i : i + 5]) for i in range(len(w) - 4)} for w in (t.split() for _, t in rows)]
+    links = {(a, b) for a, b in combinations(range(len(sets)), 2) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])}
+    assert links == {(i, i + 1) for i in range(0, len(rows), 2)}
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == {i: i - i % 2 for i in range(len(rows))}
+
+
 def test_leaks_are_found_inside_long_texts(spark, docs, empty):
     rng = random.Random(8)
     item = " ".join(words(rng, 30))
