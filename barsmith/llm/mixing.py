@@ -108,11 +108,14 @@ def curriculum(
     return out.orderBy(F.try_element_at("positions", F.lit(1)).asc_nulls_last(), key)
 
 
-def mixed_documents(docs: DataFrame, key: str = "doc_id", **options) -> DataFrame:
-    """The rows of ``docs`` in training order, each as often as the mix of :func:`curriculum` shows it.
+def mixed_documents(docs: DataFrame, **options) -> DataFrame:
+    """The rows of ``docs`` in training order, each as often as a mix like that of :func:`curriculum` shows it.
 
-    Rows that share a key are shown as often as all of them together; rows without a key are left out.
+    Rows are told apart by a hash of all their columns, which also sets the random order of a source.
+    So rows without a key take part, and equal rows are shown as often as each of them is.
     """
-    showings = curriculum(docs, key=key, **options).select(F.col(key).alias("_key"), F.explode("positions").alias("_at"))
-    together = docs.join(showings, F.col(key) == F.col("_key"))
+    nulls = F.array(*[F.col(f"`{c}`").isNull() for c in docs.columns])
+    named = docs.withColumn("_name", F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns], nulls))
+    showings = curriculum(named, key="_name", **options).select("_name", F.explode("positions").alias("_at"))
+    together = named.dropDuplicates(["_name"]).join(showings, "_name")
     return together.repartitionByRange("_at").sortWithinPartitions("_at").select(*[F.col(f"`{c}`") for c in docs.columns])

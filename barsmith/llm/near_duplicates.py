@@ -307,7 +307,15 @@ def near_duplicates(
     )
 
 
-def without_near_duplicates(docs: DataFrame, key: str = "doc_id", **options) -> DataFrame:
-    """The rows of ``docs``, all columns as they are, with one document of each component."""
-    surplus = near_duplicates(docs, key=key, **options).where(~F.col("kept")).select(F.col(key).alias("_surplus")).distinct()
-    return docs.join(surplus, F.col(key) == F.col("_surplus"), "left_anti")
+def without_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", **options) -> DataFrame:
+    """The rows of ``docs``, all columns as they are, with one document of each component.
+
+    The one with the smallest key stays. Rows that repeat a key and its text count once, and rows
+    without a key take part; one of them stays only if no other text of its component has a key.
+    """
+    named = docs.withColumn("_name", F.xxhash64(key, text))
+    found = near_duplicates(named, key="_name", text=text, **options).select("_name", "component_id").distinct()
+    keys = named.select("_name", F.col(key).alias("_key")).distinct()
+    least = F.min(F.struct(F.col("_key").isNull().alias("_last"), "_key", "_name"))
+    chosen = found.join(keys, "_name").groupBy("component_id").agg(least.alias("_least")).select("_least._name")
+    return named.dropDuplicates(["_name"]).join(chosen, "_name", "left_semi").select(*[F.col(f"`{c}`") for c in docs.columns])

@@ -124,6 +124,19 @@ def test_near_duplicates_equal_brute_force(docs, empty):
     assert near_duplicates.near_duplicates(empty).count() == 0
 
 
+def test_repeated_rows_and_rows_without_a_key_count_once(spark):
+    rng = random.Random(17)
+    texts = [" ".join(words(rng, 60)) for _ in range(12)]
+    rows = [(i, t, "s") for i, t in enumerate(texts[:10])] + [(3, texts[3], "s")] * 4
+    rows += [(None, t, "s") for t in (texts[5], texts[10], texts[10], texts[11])]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    shown = mixing.mixed_documents(frame).collect()  # one source and its full size: every row once
+    assert sorted(map(str, shown)) == sorted(map(str, frame.collect()))
+    kept = near_duplicates.without_near_duplicates(frame).collect()
+    expected = [*enumerate(texts[:10]), (None, texts[10]), (None, texts[11])]
+    assert sorted(map(str, ((r["doc_id"], r["text"]) for r in kept))) == sorted(map(str, expected))
+
+
 def test_no_link_is_lost_among_many_texts_of_one_template(spark):
     template, rows = words(random.Random(21), 8 * 13 * 6 + 4), []
     for a, b, c in product(range(0, 12, 2), range(13), range(4)):
