@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsmith.llm import (
+    archives,
     decontaminate,
+    divergence,
     fingerprints,
     languages,
+    lexical,
     mixing,
     near_duplicates,
     quality,
@@ -20,6 +24,7 @@ from barsmith.llm import (
     urls,
 )
 from barsmith.llm.scale import in_training_part, read_table
+from barsmith.session import scratch_path
 
 SHARDS = 8
 TOKEN_LIMIT = 1024
@@ -117,3 +122,29 @@ def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def version_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Paragraph sketches of every document and its edited version, and how alike they are."""
     return fingerprints.compare_versions(read_table(spark, folder, "documents"))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and the words that tell each apart."""
+    return divergence.audit_sources(read_table(spark, folder, "documents"))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that share most with every benchmark item, by weighted words."""
+    return lexical.search(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page as it stands in newly written archives: length and digest of its body, and the page it repeats."""
+    written = scratch_path(spark, f"archives-{uuid.uuid4().hex}")
+    pages = read_table(spark, folder, "pages")
+    archives.write_archives(pages, written)
+    stored = archives.read_archives(spark, written)
+    kind = pages.schema["page_id"].dataType
+    return stored.select(
+        archives.key_of(F.col("record_id")).cast(kind).alias("page_id"),
+        "payload_bytes",
+        F.coalesce(F.sha2("payload", 256), F.substring_index("digest", ":", -1)).alias("payload_digest"),
+        "record_type",
+        archives.key_of(F.col("refers_to")).cast(kind).alias("refers_to"),
+    )
