@@ -55,6 +55,10 @@ class TextVectors:
         lowered = [t.lower() for t in texts]
         points = np.frombuffer("".join(f"{t}  " for t in lowered).encode("utf-32-le", "replace"), np.uint32)
         symbols = self.symbols[np.minimum(points, (1 << 16) - 1)]
+        above = np.flatnonzero(points >> 16)
+        if len(above):
+            kinds, which = np.unique(points[above], return_inverse=True)
+            symbols[above] = np.array([64 + p % 192 if chr(p).isalpha() else 0 for p in kinds.tolist()], np.int32)[which]
         text = np.repeat(np.arange(len(texts)), [len(t) + 2 for t in lowered])
         letters = np.bincount(text[symbols > 0], minlength=len(texts))
         if len(symbols) < 3:
@@ -189,6 +193,7 @@ def keep_known_languages(docs: DataFrame, profiles: Profiles, least_scores: np.n
 
     Texts that are null, have no letters, or score below their level's bound in ``least_scores``
     (see :func:`learn_least_scores`) go: those in a language that was not learned, and letter junk.
+    If no language was learned, as no document names one, all texts with letters stay.
     """
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -197,6 +202,9 @@ def keep_known_languages(docs: DataFrame, profiles: Profiles, least_scores: np.n
             texts = batch.column(batch.schema.get_field_index(text)).fill_null("").to_pylist()
             kept = np.zeros(len(texts), bool)
             for part in text_blocks(texts):
+                if not profiles.names:
+                    kept[part] = encode(texts[part])[1] > 0
+                    continue
                 names, scores, levels = classify(profiles, encode, texts[part])
                 kept[part] = [n != UNKNOWN for n in names] & (scores >= least_scores[levels])
             yield batch.filter(pa.array(kept))

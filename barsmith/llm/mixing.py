@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barsmith.llm.scale import chunk_count, running_total, settled
+from barsmith.llm.scale import chunk_count, free_name, running_total, settled
 from barsmith.llm.words import blocks, split_words
 
 
@@ -115,7 +115,8 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     So rows without a key take part, and equal rows are shown as often as each of them is.
     """
     nulls = F.array(*[F.col(f"`{c}`").isNull() for c in docs.columns])
-    named = docs.withColumn("_name", F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns], nulls))
-    showings = curriculum(named, key="_name", **options).select("_name", F.explode("positions").alias("_at"))
-    together = named.dropDuplicates(["_name"]).join(showings, "_name")
-    return together.repartitionByRange("_at").sortWithinPartitions("_at").select(*[F.col(f"`{c}`") for c in docs.columns])
+    name, at = free_name(docs, "_name"), free_name(docs, "_at")
+    named = docs.withColumn(name, F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns], nulls))
+    showings = curriculum(named, key=name, **options).select(name, F.explode("positions").alias(at))
+    together = named.dropDuplicates([name]).join(showings, name)
+    return together.repartitionByRange(at).sortWithinPartitions(at).select(*[F.col(f"`{c}`") for c in docs.columns])

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barsmith.llm.scale import KeyFilter, settled
+from barsmith.llm.scale import KeyFilter, free_name, settled
 from barsmith.llm.words import LOWER, SpanHasher, blocks, mix, shingles, split_words
 
 TREES = 24
@@ -313,9 +313,10 @@ def without_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "t
     The one with the smallest key stays. Rows that repeat a key and its text count once, and rows
     without a key take part; one of them stays only if no other text of its component has a key.
     """
-    named = docs.withColumn("_name", F.xxhash64(key, text))
-    found = near_duplicates(named, key="_name", text=text, **options).select("_name", "component_id").distinct()
-    keys = named.select("_name", F.col(key).alias("_key")).distinct()
-    least = F.min(F.struct(F.col("_key").isNull().alias("_last"), "_key", "_name"))
-    chosen = found.join(keys, "_name").groupBy("component_id").agg(least.alias("_least")).select("_least._name")
-    return named.dropDuplicates(["_name"]).join(chosen, "_name", "left_semi").select(*[F.col(f"`{c}`") for c in docs.columns])
+    name, own = free_name(docs, "_name"), F.col(f"`{key}`").alias("_key")
+    named = docs.withColumn(name, F.xxhash64(key, text))
+    found = near_duplicates(named, key=name, text=text, **options).select(name, "component_id").distinct()
+    keys = named.select(name, own).distinct()
+    least = F.min(F.struct(F.col("_key").isNull().alias("_last"), "_key", name))
+    chosen = found.join(keys, name).groupBy("component_id").agg(least.alias("_least")).select(f"_least.{name}")
+    return named.dropDuplicates([name]).join(chosen, name, "left_semi").select(*[F.col(f"`{c}`") for c in docs.columns])

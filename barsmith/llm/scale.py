@@ -23,6 +23,14 @@ def settled(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def free_name(df: DataFrame, stem: str) -> str:
+    """``stem``, with underscores before it until no column of ``df`` has that name."""
+    taken = {c.lower() for c in df.columns}
+    while stem.lower() in taken:
+        stem = f"_{stem}"
+    return stem
+
+
 def chunk_count(rows: int) -> int:
     """Chunks for :func:`running_total`: at least 64, and more as the table grows."""
     return max(64, math.ceil(rows / ROWS_PER_CHUNK))

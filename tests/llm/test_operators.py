@@ -10,6 +10,7 @@ from itertools import combinations, product
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from barsmith.llm import (
     decontaminate,
     fingerprints,
@@ -17,6 +18,7 @@ from barsmith.llm import (
     mixing,
     near_duplicates,
     quality,
+    queries,
     shards,
     tokens,
     toxicity,
@@ -192,6 +194,36 @@ def test_texts_in_an_unlearned_language_go(spark):
     assert {(r["doc_id"], r["lang"]) for r in kept.collect()} == {(i, k) for i, _, k in rows + short if k}
 
 
+def test_letters_beyond_the_first_plane_are_letters(spark):
+    rows = [(1, "\U0001e900\U0001e901 \U0001e902"), (2, "\U0001f600 \U0001f601"), (3, "plain")]  # Adlam letters, smileys
+    frame = spark.createDataFrame([(9, "some plain words", "aa")], "doc_id long, text string, lang string")
+    out = languages.predict_languages(spark.createDataFrame(rows, "doc_id long, text string"), languages.learn_profiles(frame))
+    assert {r["doc_id"]: r["lang_pred"] for r in out.collect()} == {1: "aa", 2: "und", 3: "aa"}
+
+
+def test_pipeline_keeps_unlabelled_documents_and_their_columns(spark, tmp_path):
+    rng = random.Random(31)
+    rows = [(i, " ".join(words(rng, 50)), None, "s", f"n{i}", i) for i in range(20)]
+    schema = "doc_id long, text string, lang string, source string, _name string, _at int"
+    given = spark.createDataFrame([*rows, (20, "12 34 !", None, "s", "n20", 20)], schema)
+    given.write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([(1, "no such words are in any of the texts")], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    docs = given
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, str(tmp_path))
+        assert docs.columns == given.columns
+    assert sorted(map(tuple, docs.collect())) == rows
+    assert sorted(r["doc_id"] for r in corpus_pipeline.run(spark, str(tmp_path)).collect()) == list(range(20))
+
+
+def test_learning_from_labels_shuffles_no_text(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    docs, labels = (spark.read.parquet(f"{folder}/{n}.parquet") for n in ("documents", "labels"))
+    plan = queries.labelled(docs, labels, "toxic")._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert not any("Exchange hashpartitioning" in line and "text" in line for line in plan.splitlines())
+
+
 def test_toxicity_finds_insults_with_inserted_marks(spark, docs, empty):
     rng = random.Random(6)
     insults = ["grobnix", "zwackel", "fiesling"]  # made up for this test
@@ -239,15 +271,63 @@ def test_fingerprints_recover_the_exact_difference(docs, empty):
     assert fingerprints.compare_versions(empty).count() == 0
 
 
-def test_url_rules_and_templates(spark):
-    rules = [urls.Rule("allow", "com"), urls.Rule("block", "bad.com", "/x/"), urls.Rule("block", "net", "/ads/")]
+RULES = [urls.Rule("allow", "com"), urls.Rule("block", "bad.com", "/x/"), urls.Rule("block", "net", "/ads/")]
+
+
+def test_url_rules(spark):
     given = ["http://A.bad.COM/x/1?q", "https://bad.com/y", "http://notbad.com/x/1", "http://s.net/ads/7", None, "no scheme", "http://s.org#t"]
-    rows = [(i, u) for i, u in enumerate(given)] + [(100 + i, f"http://s.net/ads/{i}") for i in range(50)] + [(200, "http://s.net/ad/5")]
-    out = {r["page_id"]: r for r in urls.judge_urls(spark.createDataFrame(rows, "page_id long, url string"), rules).collect()}
+    rows = [(i, u, "old") for i, u in enumerate(given)]
+    frame = spark.createDataFrame(rows, "page_id long, url string, host string")
+    out = {r["page_id"]: r for r in urls.judge_urls(frame, RULES).collect()}
     assert len(out) == len(rows)
     assert [(out[i]["host"], out[i]["path"], out[i]["rule"], out[i]["verdict"]) for i in range(4)] == [
         ("a.bad.com", "/x/1", "bad.com/x/", "block"), ("bad.com", "/y", "com/", "allow"),
         ("notbad.com", "/x/1", "com/", "allow"), ("s.net", "/ads/7", "net/ads/", "block"),
     ]
     assert [(out[i]["host"], out[i]["path"], out[i]["verdict"]) for i in (4, 5, 6)] == [("", "", "allow"), ("", "", "allow"), ("s.org", "", "allow")]
-    assert out[200]["rule"] is None and out[200]["verdict"] == "block"  # its site has only blocked pages
+    assert urls.judge_urls(frame.limit(0), RULES).count() == 0
+
+
+def test_url_templates_equal_a_tree_built_by_hand(spark):
+    """Shops name their products, so only what follows the name tells; one kind of page is mostly blocked."""
+    rng = random.Random(12)
+    rules = [urls.Rule("block", f"shop{h}.net", f"/p/{p}/") for h in range(2) for p in "abcdef"] + [urls.Rule("allow", "shop0.net", "/p/g/"), urls.Rule("allow", "shop1.net", "/q/")]
+    given = [f"http://shop{rng.randrange(3)}.net/{rng.choice('pq')}/{rng.choice('abcdefghijklmnopqrstuvwxyz')}/{rng.choice(['buy', 'see', str(rng.randrange(9))])}" for _ in range(1500)]
+    frame = spark.createDataFrame(list(enumerate(given)), "page_id long, url string")
+    found = {r["page_id"]: r for r in urls.judge_urls(frame, rules, variety=9, least_support=40).collect()}
+
+    paths = {i: [u.split("/")[2], *("*" if part.isdigit() else part for part in u.split("/")[3:])] for i, u in enumerate(given)}
+    templates = {i: p[:1] for i, p in paths.items()}
+    for level in range(1, 4):
+        below: dict[tuple, dict[str, int]] = {}
+        for i, p in paths.items():
+            seen = below.setdefault(tuple(templates[i]), {})
+            seen[p[level]] = seen.get(p[level], 0) + 1
+        for i, p in paths.items():
+            seen = below[tuple(templates[i])]
+            templates[i] = [*templates[i], "*" if len(seen) > 9 and seen[p[level]] < 40 else p[level]]
+    counts: dict[tuple, list[int]] = {}
+    for i, r in found.items():
+        for group in (tuple(templates[i]), ("branch", *templates[i][:-1])):
+            known = counts.setdefault(group, [0, 0])
+            known[0] += r["rule"] is not None
+            known[1] += r["rule"] is not None and r["verdict"] == "block"
+    verdicts = set()
+    for i, r in found.items():
+        (known, blocked), (all_known, all_blocked) = counts[tuple(templates[i])], counts["branch", *templates[i][:-1]]
+        if known:
+            share = all_blocked / all_known
+            if abs(blocked / known - share) <= 2 * math.sqrt(share * (1 - share) / known):
+                known, blocked = all_known, all_blocked
+        assert r["template"] == "/" + "/".join(templates[i][1:]) and math.isclose(r["purity"], (blocked + 2.5) / (known + 10))
+        if r["rule"] is None:
+            assert r["verdict"] == ("block" if r["purity"] >= 0.5 else "allow")
+            verdicts.add((r["host"], r["verdict"]))
+    assert ("shop0.net", "block") in verdicts and ("shop2.net", "block") not in verdicts
+
+
+def test_pages_beside_blocked_ones_are_judged_alike_at_every_size(spark):
+    for n in (3, 40, 2000):
+        given = [f"http://s.net/{'ads' if i % 3 else 'news'}/{i}" for i in range(n)]
+        out = urls.judge_urls(spark.createDataFrame(list(enumerate(given)), "page_id long, url string"), RULES)
+        assert {(r["path"][:4], r["verdict"]) for r in out.collect()} == {("/ads", "block"), ("/new", "allow")}
