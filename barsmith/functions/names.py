@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,3 +21,9 @@ def safe_name(exchange: Column | str) -> Column:
 
 def feature_file_name(exchange: Column | str) -> Column:
     return F.concat(F.lit(FEATURE_FILE_PREFIX), safe_name(exchange), F.lit(FEATURE_FILE_SUFFIX))
+
+
+def exchange_of_file(path: Column | str) -> Column:
+    """The file-safe exchange name within the path of a stored feature file or of a part of it."""
+    inner = f"{re.escape(FEATURE_FILE_PREFIX)}([^/]*){re.escape(FEATURE_FILE_SUFFIX)}"
+    return F.nullif(F.regexp_extract(F.url_decode(path), inner, 1), F.lit(""))

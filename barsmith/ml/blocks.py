@@ -9,7 +9,7 @@ from multiprocessing.pool import ThreadPool
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsmith.session import ensure_checkpoint_dir
@@ -55,4 +55,4 @@ def in_time_blocks(rows: DataFrame, train_share: float, folds: int = 5) -> DataF
 def side_by_side(run: Callable[[S], T], tasks: Iterable[S], at_once: int) -> list[T]:
     """``run`` for every task, ``at_once`` of them at a time: short Spark jobs leave a cluster idle in turn."""
     with ThreadPool(at_once) as pool:
-        return pool.map(inheritable_thread_target(run), list(tasks), chunksize=1)
+        return pool.map(inheritable_thread_target(SparkSession.active())(run), list(tasks), chunksize=1)

@@ -62,11 +62,10 @@ def supervised_frame(dense: DataFrame, train_frac: float = 0.9, k: int = 5, keep
 
 
 def short_series(dense: DataFrame, train_frac: float = 0.9, k: int = 5) -> DataFrame:
-    """Series too short for ``k`` folds: their number of target rows and train rows."""
-    n = dense.groupBy(*KEYS).agg((F.count(F.lit(1)) - 1).alias("rows"))
-    return n.withColumn("train_rows", F.floor(F.col("rows") * F.lit(train_frac)).cast("bigint")).where(
-        F.col("train_rows") <= k
-    )
+    """Per series: its bars, the rows it could train on, and whether they are too few for ``k`` folds."""
+    n = dense.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("bars"))
+    n = n.withColumn("train_rows", F.floor((F.col("bars") - 1) * F.lit(train_frac)).cast("bigint"))
+    return n.withColumn("too_short", F.col("train_rows") <= k)
 
 
 def lagged_frame(dense: DataFrame, feature_cols: list[str] | None = None, train_frac: float = 0.8) -> DataFrame:

@@ -37,10 +37,15 @@ FROM s"""
 
 
 def short_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exchanges whose history is too short for five folds."""
+    """Whether the history of each exchange is long enough for five folds."""
     return FR.short_series(dense_volume(spark, data_dir))
 
 
+SHORT_SERIES_SQL = "WITH" + BARS_CTE + """
+SELECT exchange, count(*) AS bars, CAST(floor(0.9 * (count(*) - 1)) AS BIGINT) AS train_rows, floor(0.9 * (count(*) - 1)) <= 5 AS too_short
+FROM dense GROUP BY exchange"""
+
+
 def lagged_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     return FR.lagged_frame(dense_volume(spark, data_dir)).select(
         "exchange", "timestamp", "target", "baseline", "row_idx", "split"

@@ -148,13 +148,42 @@ FROM d JOIN venues v ON d.exchange = v.venue"""
 
 
 def unmatched_exchanges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exchanges in the ticks with no venue row, and how many trades they carry."""
+    """Exchanges in the ticks with no venue row of exactly their name, and how much they traded."""
     trades = unique_trades(table(spark, data_dir, "ticks"))
-    per = trades.groupBy("exchange").agg(F.count(F.lit(1)).alias("trades"))
+    per = trades.groupBy("exchange").agg(
+        F.count(F.lit(1)).alias("trades"),
+        F.coalesce(F.sum(F.col("qty") * F.col("trade_price")), F.lit(0.0)).alias("notional"),
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
+    )
     venues = table(spark, data_dir, "venues").select(F.col("venue").alias("exchange"))
     return per.join(venues, "exchange", "left_anti")
 
 
+UNMATCHED_EXCHANGES_SQL = "WITH" + TRADES_CTE + """
+SELECT exchange, count(*) AS trades, coalesce(sum(qty * trade_price), 0) AS notional, min(ts) AS first_ts, max(ts) AS last_ts
+FROM trades WHERE exchange NOT IN (SELECT venue FROM venues) GROUP BY exchange"""
+
+
+def quarantined_prints(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store clean ticks and quarantine as :func:`ingest_ticks` does; list each unusable print with its copies."""
+    out_dir = out_dir or scratch_path(spark, f"ticks-{uuid.uuid4().hex}")
+    ingest_ticks(spark, data_dir, out_dir)
+    stored = spark.read.parquet(os.path.join(out_dir, "quarantine"))
+    body = ["ts", "exchange", "side", "qty", "trade_price", "reason"]
+    one = F.min(F.struct(*body)).alias("print")
+    prints = stored.groupBy("trade_id", "received_at").agg(one, F.count(F.lit(1)).alias("copies"))
+    return prints.select("trade_id", "received_at", *[F.col(f"print.{c}").alias(c) for c in body], "copies")
+
+
+QUARANTINED_PRINTS_SQL = """
+SELECT trade_id, received_at, any_value(ts) AS ts, any_value(exchange) AS exchange, any_value(side) AS side, any_value(qty) AS qty,
+  any_value(trade_price) AS trade_price,
+  CASE WHEN any_value(ts) IS NOT NULL THEN 'null exchange' WHEN any_value(exchange) IS NOT NULL THEN 'null ts' ELSE 'null ts and exchange' END AS reason,
+  count(*) AS copies
+FROM ticks WHERE ts IS NULL OR exchange IS NULL GROUP BY trade_id, received_at"""
+
+
 def trade_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     trades = unique_trades(table(spark, data_dir, "ticks"))
     return find_bursts(trades, gap_seconds=1.0, min_trades=20)

@@ -11,10 +11,10 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from barsmith.plans import book, store, streaming, ticks
+from barsmith.plans import bars, book, store, streaming, ticks
 from barsmith.plans.sql import TRADES_CTE
-from barsmith.sources.store import read_bars
-from barsmith.sources.tables import export_csv
+from barsmith.sources.store import read_bars, write_bars
+from barsmith.sources.tables import export_csv, export_symbols, read_feature_files, read_symbols
 from barsmith.sources.ticks import TICK_SCHEMA
 from barsmith.streaming import ledger
 from tests.compare import assert_same, duck
@@ -177,3 +177,56 @@ def test_ingested_ticks_and_quarantine_are_stored(spark, odd_dir, scratch):
     usable = raw.where("ts is not null and exchange is not null")
     assert clean.count() == usable.select("trade_id").distinct().count()
     assert bad.count() == raw.count() - usable.count() > 0 and bad.where("reason is null").isEmpty()
+
+
+def test_revised_store_equals_a_full_rebuild(spark, odd_dir, scratch):
+    full = duck(odd_dir, bars.BAR_FEATURES_SQL)
+    for n, cutoff in enumerate([None, dt.datetime(2025, 4, 9, 12, 7), dt.datetime(2020, 1, 1)]):
+        path = os.path.join(scratch, f"features-{n}")
+        assert_same(store.revised_bar_features(spark, odd_dir, cutoff, path), full, ["exchange", "timestamp"])
+    before = sorted(glob.glob(os.path.join(path, "*")))
+    store.merge_late_trades(spark, odd_dir, path, cutoff)
+    assert sorted(glob.glob(os.path.join(path, "*"))) == before
+    assert_same(read_bars(spark, path, store.feature_schema()), full, ["exchange", "timestamp"])
+
+
+def test_loading_one_exchange_reads_one_partition(spark, scratch):
+    path = os.path.join(scratch, "features")
+    rows = [(name, dt.datetime(2025, 3, 3), float(i), i) for i, name in enumerate(["Abc", "abc", " Abc", "", "007", "a/b=c"])]
+    frame = spark.createDataFrame(rows, "exchange string, timestamp timestamp_ntz, volume double, num_trades long")
+    frame = frame.select(*[c if c in frame.columns else F.lit(None).cast(t).alias(c) for c, t in ((f.name, f.dataType) for f in store.feature_schema())])
+    write_bars(frame, path)
+    for name, _, volume, _ in rows:
+        one = store.load_exchange_features(spark, "", name, path)
+        assert [(r["exchange"], r["volume"]) for r in one.collect()] == [(name, volume)] and one.columns == store.feature_schema().fieldNames()
+    filters = [line for line in plan_text(one).splitlines() if line.startswith("PartitionFilters")]
+    assert filters and "a/b=c" in filters[0]
+    assert store.load_exchange_features(spark, "", None, path).first()["exchange"] == "a/b=c"
+    with pytest.raises(ValueError, match="'007', 'Abc'"):
+        store.load_exchange_features(spark, "", "ABC", path)
+
+
+def test_flat_snapshots_come_back(spark, odd_dir, scratch):
+    snaps = spark.read.parquet(os.path.join(odd_dir, "book_snapshots.parquet"))
+    for _ in range(2):  # a second export replaces the first
+        export_symbols(snaps, os.path.join(scratch, "flat"))
+    back = {r["snap_id"]: r for r in read_symbols(spark, os.path.join(scratch, "flat")).collect()}
+    rows = snaps.dropDuplicates(["snap_id"]).collect()
+    assert len(back) == len(rows) == read_symbols(spark, os.path.join(scratch, "flat")).count()
+    for r in rows:
+        flat = back[r["snap_id"]]
+        assert (flat["symbol"], flat["ts"], flat["sequence"]) == (r["symbol"], r["ts"], r["sequence"])
+        levels = (r["levels"] or [])[:10]
+        assert [[flat[f"{f}_{k}"] for f in ("bid_px", "ask_px", "bid_sz", "ask_sz")] for k in range(1, len(levels) + 1)] == [list(v) for v in levels]
+        assert all(flat[f"bid_px_{k}"] is None for k in range(len(levels) + 1, 11))
+
+
+def test_feature_files_are_named_by_exchange(spark, scratch):
+    for folder, column in (("text", "CAST(timestamp AS string) AS timestamp"), ("none", "volume * 2 AS double")):
+        for i, name in enumerate(["Börse_X", "a-b"]):
+            frame = spark.range(3).selectExpr("TIMESTAMP_NTZ'2025-03-03 00:15:00' AS timestamp", f"id + {i} * 10.0D AS volume")
+            frame.coalesce(1).selectExpr(column, "volume").write.parquet(os.path.join(scratch, folder, f"BTC-USDT_features_{name}_15min.parquet"))
+    read = read_feature_files(spark, os.path.join(scratch, "text")).collect()
+    assert {(r["exchange"], r["timestamp"], r["volume"]) for r in read} == {(n, dt.datetime(2025, 3, 3, 0, 15), i * 10.0 + v) for i, n in enumerate(["Börse_X", "a-b"]) for v in range(3)}
+    numbered = read_feature_files(spark, os.path.join(scratch, "none")).collect()
+    assert {(r["exchange"], r["row"], r["volume"]) for r in numbered} == {(n, v, i * 10.0 + v) for i, n in enumerate(["Börse_X", "a-b"]) for v in range(3)}
