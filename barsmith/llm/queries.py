@@ -23,7 +23,8 @@ from barsmith.llm import (
     toxicity,
     urls,
 )
-from barsmith.llm.scale import in_training_part, read_table
+from barsmith.llm.quality import SAMPLE_PER_CLASS
+from barsmith.llm.scale import in_training_part, labelled_sample, read_table
 from barsmith.session import scratch_path
 
 SHARDS = 8
@@ -45,10 +46,13 @@ def held_out() -> Column:
     return (~in_training_part()).alias("held_out")
 
 
-def labelled(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
-    """Documents to learn from, with their label; the highest of several counts."""
-    known = labels.where(F.col(label).isNotNull()).groupBy("doc_id").agg(F.max(label).alias(label))
-    return docs.where(in_training_part()).select("doc_id", "text").join(known, "doc_id")
+def labelled(docs: DataFrame, labels: DataFrame, label: str, per_class: int = SAMPLE_PER_CLASS) -> DataFrame:
+    """About ``per_class`` documents of each label to learn from; the highest of several labels counts.
+
+    They are picked from the labels alone, so only their keys travel to the texts, never the texts.
+    """
+    known = labels.where(F.col(label).isNotNull() & in_training_part()).groupBy("doc_id").agg(F.max(label).alias(label))
+    return docs.select("doc_id", "text").join(F.broadcast(labelled_sample(known, label, per_class)), "doc_id")
 
 
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
