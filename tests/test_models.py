@@ -5,11 +5,12 @@ from __future__ import annotations
 import datetime as dt
 import math
 
+import numpy as np
 import pytest
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import functions as F
 
-from barsmith.ml import blocks, boosting, grid
+from barsmith.ml import blocks, boosting, grid, network
 
 START = dt.datetime(2025, 3, 3)
 
@@ -76,3 +77,35 @@ def test_grid_takes_the_lowest_score(frame):
     assert math.isclose(accuracy["baseline_mae"], sum(abs(r["actual"] - 5) for r in rows) / len(rows)) and accuracy["mae"] < accuracy["baseline_mae"] / 3
     shares = {r["feature"]: r["importance"] for r in found.importances.collect()}
     assert math.isclose(sum(shares.values()), 1) and shares["x"] > 0.8
+
+
+def test_network_gradient_equals_differences():
+    settings = network.Settings(layers=2, width=5, dropout=0.0)
+    random = np.random.default_rng(3)
+    x, y, weights = random.normal(size=(40, 3)), random.normal(size=40), network.new_weights(3, settings)
+    found = network.gradient([w.copy() for w in weights], x, y, 0.0, random)[1]
+    for at in [0, 2, 3, 6, 8, 9, 12, 13]:
+        spot = tuple(0 for _ in weights[at].shape)
+        sides = []
+        for step in (1e-5, -1e-5):
+            moved = [w.copy() for w in weights]
+            moved[at][spot] += step
+            sides.append(network.gradient(moved, x, y, 0.0, random)[0])
+        assert math.isclose(found[at][spot], (sides[0] - sides[1]) / 2e-5, rel_tol=1e-4, abs_tol=1e-7)
+
+
+def test_network_learns_and_never_looks_ahead(frame):
+    settings = network.Settings(width=16, dropout=0.0, rate=0.02, batch=16, most_epochs=8, patience=4)
+    frame = frame.where("exchange = 'a'").withColumn("exchange", F.explode(F.array(*[F.lit(f"series {i}") for i in range(24)])))
+    later = F.col("timestamp") >= F.lit(START + dt.timedelta(minutes=15 * (113 - 3 * 18))).cast("timestamp_ntz")
+    changed = frame.withColumn("target", F.when(later, 1000 - F.col("target")).otherwise(F.col("target")))
+    first, second = (network.network_forecast(f, ["x", "y"], settings) for f in (frame, changed))
+    kept = [{(r["exchange"], r["timestamp"]): r["pred"] for r in f.forecasts.where("fold <= 2").collect()} for f in (first, second)]
+    assert kept[0] == kept[1] and len(kept[0]) == 24 * 36
+    rows = first.forecasts.where("split = 'test'").collect()
+    spread = np.std([r["actual"] for r in rows])
+    assert len(rows) == 24 * 13 and all(r["pred"] >= 0 for r in rows)
+    assert math.sqrt(sum((r["actual"] - r["pred"]) ** 2 for r in rows) / len(rows)) < spread / 2
+    curve = first.curve.collect()
+    assert [r["epoch"] for r in curve if r["best"]] == [1 + min(range(len(curve)), key=lambda i: curve[i]["later_loss"])]
+    assert first.importances.first()["feature"] == "x" and first.fold_metrics.count() == 5
