@@ -10,7 +10,7 @@ import pytest
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import functions as F
 
-from barsmith.ml import blocks, boosting, grid, network
+from barsmith.ml import adaboost, blocks, boosting, grid, network
 
 START = dt.datetime(2025, 3, 3)
 
@@ -109,3 +109,26 @@ def test_network_learns_and_never_looks_ahead(frame):
     curve = first.curve.collect()
     assert [r["epoch"] for r in curve if r["best"]] == [1 + min(range(len(curve)), key=lambda i: curve[i]["later_loss"])]
     assert first.importances.first()["feature"] == "x" and first.fold_metrics.count() == 5
+
+
+def test_adaboost_follows_its_formulas(spark):
+    random = np.random.default_rng(8)
+    x = random.permutation(120) / 10.0
+    y = np.where(x < 4, 2.0, np.where(x < 8, 9.0, 5.0)) + random.normal(0, 1, 120)
+    rows = spark.createDataFrame([([float(a)], float(b)) for a, b in zip(x, y, strict=True)], "x array<double>, label double").coalesce(1)
+    rows = rows.select(boosting.array_to_vector("x").alias("features"), "label").checkpoint()
+    model = adaboost.AdaBoostRegressor(trees=4, rate=0.5).fit(rows)
+    outputs = np.array([[r["prediction"] for r in t.transform(rows).select("prediction").collect()] for t in [t.setPredictionCol("prediction") for t in model.trees]])
+    label, weight = np.array([r["label"] for r in rows.collect()]), np.ones(120)
+    for output, share in zip(outputs, model.weights, strict=True):
+        loss = abs(label - output) / abs(label - output).max()
+        c = (weight @ loss / weight.sum()) / (1 - weight @ loss / weight.sum())
+        assert math.isclose(share, 0.5 * math.log(1 / c), rel_tol=1e-6)
+        weight = weight * c ** (0.5 * (1 - loss))
+    pred = [r["prediction"] for r in model.transform(rows).select("prediction").collect()]
+    for i, found in enumerate(pred):
+        order = np.argsort(outputs[:, i], kind="stable")
+        reached = np.cumsum(np.array(model.weights)[order]) >= sum(model.weights) / 2 - 1e-9
+        assert found == outputs[order[np.argmax(reached)], i]
+    exact = adaboost.AdaBoostRegressor(trees=3).fit(rows.withColumn("label", F.lit(7.0)))
+    assert len(exact.trees) == 1 and exact.transform(rows).first()["prediction"] == 7.0
