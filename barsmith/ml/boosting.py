@@ -78,50 +78,63 @@ def split_counts(model: GBTRegressionModel, names: list[str]) -> DataFrame:
     )
 
 
+def boosting_rows(frame: DataFrame, train_share: float = 0.9, folds: int = 5) -> DataFrame:
+    """``frame`` in time blocks, ready for boosting: the trees learn ln(1 + target).
+
+    ``frame`` has ``exchange``, ``timestamp``, ``features`` (array<double>) and ``target``.
+    """
+    rows = frame.select("exchange", "timestamp", array_to_vector("features").alias("features"), "target", F.log1p("target").alias("label"))
+    return in_time_blocks(rows, train_share, folds)
+
+
+def block_forecast(model: GBTRegressionModel, rows: DataFrame, block: int) -> DataFrame:
+    """``exchange, timestamp, actual, pred`` of one time block, on the scale of the target."""
+    return model.transform(rows.where(F.col("block") == block)).select(
+        "exchange", "timestamp", F.col("target").alias("actual"), F.expm1("prediction").alias("pred")
+    )
+
+
+def scored_folds(rows: DataFrame, folds: int = 5) -> list[int]:
+    """The folds that have rows, and rows before them to learn from."""
+    blocks = {r[0] for r in rows.select("block").distinct().collect()}
+    if min(blocks, default=folds + 1) > folds:
+        raise ValueError("there are no rows to learn from before the holdout")
+    return [f for f in range(1, folds + 1) if f in blocks and min(blocks) < f]
+
+
+def fit_fold(rows: DataFrame, fold: int, learner: GBTRegressor, most_rounds: int, patience: int) -> tuple[GBTRegressionModel, int]:
+    """The model of all rows before ``fold`` at the round that is best on the fold, and that round."""
+    return fit_until_best(rows.where(F.col("block") < fold), rows.where(F.col("block") == fold), learner, most_rounds, patience)
+
+
 def boosted_forecast(
-    frame: DataFrame,
+    rows: DataFrame,
     names: list[str],
     learner: GBTRegressor,
     most_rounds: int = 1000,
     patience: int = 50,
-    train_share: float = 0.9,
     folds: int = 5,
     at_once: int = 3,
 ) -> BoostedForecast:
-    """Forecast every fold and the holdout of ``frame`` with one model for all series.
+    """Forecast every fold and the holdout of ``rows`` with one model for all series.
 
-    ``frame`` has ``exchange``, ``timestamp``, ``features`` (array<double>, as ``names`` calls them) and
-    ``target``; trees learn ln(1 + target). A fold is forecast by the model of all earlier rows at the
-    round that is best on the fold, which flatters its score a little. The holdout is forecast by the
-    model of all rows before it, with the mean of the folds' best rounds. Folds without earlier rows
-    are left out. ``forecasts`` has ``exchange, timestamp, split, fold, actual, pred``.
+    ``rows`` come from :func:`boosting_rows`; ``names`` are those of their features. A fold is forecast
+    by the model of all earlier rows at the round that is best on the fold, which flatters its score a
+    little. The holdout is forecast by the model of all rows before it, with the mean of the folds' best
+    rounds. Folds without earlier rows are left out. ``forecasts`` has
+    ``exchange, timestamp, split, fold, actual, pred``.
     """
-    rows = frame.select("exchange", "timestamp", array_to_vector("features").alias("features"), "target", F.log1p("target").alias("label"))
-    rows = in_time_blocks(rows, train_share, folds)
-    sizes = {r[0]: r[1] for r in rows.groupBy("block").count().collect()}
-
-    def forecast(model: GBTRegressionModel, block: int) -> DataFrame:
-        is_test = block > folds
-        return model.transform(rows.where(F.col("block") == block)).select(
-            "exchange",
-            "timestamp",
-            F.lit("test" if is_test else "cv").alias("split"),
-            F.lit(None if is_test else block).cast("long").alias("fold"),
-            F.col("target").alias("actual"),
-            F.expm1("prediction").alias("pred"),
-        )
-
-    def fit_fold(fold: int) -> tuple[GBTRegressionModel, int]:
-        return fit_until_best(rows.where(F.col("block") < fold), rows.where(F.col("block") == fold), learner, most_rounds, patience)
-
-    scored = [f for f in range(1, folds + 1) if f in sizes and min(sizes) < f]
-    fitted = side_by_side(fit_fold, scored, at_once)
+    scored = scored_folds(rows, folds)
+    fitted = side_by_side(lambda fold: fit_fold(rows, fold, learner, most_rounds, patience), scored, at_once)
     rounds = [best for _, best in fitted]
-    parts = [forecast(model, fold) for fold, (model, _) in zip(scored, fitted, strict=True)]
-    if min(sizes, default=folds + 1) > folds:
-        raise ValueError("there are no rows to learn from before the holdout")
     mean = round(Fraction(sum(rounds), len(rounds))) if rounds else most_rounds
     final = learner.copy({learner.maxIter: mean}).fit(rows.where(F.col("block") <= folds))
-    forecasts = reduce(DataFrame.union, [*parts, forecast(final, folds + 1)])
+
+    def labelled(model: GBTRegressionModel, block: int, split: str, fold: int | None) -> DataFrame:
+        columns = ["exchange", "timestamp", F.lit(split).alias("split"), F.lit(fold).cast("long").alias("fold"), "actual", "pred"]
+        return block_forecast(model, rows, block).select(*columns)
+
+    parts = [labelled(model, fold, "cv", fold) for fold, (model, _) in zip(scored, fitted, strict=True)]
+    forecasts = reduce(DataFrame.union, [*parts, labelled(final, folds + 1, "test", None)])
     metrics = forecasts.where("split = 'cv'").groupBy("fold").agg(*M.all_metrics(current=None)).orderBy("fold")
     return BoostedForecast(forecasts, metrics, split_counts(final, names), rounds)

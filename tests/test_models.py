@@ -10,7 +10,7 @@ import pytest
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import functions as F
 
-from barsmith.ml import adaboost, blocks, boosting, grid, network
+from barsmith.ml import adaboost, blocks, boosting, grid, network, search
 
 START = dt.datetime(2025, 3, 3)
 
@@ -54,7 +54,7 @@ def test_later_targets_never_change_a_fold(frame):
     start = blocks.block_starts(list(range(126)), 0.9, 5)[0][2]  # of the third fold
     later = F.col("timestamp") >= F.lit(START + dt.timedelta(minutes=15 * (start + 18))).cast("timestamp_ntz")
     changed = frame.withColumn("target", F.when(later, 1000 - F.col("target")).otherwise(F.col("target")))
-    first, second = (boosting.boosted_forecast(f, ["x", "y"], learner, most_rounds=3) for f in (frame, changed))
+    first, second = (boosting.boosted_forecast(boosting.boosting_rows(f), ["x", "y"], learner, most_rounds=3) for f in (frame, changed))
     kept = [{(r["exchange"], r["timestamp"]): r["pred"] for r in f.forecasts.where("fold <= 3").collect()} for f in (first, second)]
     assert kept[0] == kept[1] and len(kept[0]) > 54
     rows = first.forecasts.collect()
@@ -65,6 +65,43 @@ def test_later_targets_never_change_a_fold(frame):
     assert len(first.rounds) == 5 and first.splits.first()["feature"] == "x"
 
 
+SPACE = search.BOOSTING_SPACE | {"n_estimators": search.Range(1, 4, whole=True), "max_depth": search.Range(1, 3, whole=True)}
+
+
+def test_search_never_learns_from_the_holdout(frame):
+    holdout = F.col("timestamp") >= F.lit(START + dt.timedelta(minutes=15 * 113)).cast("timestamp_ntz")
+    changed = frame.withColumn("target", F.when(holdout, 1000 - F.col("target")).otherwise(F.col("target")))
+    first, second = (search.tuned_forecast(boosting.boosting_rows(f), ["x", "y"], SPACE, trials=5, wave=2, first_draws=2) for f in (frame, changed))
+    trials = first.trials.collect()
+    assert trials == second.trials.collect() and [r["trial"] for r in trials] == list(range(5))
+    for i, row in enumerate(trials):
+        assert row["params"].keys() == SPACE.keys() and all(SPACE[k].low <= v <= SPACE[k].high for k, v in row["params"].items())
+        assert row["best_so_far"] == min(r["value"] for r in trials[: i + 1])
+    errors = [r["rmse"] for r in first.best.fold_metrics.collect()]
+    assert math.isclose(sum(errors) / 5, trials[-1]["best_so_far"]) and first.best.forecasts.where("split = 'test'").count() == 26
+
+
+def test_search_draws_near_the_best_trials():
+    space = {"rate": search.Range(1e-4, 1.0, log=True), "levels": search.Range(1, 40, whole=True)}
+
+    def loss(p: dict[str, float]) -> float | None:  # least at 0.01 and 30; some trials fail
+        return None if p["levels"] == 7 else (math.log10(p["rate"]) + 2) ** 2 + ((p["levels"] - 30) / 10) ** 2
+
+    found = search.adaptive_search(space, lambda wave: [loss(p) for p in wave], trials=60, wave=4, seed=1)
+    assert found == search.adaptive_search(space, lambda wave: [loss(p) for p in wave], trials=60, wave=4, seed=1)
+    early, late = ([t.value for t in part if t.value is not None] for part in (found[:12], found[-20:]))
+    assert np.median(late) < np.median(early) / 3 and all(t.params["levels"] == int(t.params["levels"]) for t in found)
+
+
+def test_search_keeps_failed_trials(spark):
+    trials = [search.Trial({"a": 1.0}, None), search.Trial({"a": 2.0}, 5.0), search.Trial({"a": 3.0}, None), search.Trial({"a": 0.5}, 5.0)]
+    rows = search.trial_table(spark, trials).collect()
+    assert [(r["trial"], r["value"], r["best_so_far"]) for r in rows] == [(0, None, None), (1, 5.0, 5.0), (2, None, 5.0), (3, 5.0, 5.0)]
+    assert search.best_trial(trials) is trials[1]
+    with pytest.raises(ValueError):
+        search.best_trial(trials[:1])
+
+
 def test_grid_takes_the_lowest_score(frame):
     points = {"numTrees": [5], "maxDepth": [1, 4]}
     found = grid.grid_forecast(frame, ["x", "y"], RandomForestRegressor(seed=42, featureSubsetStrategy="all"), points)
