@@ -7,6 +7,7 @@ import os
 import random
 from itertools import combinations, product
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -238,6 +239,49 @@ def test_toxicity_finds_insults_with_inserted_marks(spark, docs, empty):
     assert toxicity.score_toxicity(docs, toxicity.fit_toxicity(empty.withColumn("toxic", F.lit(1)))).count() == docs.count()
 
 
+def test_toxicity_learns_an_insult_of_two_words(spark):
+    rng = random.Random(8)
+    rows = []
+    for i in range(600):  # "morvik" and "tselbun" are made up for this test, and harmless alone
+        text = words(rng, 40)
+        at = rng.randint(0, 39)
+        text[at:at] = ["morvik", "tselbun"] if i % 2 else ["morvik", *words(rng, 3), "tselbun"]
+        rows.append((i, " ".join(text), i % 2))
+    frame = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit_toxicity(frame.where("doc_id < 400"))
+    scored = toxicity.score_toxicity(frame.where("doc_id >= 400"), model).collect()
+    assert sum((r["score"] >= 0.7) == bool(r["doc_id"] % 2) for r in scored) >= 190
+    apart = spark.createDataFrame([(1, "lomi morvik tselbun ka"), (2, "lomi morvik. Tselbun ka")], "doc_id long, text string")
+    together, parted = (r["score"] for r in toxicity.score_toxicity(apart, model).orderBy("doc_id").collect())
+    assert together >= 0.7 > 0.3 > parted  # a phrase ends with its sentence
+
+
+def test_phrase_kernel_equals_brute_force():
+    def parts(phrase: str) -> list[tuple[int, float]]:
+        letters = [(i, x) for i, w in enumerate(phrase.split()) for x in (0, *toxicity.SYMBOL[list(w.encode())].tolist(), 0)]
+        found = []
+        for spots in combinations(range(len(letters)), 4):
+            if spots[3] - spots[0] < toxicity.SPAN and letters[spots[3]][0] - letters[spots[0]][0] < 2:
+                code = 0
+                for spot in spots:
+                    code = code * toxicity.SYMBOLS + letters[spot][1]
+                found.append((code, toxicity.DECAY ** (spots[3] - spots[0] - 3)))
+        return found
+
+    phrases = ["grobnix", "gro bnix", "ab", "a b", "grobxnix lomi", "Éa zö", "x"]
+    brute = [parts(p) for p in phrases]
+    norm = [max(1, sum(v * v for _, v in b)) ** 0.5 for b in brute]
+    found = toxicity.kernel(phrases, [toxicity.subsequences(p) for p in phrases])
+    for i, a in enumerate(brute):
+        for j, b in enumerate(brute):
+            assert found[i, j] == pytest.approx(sum(v * w for c, v in a for d, w in b if c == d) / norm[i] / norm[j], abs=1e-5)
+
+
+def test_chances_rise_with_scores():
+    levels, chances = toxicity.rising_chance(np.array([1.0, 2, 2, 3, 4, 5, 6]), np.array([0.0, 0, 1, 0, 1, 1, 1]))
+    assert levels.tolist() == [0, 1, 7 / 3, 5, 7] and (np.diff(chances) > 0).all() and 0 < chances[0] < chances[-1] < 1
+
+
 def test_quality_on_held_out_texts(spark, docs, empty):
     rng = random.Random(9)
     rows = []
