@@ -132,9 +132,22 @@ def _fit_numbered(rows: DataFrame, alpha: float, k: int) -> DataFrame:
     return summed.groupBy("exchange").applyInPandas(_solver(alpha, k), COEF_SCHEMA)
 
 
-def apply_linear(rows: DataFrame, coefs: DataFrame, on: list[str]) -> DataFrame:
-    """``intercept + sum(coef * (x - mean) / scale)`` for rows joined to their coefficients."""
-    j = rows.join(coefs, on)
+def fit_whole(frame: DataFrame, alpha: float = 10.0) -> DataFrame:
+    """One model per series from all its rows, with their number as ``train_rows``.
+
+    ``frame`` is as in :func:`fit_walk_forward`; it is read three times and should be stored.
+    """
+    rows = frame.withColumn("row_idx", F.col("timestamp")).withColumn("block", F.lit(0))
+    sizes = frame.groupBy("exchange").agg(F.count(F.lit(1)).alias("train_rows"))
+    return _fit_numbered(rows, alpha, 1).drop("fold").join(sizes, "exchange")
+
+
+def apply_linear(rows: DataFrame, coefs: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
+    """``intercept + sum(coef * (x - mean) / scale)`` for rows joined to their coefficients.
+
+    It is null for a row with a null feature and, in a left join, for one without a model.
+    """
+    j = rows.join(coefs, on, how)
     z = F.zip_with(F.zip_with("features", "mean", lambda x, m: x - m), "scale", lambda c, s: c / s)
     dot = F.aggregate(F.zip_with(z, "coef", lambda a, b: a * b), F.lit(0.0), lambda acc, v: acc + v)
     return j.withColumn("pred", F.col("intercept") + dot)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsmith.functions import metrics as M
+from barsmith.operators import drift
 from barsmith.operators import features as FT
 from barsmith.operators import frames as FR
 from barsmith.plans.bars import BARS_CTE, dense_volume, trades
@@ -98,6 +99,11 @@ def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return FR.standardize_stats(rows, FEATURES)
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per exchange, how far each feature's distribution moved between training rows and holdout."""
+    return drift.feature_drift(supervised_features(spark, data_dir), FEATURES)
+
+
 def target_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, exact median and bias-corrected skewness of the next-bar target per exchange."""
     frame = FR.supervised_frame(dense_volume(spark, data_dir))

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from barsmith.functions.names import feature_file_name, safe_name
 from barsmith.functions.time import bar_start, session_day
 from barsmith.operators.bursts import trade_bursts as find_bursts
+from barsmith.operators.ranks import exact_median
 from barsmith.plans import table
 from barsmith.plans.sql import TRADES_CTE
-from barsmith.session import scratch_path
+from barsmith.session import ensure_checkpoint_dir, scratch_path
 from barsmith.sources.ticks import TICK_COLUMNS, TICK_SCHEMA, enforce_tick_schema, quarantined_ticks, unique_trades
 
 
@@ -79,13 +80,17 @@ FROM ticks GROUP BY exchange"""
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed delay (received_at - ts, seconds) per exchange and day of trade."""
-    t = unique_trades(table(spark, data_dir, "ticks")).withColumn("delay", _seconds_between("received_at", "ts"))
-    return t.groupBy("exchange", session_day("ts").alias("day")).agg(
+    t = unique_trades(table(spark, data_dir, "ticks"))
+    ensure_checkpoint_dir(spark)
+    delays = t.select("exchange", session_day("ts").alias("day"), _seconds_between("received_at", "ts").alias("delay")).checkpoint(eager=True)
+    keys = ["exchange", "day"]
+    totals = delays.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("trades"),
-        F.median("delay").alias("median_delay_s"),
         F.max("delay").alias("max_delay_s"),
         F.sum(F.when(F.col("delay") > 3600, 1).otherwise(0)).cast("bigint").alias("late_trades"),
     )
+    medians = exact_median(delays, keys, "delay", "median_delay_s")
+    return totals.join(medians, keys, "left").select(*keys, "trades", "median_delay_s", "max_delay_s", "late_trades")
 
 
 LATE_ARRIVAL_REPORT_SQL = "WITH" + TRADES_CTE + """,
