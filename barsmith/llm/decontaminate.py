@@ -3,8 +3,9 @@
 An item is short and a document may be long, so their likeness says little; what counts is how many
 of the item's word shingles the document contains. Items are partitioned by size. The sketch of an
 item holds its smallest shingle hashes, one more than the most that a match may miss at that size.
-So every document with a match contains a sketch value, and the search overlooks none. Candidates are
-then confirmed on all shingles.
+So every document with a match contains a sketch value, and the search overlooks none. Shingles that
+several items share come last in a sketch's order, so a phrase common to many items does not pair each
+document that has it with all of them. Candidates are then confirmed on all shingles.
 """
 
 from __future__ import annotations
@@ -39,7 +40,7 @@ def text_shingles(texts: DataFrame, key: str, text: str, kept: KeyFilter | None
             row = 0
             for block in blocks(batch.column(1)):
                 words = split_words(block.data, block.bounds, MARKS)
-                hashes, first = shingles(hasher(block.data, words.starts, words.ends), words.first, SHINGLE_WORDS, False)
+                hashes, first = shingles(hasher(block.data, words.starts, words.ends), words.first, SHINGLE_WORDS, True)
                 owner = np.repeat(np.arange(len(first) - 1), np.diff(first))
                 if kept is not None:
                     hit = np.zeros(len(first) - 1, bool)
@@ -71,27 +72,31 @@ def find_leaks(
     """One row for each document and benchmark item it contains: both keys, ``shared`` and ``containment``.
 
     ``containment`` is the share of the item's distinct five-word shingles found in the document,
-    ``shared`` their number. ASCII case, white space and punctuation don't matter. Items of fewer
-    than five words, null texts and rows without a key match nothing; repeated rows count once.
+    ``shared`` their number. ASCII case, white space and punctuation don't matter. An item of fewer
+    than five words is found only as a document's whole text, since such phrases occur everywhere. Texts
+    without words and rows without a key match nothing; repeated rows count once.
     Only shingles that a fixed-size filter takes for a benchmark's leave the scan.
     """
     items = text_shingles(benchmark.select(F.col(item).alias("_item"), item_text), "_item", item_text).distinct()
-    by_hash = Window.partitionBy("_item").orderBy("shingle")
-    size = F.count("*").over(Window.partitionBy("_item"))
-    ranked = items.select("_item", "shingle", size.alias("size"), F.row_number().over(by_hash).alias("rank"))
+    holders = items.groupBy("shingle").agg(F.count(F.lit(1)).alias("_holders"))
+    rarest_first = Window.partitionBy("_item").orderBy("_holders", "shingle")
+    size = F.count(F.lit(1)).over(Window.partitionBy("_item"))
+    ranked = items.join(holders, "shingle").select("_item", "shingle", size.alias("_size"), F.row_number().over(rarest_first).alias("_rank"))
     # Sizes from one power of two to the next share a sketch length.
-    largest = F.pow(2.0, F.floor(F.log2("size")) + 1) - 1
-    in_sketch = F.col("rank") <= F.floor(largest * (1 - least_containment) + 1e-9) + 1
-    sketched = settled(ranked.select("_item", "shingle", "size", in_sketch.alias("in_sketch")))
-    sketches = KeyFilter(sketched.where("in_sketch"), "shingle", FILTER_BITS)
-    everything = KeyFilter(sketched, "shingle", FILTER_BITS)
-
-    found = text_shingles(docs, key, text, sketches, everything).distinct()
+    largest = F.pow(2.0, F.floor(F.log2("_size")) + 1) - 1
+    in_sketch = F.col("_rank") <= F.floor(largest * (1 - least_containment) + 1e-9) + 1
+    known = settled(ranked.select("_item", "shingle", "_size", in_sketch.alias("_in_sketch")))
+    sketches = known.where("_in_sketch").select("_item", "shingle")
+
+    filters = KeyFilter(sketches, "shingle", FILTER_BITS), KeyFilter(known, "shingle", FILTER_BITS)
+    found = settled(text_shingles(docs, key, text, *filters).distinct())
+    candidates = found.join(sketches, "shingle").select(key, "_item").distinct()
     return (
-        found.join(sketched, "shingle")
+        candidates.join(known, "_item")
+        .join(found, [key, "shingle"])
         .groupBy(key, F.col("_item").alias(item))
-        .agg(F.count("*").alias("shared"), F.max("size").alias("_size"), F.max("in_sketch").alias("_candidate"))
-        .where(F.col("_candidate") & (F.col("shared") >= least_containment * F.col("_size") - 1e-9))
+        .agg(F.count(F.lit(1)).alias("shared"), F.max("_size").alias("_size"))
+        .where(F.col("shared") >= least_containment * F.col("_size") - 1e-9)
         .select(key, item, "shared", (F.col("shared") / F.col("_size")).alias("containment"))
     )
 

@@ -168,6 +168,31 @@ def test_leaks_are_found_inside_long_texts(spark, docs, empty):
     assert decontaminate.find_leaks(empty, benchmark).count() == 0 == decontaminate.find_leaks(frame, benchmark.limit(0)).count()
 
 
+def test_leaks_equal_brute_force(spark):
+    rng = random.Random(12)
+    phrase = words(rng, 9)  # opens every second item and stands in every third text
+    items = [[*(phrase if i % 2 else []), *words(rng, rng.choice([2, 5, 8, 20, 50]))] for i in range(40)]
+    items += [phrase, phrase[:6], ["yes"], items[3]]
+    texts = [["yes"], ["yes", "indeed"], items[0], []]
+    for i in range(120):
+        part = list(rng.choice(items))
+        for _ in range(rng.randint(0, 2)):
+            part[rng.randrange(len(part))] = "changed"
+        texts.append([*words(rng, rng.randint(0, 60)), *part, *words(rng, rng.randint(0, 60)), *(phrase if i % 3 == 0 else [])])
+
+    def spans(text: list[str]) -> set[tuple[str, ...]]:
+        return {tuple(text[i : i + 5]) for i in range(max(1, len(text) - 4))} if text else set()
+
+    expected = {}
+    for (d, text), (i, item) in product(enumerate(texts), enumerate(items)):
+        shared = len(spans(text) & spans(item))
+        if shared >= 0.8 * len(spans(item)):
+            expected[d, i] = shared
+    frames = [spark.createDataFrame([(n, ", ".join(t).title()) for n, t in enumerate(x)], f"{key} long, text string") for key, x in (("doc_id", texts), ("item_id", items))]
+    found = decontaminate.find_leaks(*frames).collect()
+    assert {(r["doc_id"], r["item_id"]): r["shared"] for r in found} == expected and len(found) == len(expected) > 150
+
+
 def test_languages_on_held_out_texts(spark, docs, empty):
     rng = random.Random(4)
     kinds = {"aa": "the ing that er on".split(), "bb": "sch ung ein ü ver".split()}
