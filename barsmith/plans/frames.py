@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from barsmith.functions import metrics as M
 from barsmith.operators import drift
 from barsmith.operators import features as FT
 from barsmith.operators import frames as FR
+from barsmith.operators import point_in_time
 from barsmith.plans.bars import BARS_CTE, dense_volume, trades
 
 FEATURES = FT.FEATURES
@@ -104,6 +107,11 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift.feature_drift(supervised_features(spark, data_dir), FEATURES)
 
 
+def point_in_time_features(spark: SparkSession, data_dir: str, grace: dt.timedelta = dt.timedelta(0)) -> DataFrame:
+    """Every bar's features as known at its close plus ``grace``, for backtests that see no later arrivals."""
+    return point_in_time.point_in_time_features(trades(spark, data_dir), grace)
+
+
 def target_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, exact median and bias-corrected skewness of the next-bar target per exchange."""
     frame = FR.supervised_frame(dense_volume(spark, data_dir))
