@@ -22,6 +22,7 @@ from barsmith.llm.words import LOWER, SPACE, SpanHasher, blocks, shingles, split
 
 SHINGLE_WORDS = 5
 FILTER_BITS = 22
+SMALL_KEYS = 500_000  # keys that every executor can hold
 # Punctuation parts words, so quotes or changed marks around a passage do not hide it.
 MARKS = SPACE.copy()
 MARKS[[b for b in range(128) if not chr(b).isalnum()]] = True
@@ -102,6 +103,11 @@ def find_leaks(
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", **options) -> DataFrame:
-    """The rows of ``docs``, all columns as they are, that contain no benchmark item."""
-    leaks = find_leaks(docs, benchmark, key=key, **options).select(F.col(key).alias("_leak")).distinct()
+    """The rows of ``docs``, all columns as they are, that contain no benchmark item.
+
+    Up to ``SMALL_KEYS`` keys are sent to the documents, so that no text is shuffled; more are joined.
+    """
+    leaks = settled(find_leaks(docs, benchmark, key=key, **options).select(F.col(key).alias("_leak")).distinct())
+    if leaks.count() <= SMALL_KEYS:
+        leaks = F.broadcast(leaks)
     return docs.join(leaks, F.col(key) == F.col("_leak"), "left_anti")

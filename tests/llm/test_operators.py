@@ -168,6 +168,17 @@ def test_leaks_are_found_inside_long_texts(spark, docs, empty):
     assert decontaminate.find_leaks(empty, benchmark).count() == 0 == decontaminate.find_leaks(frame, benchmark.limit(0)).count()
 
 
+@pytest.mark.parametrize("small", [0, 10])
+def test_leaks_go_however_many_there_are(spark, monkeypatch, small):
+    monkeypatch.setattr(decontaminate, "SMALL_KEYS", small)
+    item = " ".join(words(random.Random(1), 12))
+    rows = [(1, f"so {item} it is", "a"), (2, "clean", "b"), (None, item, "c"), (4, item, "d"), (2, "clean", "b")]
+    kept = decontaminate.without_leaks(spark.createDataFrame(rows, "doc_id long, text string, item_id string"), spark.createDataFrame([(1, item)], "item_id long, text string"))
+    if small:  # planned so before any text moves
+        assert "BroadcastHashJoin" in kept._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r["item_id"] for r in kept.collect()) == ["b", "b", "c"]
+
+
 def test_leaks_equal_brute_force(spark):
     rng = random.Random(12)
     phrase = words(rng, 9)  # opens every second item and stands in every third text
