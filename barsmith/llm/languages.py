@@ -2,7 +2,7 @@
 
 Every letter has a random vector of +1 and -1. A run of letters is the product of its letters'
 vectors, each rotated by its place in the run; a text is the sum over its runs. A language's
-prototype is the sum over its sample texts, and a text has the language whose prototype lies at the
+prototype is the sum over its labelled texts, and a text has the language whose prototype lies at the
 smallest angle.
 """
 
@@ -16,16 +16,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barsmith.llm.scale import labelled_sample
 from barsmith.llm.words import mix
 
 DIMENSIONS = 512
-SAMPLE_PER_LANGUAGE = 1500
 UNKNOWN = "und"
 LETTERS = 256  # symbols; 0 is anything but a letter
 BLOCK_CHARS = 1 << 19
 LEVELS = 25  # of distinct letter runs, by powers of two
 LEAST_PER_LEVEL = 20  # labelled texts that a level needs for a least score of its own
+MOST_WEIGHT = 1500  # texts that a language counts for at most in the least scores, however many it has
 
 
 class Profiles(NamedTuple):
@@ -92,8 +91,8 @@ def unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=-1, keepdims=True), 1e-9)
 
 
-def learn_profiles(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE, lang: str = "lang", text: str = "text", key: str = "doc_id") -> Profiles:
-    """Prototypes of the languages in column ``lang``, from about ``per_language`` texts of each.
+def learn_profiles(docs: DataFrame, lang: str = "lang", text: str = "text") -> Profiles:
+    """Prototypes of the languages in column ``lang``, from every text that has one.
 
     Texts are summed in their partitions; one vector per language and partition reaches the driver.
     """
@@ -109,9 +108,9 @@ def learn_profiles(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE, lan
             vectors = pa.array([v.tolist() for v in sums.values()], pa.list_(pa.float64()))
             yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.string()), vectors], names=["name", "vector"])
 
-    sample = labelled_sample(docs, lang, per_language, key).select(lang, text)
+    labelled = docs.where(F.col(lang).isNotNull()).select(lang, text)
     totals: dict[str, np.ndarray] = {}
-    for name, vector in sample.mapInArrow(bundle, "name string, vector array<double>").collect():
+    for name, vector in labelled.mapInArrow(bundle, "name string, vector array<double>").collect():
         totals[name] = totals.get(name, 0) + np.array(vector)
     names = sorted(totals)
     if not names:
@@ -135,36 +134,41 @@ def classify(profiles: Profiles, encode: TextVectors, texts: list[str]) -> tuple
     return names, np.where(known, np.clip(cosines[np.arange(len(best)), best], 0, 1), 0.0), levels
 
 
-def learn_least_scores(
-    docs: DataFrame, profiles: Profiles, per_language: int = SAMPLE_PER_LANGUAGE, lang: str = "lang", text: str = "text", key: str = "doc_id"
-) -> np.ndarray:
+def learn_least_scores(docs: DataFrame, profiles: Profiles, lang: str = "lang", text: str = "text") -> np.ndarray:
     """The least score that a text in a learned language has, for each level of :func:`classify`.
 
     A score grows with the number of different letter runs, while a foreign text's stays near 0. So
     each level has its own bound: a third of what 99 of 100 labelled texts reach. Their openings count as
-    texts too, for the low levels. A level with few texts takes the bound of the one below.
+    texts too, for the low levels. A level with few texts takes the bound of the one below. Every labelled
+    text counts; those of a large language weigh less, so that it does not set the bounds alone.
     """
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, counts = TextVectors(), np.zeros((LEVELS, 101), np.int64)
+        encode, counts = TextVectors(), {}
         for batch in batches:
-            whole = [t for t in batch.column(0).to_pylist() if t]
-            texts = whole + [t[:n] for n in (20, 80, 320) for t in whole if len(t) > n]
+            labelled = [(n, t) for n, t in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True) if t]
+            labelled += [(n, t[:size]) for size in (20, 80, 320) for n, t in labelled if len(t) > size]
+            texts = [t for _, t in labelled]
             for part in text_blocks(texts):
-                names, scores, levels = classify(profiles, encode, texts[part])
-                known = np.array(names) != UNKNOWN
-                np.add.at(counts, (levels[known], (scores[known] * 100).astype(int)), 1)
-        level, percent = counts.nonzero()
-        yield pa.RecordBatch.from_arrays([pa.array(x.astype(np.int64)) for x in (level, percent, counts[level, percent])], names=["level", "percent", "n"])
-
-    sample = labelled_sample(docs, lang, per_language, key).select(text)
-    counts = np.zeros((LEVELS, 101), np.int64)
-    for level, percent, n in sample.mapInArrow(score, "level long, percent long, n long").groupBy("level", "percent").agg(F.sum("n")).collect():
-        counts[level, percent] = n
+                found, scores, levels = classify(profiles, encode, texts[part])
+                for (name, _), best, percent, level in zip(labelled[part], found, (scores * 100).astype(int).tolist(), levels.tolist(), strict=True):
+                    if best != UNKNOWN:
+                        counts[name, level, percent] = counts.get((name, level, percent), 0) + 1
+        columns = zip(*((*at, n) for at, n in counts.items()), strict=True) if counts else [[]] * 4
+        kinds = [pa.string(), pa.int64(), pa.int64(), pa.int64()]
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=["name", "level", "percent", "n"])
+
+    labelled = docs.where(F.col(lang).isNotNull())
+    sizes = {r[0]: r[1] for r in labelled.groupBy(lang).count().collect()}
+    found = labelled.select(lang, text).mapInArrow(score, "name string, level long, percent long, n long")
+    texts, weights = np.zeros(LEVELS, np.int64), np.zeros((LEVELS, 101))
+    for name, level, percent, n in found.groupBy("name", "level", "percent").agg(F.sum("n")).orderBy("name", "level", "percent").collect():
+        texts[level] += n
+        weights[level, percent] += n * min(1, MOST_WEIGHT / sizes[name])
     least = np.zeros(LEVELS)
     for level in range(1, LEVELS):
-        reached, texts = counts[level].cumsum(), counts[level].sum()
-        least[level] = np.argmax(reached > texts / 100) / 300 if texts >= LEAST_PER_LEVEL else least[level - 1]
+        reached = weights[level].cumsum()
+        least[level] = np.argmax(reached > reached[-1] / 100) / 300 if texts[level] >= LEAST_PER_LEVEL else least[level - 1]
     return least
 
 

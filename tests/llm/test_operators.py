@@ -231,6 +231,24 @@ def test_texts_in_an_unlearned_language_go(spark):
     assert {(r["doc_id"], r["lang"]) for r in kept.collect()} == {(i, k) for i, _, k in rows + short if k}
 
 
+def test_languages_are_learned_from_every_labelled_text(spark):
+    rng = random.Random(15)
+    kinds = {"aa": "the ing that er on".split(), "bb": "sch ung ein ü ver".split()}
+    rows = [(" ".join("".join(rng.choices(kinds[k], k=3)) for _ in range(rng.choice((2, 9)))), k) for _ in range(2000) for k in kinds]
+    frame = spark.createDataFrame([*rows, ("not labelled", None)], "text string, lang string").withColumn("doc_id", F.monotonically_increasing_id())
+    profiles, encode = languages.learn_profiles(frame), languages.TextVectors()
+    sums = languages.unit(np.array([languages.unit(encode([t for t, k in rows if k == kind])[0]).sum(0) for kind in kinds]))
+    assert profiles.names == ["aa", "bb"] and np.allclose(profiles.common, sums.mean(0), atol=2e-4)
+    texts = [t for t, _ in rows]
+    _, scores, levels = languages.classify(profiles, encode, texts + [t[:n] for n in (20, 80, 320) for t in texts if len(t) > n])
+    expected = np.zeros(languages.LEVELS)
+    for level in range(1, languages.LEVELS):
+        at = np.sort((scores[levels == level] * 100).astype(int))
+        expected[level] = at[len(at) // 100] / 300 if len(at) >= languages.LEAST_PER_LEVEL else expected[level - 1]
+    # A score on the edge of a hundredth may fall to either side.
+    assert np.allclose(languages.learn_least_scores(frame, profiles), expected, atol=1 / 299)
+
+
 def test_letters_beyond_the_first_plane_are_letters(spark):
     rows = [(1, "\U0001e900\U0001e901 \U0001e902"), (2, "\U0001f600 \U0001f601"), (3, "plain")]  # Adlam letters, smileys
     frame = spark.createDataFrame([(9, "some plain words", "aa")], "doc_id long, text string, lang string")
