@@ -36,6 +36,17 @@ def test_blocks_are_cut_by_distinct_time(frame):
     assert {(r["exchange"], r["block"]): r["count"] for r in counts} == expected
 
 
+def test_parts_follow_the_rows_and_not_the_session(spark, frame, monkeypatch):
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "60")
+    try:
+        assert blocks.in_time_blocks(frame, 0.9).rdd.getNumPartitions() == blocks.LEAST_PARTS
+        monkeypatch.setattr(blocks, "ROWS_PER_PART", 10)
+        assert blocks.in_time_blocks(frame, 0.9).rdd.getNumPartitions() == 22  # for 212 rows
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+
+
 def test_boosting_keeps_the_best_round(spark):
     assert boosting.best_round([5, 3, 4, 4, 2], 2) == (2, True) and boosting.best_round([5, 3, 4, 4, 2], 3) == (5, False)
     data = spark.range(400).select(F.array((F.col("id") % 9).cast("double"), F.lit(1.0)).alias("x"), ((F.col("id") % 9) ** 2).alias("label"))
