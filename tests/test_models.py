@@ -41,6 +41,7 @@ def test_parts_follow_the_rows_and_not_the_session(spark, frame, monkeypatch):
     spark.conf.set("spark.sql.shuffle.partitions", "60")
     try:
         assert blocks.in_time_blocks(frame, 0.9).rdd.getNumPartitions() == blocks.LEAST_PARTS
+        assert boosting.boosting_rows(frame).rdd.getNumPartitions() == blocks.LEAST_PARTS
         monkeypatch.setattr(blocks, "ROWS_PER_PART", 10)
         assert blocks.in_time_blocks(frame, 0.9).rdd.getNumPartitions() == 22  # for 212 rows
     finally:
