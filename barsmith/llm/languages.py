@@ -47,7 +47,6 @@ class TextVectors:
         for point in range(1 << 16):
             if chr(point).isalpha():
                 self.symbols[point] = point - 96 if point < 123 else 27 + point - 0xDF if 0xDF <= point < 0x100 else 64 + point % 192
-        self.seen = np.zeros(LETTERS**3, np.int32)
 
     def __call__(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """A vector for each text, its number of letters and its number of distinct letter runs."""
@@ -62,15 +61,20 @@ class TextVectors:
         letters = np.bincount(text[symbols > 0], minlength=len(texts))
         if len(symbols) < 3:
             return np.zeros((len(texts), self.places[0].shape[1]), np.float32), letters, np.zeros(len(texts), np.int64)
-        runs = (symbols[:-2] * LETTERS + symbols[1:-1]) * LETTERS + symbols[2:]
+        # Runs are numbered by the symbols that occur, so that tables stay as small as the alphabet.
+        used = np.flatnonzero(np.bincount(symbols, minlength=LETTERS))
+        number, n = np.zeros(LETTERS, np.int32), len(used)
+        number[used] = np.arange(n)
+        numbers = number[symbols]
+        runs = (numbers[:-2] * n + numbers[1:-1]) * n + numbers[2:]
         kept = symbols[1:-1] > 0
         runs, text = runs[kept], text[1:-1][kept]
-        self.seen[runs] = 1
-        known = np.unique(runs) if len(runs) < 4096 else np.flatnonzero(self.seen)
-        self.seen[known] = np.arange(len(known))
-        counts = np.bincount(text * len(known) + self.seen[runs], minlength=len(texts) * len(known)).reshape(len(texts), -1)
-        self.seen[known] = 0
-        first, second, third = known // LETTERS**2, known // LETTERS % LETTERS, known % LETTERS
+        seen = np.zeros(n**3, np.int32)
+        seen[runs] = 1
+        known = np.flatnonzero(seen)
+        seen[known] = np.arange(len(known))
+        counts = np.bincount(text * len(known) + seen[runs], minlength=len(texts) * len(known)).reshape(len(texts), -1)
+        first, second, third = used[known // n**2], used[known // n % n], used[known % n]
         vectors = self.places[0][first] * self.places[1][second] * self.places[2][third]
         return counts.astype(np.float32) @ vectors.astype(np.float32), letters, np.count_nonzero(counts, axis=1)
 

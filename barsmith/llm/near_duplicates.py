@@ -271,7 +271,11 @@ def linked_groups(first: DataFrame, texts: DataFrame, width: int, percent: int)
     links = settled(confirmed_links(pairs, sets, percent))
     roots = components(links)
     fresh = settled(links_between_groups(first, roots, texts, width, percent))
-    return roots if fresh.isEmpty() else components(links.union(fresh))
+    if fresh.isEmpty():
+        return roots
+    merged = components(fresh)  # of whole groups, each named by its root
+    moved = roots.join(merged.toDF("root", "_merged"), "root", "left").select("_id", F.coalesce("_merged", "root").alias("root"))
+    return moved.union(merged)
 
 
 def near_duplicates(

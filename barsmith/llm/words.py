@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 1 << 20  # texts handled at once; one longer text is a block of its own
+BLOCK_BYTES = 1 << 18  # texts handled at once; one longer text is a block of its own
 
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True

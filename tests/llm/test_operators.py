@@ -5,6 +5,9 @@ from __future__ import annotations
 import math
 import os
 import random
+import tempfile
+import time
+from glob import glob
 from itertools import combinations, product
 
 import numpy as np
@@ -20,6 +23,7 @@ from barsmith.llm import (
     near_duplicates,
     quality,
     queries,
+    scale,
     shards,
     tokens,
     toxicity,
@@ -156,6 +160,33 @@ def test_no_link_is_lost_among_many_texts_of_one_template(spark):
     assert {r["doc_id"]: r["component_id"] for r in found} == {i: i - i % 2 for i in range(len(rows))}
 
 
+def test_linked_groups_become_one_with_all_their_texts(spark, monkeypatch):
+    texts = [words(random.Random(i), 60) for i in range(5)]
+    rows = [(i, " ".join(texts[i // 2][: 60 - i % 2])) for i in range(10)]  # groups 0, 2, 4, 6 and 8
+    found = spark.createDataFrame([(4, 6), (2, 6)], "a long, b long")
+    monkeypatch.setattr(near_duplicates, "links_between_groups", lambda *_: found)
+    shown = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["component_id"] for r in shown} == dict(enumerate([0, 0, 2, 2, 2, 2, 2, 2, 8, 8]))
+
+
+def test_settled_rows_leave_no_shuffle_files(spark):
+    def files() -> set[str]:
+        return set(glob(f"{os.environ.get('SPARK_LOCAL_DIRS') or tempfile.gettempdir()}/blockmgr-*/*/shuffle_*"))
+
+    plain, source = (spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count() for _ in range(2))
+    before = files()
+    plain.collect()
+    assert files() - before  # they are where this test looks for them
+    before = files()
+    rows = scale.settled(source)
+    until = time.monotonic() + 10
+    while files() - before and time.monotonic() < until:
+        time.sleep(0.1)
+    assert not files() - before
+    assert rows.count() == source.count() == 7
+    assert spark.conf.get(scale.SHUFFLE_CLEANUP) == "false"
+
+
 def test_leaks_are_found_inside_long_texts(spark, docs, empty):
     rng = random.Random(8)
     item = " ".join(words(rng, 30))
