point_in_time_features: one shuffle of the trades for bars and history

Symptom: The job shuffled about eleven times the size of its ticks: bar columns, volatility and history each moved the trades again.
Evidence: On 60 MB of ticks (2.6 million rows) it wrote and read 657 MB of shuffle data each, most of it trades sent by bar, by minute slice and by time of arrival.
Fix: Trades are shuffled once by bar and the bar in which they became known; a bar's own columns, its returns and its history are all read from these groups.
Effect: at 1 GB of input CPU 1686 -> 750 s, shuffle 3.70 -> 2.53 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 36 -> 20 s, peak JVM execution memory of a task 235 -> 303 MB; at 6 GB of input CPU 7981 -> 4918 s, shuffle 23.85 -> 15.44 GB, spill 0.00 -> 0.00 GB, read 3.83 -> 3.83 GB, longest task 22 -> 25 s, peak JVM execution memory of a task 319 -> 235 MB; with hot keys, at 1 GB of input CPU 1610 -> 1513 s, shuffle 3.70 -> 2.53 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 22 -> 36 s, peak JVM execution memory of a task 235 -> 303 MB.

@@ -82,7 +82,9 @@ def sparse_bars(trades: DataFrame, aggs: list[Column], minutes: int = BAR_MINUTE
     return with_bar(trades, minutes).groupBy(*KEYS, "timestamp").agg(*aggs)
 
 
-def realized_variance(trades: DataFrame, minutes: int = BAR_MINUTES, slice_seconds: int = 60) -> DataFrame:
+def realized_variance(
+    trades: DataFrame, minutes: int = BAR_MINUTES, slice_seconds: int = 60, aggs: list[Column] | None = None
+) -> DataFrame:
     """Sum of squared tick log returns per trading bar, as ``realized_var``.
 
     Returns run between consecutive trades of a series in (ts, trade_id) order,
@@ -94,7 +96,12 @@ def realized_variance(trades: DataFrame, minutes: int = BAR_MINUTES, slice_secon
     in-slice returns come from ``lag`` there, and the return between a slice's
     first trade and the previous non-empty slice's last trade is added on the
     per-slice rows, whose count per series is bounded by time.
+
+    With ``aggs``, the bars carry these aggregates too. They bring a bar's trades
+    together anyway, so no slices are cut (see :func:`bars_with_variance`).
     """
+    if aggs:
+        return bars_with_variance(trades, aggs, minutes)
     if (minutes * 60) % slice_seconds:
         raise ValueError("slice_seconds must divide the bar width")
     lp = F.log(F.col("trade_price"))

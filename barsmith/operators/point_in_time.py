@@ -32,27 +32,37 @@ def with_known_bar(trades: DataFrame, grace: dt.timedelta = dt.timedelta(0)) ->
     return placed.withColumn("known", arrived).withColumn("known", F.greatest("known", "timestamp"))
 
 
-def own_bars(timely: DataFrame) -> DataFrame:
+def known_groups(trades: DataFrame) -> DataFrame:
+    """Trades summed by bar and by the bar in which they became known, in one shuffle of the trades.
+
+    Beside the columns of a bar, ``realized_var`` holds the returns between a group's own trades, ``_first_log``
+    its first log price, ``_priced`` its last trade with a price and ``_last`` its last trade.
+    """
+    order = [F.col("ts"), F.col("trade_id")]
+    priced = F.when(F.col("trade_price").isNotNull(), F.struct(*order, F.col("trade_price").alias("price")))
+    ends = [
+        F.min_by(F.log("trade_price"), F.struct(*order)).alias("_first_log"),
+        F.max(priced).alias("_priced"),
+        F.max(F.struct(*order, F.log("trade_price").alias("log"))).alias("_last"),
+    ]
+    # With its bar in the key, each group is a series of its own, so no return leads into it from outside.
+    alone = trades.withColumn("exchange", F.struct(*AT, "known")).repartition("exchange")
+    groups = B.realized_variance(alone, aggs=[*B.activity_aggs(), *B.flow_aggs(), *B.ohlc_aggs(), *ends])
+    return groups.select("exchange.*", *[c for c in groups.columns if c not in AT])
+
+
+def own_bars(groups: DataFrame) -> DataFrame:
     """Activity, flow and prices of every bar from the trades known at its close, and what its volatility needs."""
-    first = F.min_by(F.log("trade_price"), F.struct("ts", "trade_id")).alias("_first_log")
-    bars = timely.groupBy(*AT).agg(*B.activity_aggs(), *B.flow_aggs(), *B.ohlc_aggs(), first)
-    # With its bar in the key, each bar is a series of its own, so no return leads into it from outside.
-    alone = B.realized_variance(timely.withColumn("exchange", F.struct(*AT)))
-    return bars.join(alone.select(F.col("exchange.exchange").alias("exchange"), "timestamp", F.col("realized_var").alias("_inside")), AT)
+    return groups.where("known = timestamp").drop("known", "_priced", "_last").withColumnRenamed("realized_var", "_inside")
 
 
-def known_history(trades: DataFrame) -> DataFrame:
+def known_history(groups: DataFrame) -> DataFrame:
     """Per bar, what became known of the past by its close and not before.
 
     ``_close_n`` and ``_last``: the last priced trade at least n bars back, and the last trade before the
     bar; ``_first``: the earliest bar with a trade; ``lag_volume_n``: all of the volume n bars back;
     ``_day_n``: volume of the day n days back.
     """
-    order = [F.col("ts"), F.col("trade_id")]
-    priced = F.when(F.col("trade_price").isNotNull(), F.struct(*order, F.col("trade_price").alias("price")))
-    last = F.struct(*order, F.log("trade_price").alias("log"))
-    groups = trades.groupBy(*AT, "known").agg(F.sum("qty").alias("qty"), F.max(priced).alias("priced"), F.max(last).alias("last"))
-
     moments: dict[str, Column] = {}
     for n in (0, 1, LAGS):
         moments[f"_close_{n}"] = F.greatest("known", F.col("timestamp") + F.lit(n * BAR))
@@ -64,14 +74,14 @@ def known_history(trades: DataFrame) -> DataFrame:
         moment = F.greatest(F.col("known"), day.cast("timestamp_ntz"))
         moments[f"_day_{n}"] = F.when(F.to_date(moment) == day, moment)
     handed = F.explode(F.array(*[F.struct(F.lit(name).alias("part"), moment.alias("at")) for name, moment in moments.items()]))
-    rows = groups.select("*", handed.alias("_to")).where("_to.at IS NOT NULL")
+    rows = groups.select(*AT, "volume", "_priced", "_last", handed.alias("_to")).where("_to.at IS NOT NULL")
 
     def part(name: str, value: str) -> Column:
         return F.when(F.col("_to.part") == name, F.col(value))
 
-    found = [F.max(part(f"_close_{n}", "priced")).alias(f"_close_{n}") for n in (0, 1, LAGS)]
-    found += [F.max(part("_close_1", "last")).alias("_last"), F.min(part("_close_0", "timestamp")).alias("_first")]
-    found += [F.sum(part(name, "qty")).alias(name) for name in moments if not name.startswith("_close")]
+    found = [F.max(part(f"_close_{n}", "_priced")).alias(f"_close_{n}") for n in (0, 1, LAGS)]
+    found += [F.max(part("_close_1", "_last")).alias("_last"), F.min(part("_close_0", "timestamp")).alias("_first")]
+    found += [F.sum(part(name, "volume")).alias(name) for name in moments if not name.startswith("_close")]
     return rows.groupBy("exchange", F.col("_to.at").alias("_at")).agg(*found).withColumnRenamed("_at", "timestamp")
 
 
@@ -86,8 +96,10 @@ def point_in_time_features(trades: DataFrame, grace: dt.timedelta = dt.timedelta
     columns = [*AT, "known", "ts", "trade_id", "side", "qty", "trade_price"]
     trades = with_known_bar(trades, grace).select(*columns).checkpoint(eager=True)
     everything = trades.groupBy(*AT).agg(F.coalesce(F.sum("qty"), F.lit(0.0)).alias("_volume"))
+    # Bounded by time and delays, not by trades; a bar's own columns and its history both read this copy.
+    groups = known_groups(trades).checkpoint(eager=True)
     dense = B.zero_fill(B.densify(everything), ["_volume"])
-    rows = dense.join(own_bars(trades.where("known = timestamp")), AT, "left").join(known_history(trades), AT, "left")
+    rows = dense.join(own_bars(groups), AT, "left").join(known_history(groups), AT, "left")
 
     so_far = B.series_window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
     today = Window.partitionBy(*B.KEYS, F.to_date("timestamp")).orderBy("timestamp").rowsBetween(Window.unboundedPreceding, Window.currentRow)

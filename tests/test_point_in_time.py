@@ -13,6 +13,7 @@ from barsmith.operators.point_in_time import point_in_time_features
 from barsmith.plans import frames
 from barsmith.sources.ticks import TICK_SCHEMA
 from tests.compare import assert_same
+from tests.test_plans import plan_text
 
 QUARTER = dt.timedelta(minutes=15)
 START = dt.datetime(2025, 3, 3, 20)
@@ -65,3 +66,27 @@ def test_without_late_trades_it_is_the_bar_table(spark, request, folder):
     assert_same(found.drop("target"), frames.bar_table(spark, data_dir).toPandas(), ["exchange", "timestamp"])
     pairs = found.select("exchange", "timestamp", "target").where("target IS NOT NULL")
     assert pairs.count() == found.count() - found.select("exchange").distinct().count()
+
+
+def test_trades_are_read_once_beside_their_groups(spark):
+    text = plan_text(point_in_time_features(spark.createDataFrame(made_up_trades(), TICK_SCHEMA)))
+    assert sum(line.startswith("Output") and "trade_price#" in line for line in text.splitlines()) == 1
+
+
+def test_trades_with_missing_values(spark):
+    at = [START + QUARTER * i + dt.timedelta(minutes=1) for i in range(4)]
+    rows = [  # made up: no side, neither size nor price, and one trade that arrives two bars later
+        (1, at[0], "x", None, 2.0, 10.0, at[0]),
+        (2, at[1], "x", "B", None, None, at[1]),
+        (3, at[1], "x", "S", 5.0, 20.0, at[3]),
+        (4, at[3], "x", "B", 1.0, 40.0, at[3]),
+    ]
+    found = point_in_time_features(spark.createDataFrame(rows, TICK_SCHEMA)).orderBy("timestamp").collect()
+    columns = ["volume", "num_trades", "close_price", "lag_volume_1", "lag_volume_2", "return", "target"]
+    assert [tuple(r[c] for c in columns) for r in found] == [
+        (2.0, 1, 10.0, 0.0, 0.0, 0.0, 5.0),
+        (0.0, 1, 10.0, 2.0, 0.0, 0.0, 0.0),
+        (0.0, 0, 10.0, 0.0, 2.0, 0.0, 1.0),
+        (1.0, 1, 40.0, 0.0, 5.0, 1.0, None),
+    ]
+    assert point_in_time_features(spark.createDataFrame([], TICK_SCHEMA)).count() == 0
