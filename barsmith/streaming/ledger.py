@@ -16,6 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.storagelevel import StorageLevel
 
 from barsmith.functions.time import bar_start
 from barsmith.sources.ticks import TICK_SCHEMA, unique_trades
@@ -38,6 +39,17 @@ def _add(df: DataFrame, out_dir: str, name: str, version: str) -> None:
     df.hint("rebalance", "day").write.partitionBy("day").parquet(os.path.join(out_dir, name, f"version={version}"))
 
 
+def _kept(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept on the executors' disks, in as few parts as its size needs."""
+    conf, merge_parts = df.sparkSession.conf, "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+    before = conf.get(merge_parts)
+    conf.set(merge_parts, "true")  # read when the plan is kept
+    try:
+        return df.persist(StorageLevel.DISK_ONLY)
+    finally:
+        conf.set(merge_parts, before)
+
+
 def ledger_trades(spark: SparkSession, out_dir: str, days: list) -> DataFrame:
     """One row per trade of the given days, by its earliest-received copy; other days are not read."""
     stored = _read(spark, os.path.join(out_dir, "ledger"), LEDGER_SCHEMA).where(F.col("day").isin(days))
@@ -58,8 +70,13 @@ def ledger_batch_writer(out_dir: str, tables: dict[str, Callable[[DataFrame], Da
         added = _read(spark, os.path.join(out_dir, "ledger"), LEDGER_SCHEMA).where(F.col("version") == version)
         days = [r["day"] for r in added.select("day").distinct().collect()]  # calendar days of one batch
         trades = ledger_trades(spark, out_dir, days)
-        for name, rows_of in tables.items():
-            _add(rows_of(trades), out_dir, name, version)
+        if len(tables) > 1:  # each table is a job of its own
+            trades = _kept(trades)
+        try:
+            for name, rows_of in tables.items():
+                _add(rows_of(trades), out_dir, name, version)
+        finally:
+            trades.unpersist()
         done = spark.createDataFrame([(version, day) for day in days], T.StructType(VERSION))
         done.coalesce(1).write.mode("append").parquet(os.path.join(out_dir, "versions"))
 

@@ -170,6 +170,24 @@ def test_a_batch_reads_only_the_days_it_touches(spark, scratch):
     assert any("day" in line and "2025-03-03" in line for line in text.splitlines() if line.startswith("PartitionFilters"))
 
 
+def test_all_tables_of_a_batch_share_one_reading_of_the_ledger(spark, scratch):
+    plans = []
+
+    def seen(rows_of):
+        return lambda trades: plans.append(plan_text(trades)) or rows_of(trades)
+
+    stored = spark.sparkContext._jsc.getPersistentRDDs().size()
+    tables = {"bars": seen(ledger.lateness_bars(15)), "late_trades": seen(ledger.late_trades(15))}
+    # Made-up trades: a late one, its second copy, and one with neither size, price nor time of arrival.
+    rows = [_trade(1, 3, 500), _trade(1, 3, 600), (2, dt.datetime(2025, 3, 4), "Altamar", None, None, None, None)]
+    ledger.ledger_batch_writer(scratch, tables)(spark.createDataFrame(rows, TICK_SCHEMA), 0)
+    assert len(plans) == 2 and all("InMemoryTableScan" in text for text in plans)
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == stored  # and the copy is gone
+    bars = ledger.current(spark, scratch, "bars", ledger.lateness_bars(15)).orderBy("timestamp").collect()
+    assert [(r["volume"], r["num_trades"], r["late_trades"]) for r in bars] == [(0.0, 0, 1), (0.0, 0, 0)]
+    assert [r["trade_id"] for r in streaming.diverted_trades(spark, scratch).collect()] == [1]
+
+
 def test_ingested_ticks_and_quarantine_are_stored(spark, odd_dir, scratch):
     raw = spark.read.parquet(os.path.join(odd_dir, "ticks.parquet"))
     ticks.ingest_ticks(spark, odd_dir, os.path.join(scratch, "in"))
